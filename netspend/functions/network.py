@@ -10,23 +10,43 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Exactly four groups of one to three digits joined by dots, nothing else.
-_IPV4_SHAPE = r"^[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\z"
+# Exactly four decimal numbers 0 to 255 (up to three digits each) joined by
+# dots, nothing else.
+_OCTET = r"(25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
+_IPV4_SHAPE = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}\z"
 
 # Private address space (RFC 1918).
 PRIVATE_CIDRS = ("10.0.0.0/8", "172.16.0.0/12", "192.168.0.0/16")
 
 
+def _col(col: Column | str) -> Column:
+    return F.col(col) if isinstance(col, str) else col
+
+
+def is_ipv4(col: Column | str) -> Column:
+    """True when the text is a well-formed IPv4 address."""
+    return F.coalesce(_col(col).rlike(_IPV4_SHAPE), F.lit(False))
+
+
+def _octet(c: Column, i: int) -> Column:
+    return F.substring_index(F.substring_index(c, ".", i + 1), ".", -1).try_cast("long")
+
+
 def ipv4_to_long(col: Column | str) -> Column:
-    """a.b.c.d to a*2^24 + b*2^16 + c*2^8 + d; NULL unless well-formed IPv4."""
-    c = F.col(col) if isinstance(col, str) else col
-    parts = F.split(c, r"\.")
-    octets = [F.get(parts, i).cast("long") for i in range(4)]
-    in_range = octets[0] <= 255
-    for o in octets[1:]:
-        in_range = in_range & (o <= 255)
-    value = octets[0] * 16777216 + octets[1] * 65536 + octets[2] * 256 + octets[3]
-    return F.when(c.rlike(_IPV4_SHAPE) & in_range, value)
+    """a.b.c.d to a*2^24 + b*2^16 + c*2^8 + d; NULL unless well-formed IPv4.
+
+    The shape is checked by one regular expression; octets are then cut out
+    with ``substring_index``, which keeps the expression small enough for
+    whole-stage code generation when several tests use it.
+    """
+    c = _col(col)
+    value = _octet(c, 0) * 16777216 + _octet(c, 1) * 65536 + _octet(c, 2) * 256 + _octet(c, 3)
+    return F.when(is_ipv4(c), value)
+
+
+def _private_octets(c: Column) -> Column:
+    a, b = _octet(c, 0), _octet(c, 1)
+    return (a == 10) | ((a == 172) & b.between(16, 31)) | ((a == 192) & (b == 168))
 
 
 def cidr_bounds(cidr: str) -> tuple[int, int]:
@@ -63,11 +83,11 @@ def in_cidrs(address_long: Column, cidrs: tuple[str, ...] | list[str]) -> Column
 
 def is_private_ipv4(col: Column | str) -> Column:
     """True for well-formed private IPv4 text, False for public, NULL if not IPv4."""
-    n = ipv4_to_long(col)
-    return F.when(n.isNotNull(), in_cidrs(n, PRIVATE_CIDRS))
+    c = _col(col)
+    return F.when(is_ipv4(c), F.coalesce(_private_octets(c), F.lit(False)))
 
 
 def is_public_ipv4(col: Column | str) -> Column:
     """True only for well-formed IPv4 text outside private space."""
-    n = ipv4_to_long(col)
-    return n.isNotNull() & ~in_cidrs(n, PRIVATE_CIDRS)
+    c = _col(col)
+    return is_ipv4(c) & ~F.coalesce(_private_octets(c), F.lit(False))
