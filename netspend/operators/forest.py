@@ -21,6 +21,7 @@ anomalous); ``anomaly_score`` is raw score minus offset.
 
 from __future__ import annotations
 
+import sys
 import json
 import math
 from collections.abc import Iterator
@@ -28,12 +29,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from netspend.operators.quantiles import exact_quantiles
 
+# Functions of this module run inside Python workers; pickling them by value
+# means executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 EULER_GAMMA = 0.5772156649
 MAX_SAMPLE = 256
 
@@ -107,37 +113,49 @@ class IsolationForest:
         depth = math.ceil(math.log2(m))
         feats = [F.col(f) for f in features]
         hashed = train.withColumn("_h", F.xxhash64(F.lit(seed), *feats))
-        pool = hashed.orderBy("_h", *features).limit(n_estimators * m)
-        pool = pool.withColumn("_pid", F.row_number().over(Window.orderBy("_h", *features)))
-        pool = pool.checkpoint(eager=True)
-        picks = (pool.select("_pid", F.explode(F.sequence(F.lit(0), F.lit(n_estimators - 1))).alias("tree_id"))
-                 .withColumn("_th", F.xxhash64(F.lit(seed), "tree_id", "_pid")))
-        w = Window.partitionBy("tree_id").orderBy("_th", "_pid")
-        chosen = picks.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= m).select("tree_id", "_pid")
-        samples = chosen.join(F.broadcast(pool.select("_pid", *features)), "_pid")
-
-        def grow(pdf: pd.DataFrame) -> pd.DataFrame:
-            tree_id = int(pdf["tree_id"].iloc[0])
-            pdf = pdf.sort_values("_pid")
-            rng = np.random.default_rng([seed, tree_id])
-            rows = grow_tree(pdf[features].to_numpy(dtype=float), depth, rng)
-            out = pd.DataFrame(rows, columns=["node_id", "feature", "threshold", "left", "right", "size", "depth"])
-            out.insert(0, "tree_id", tree_id)
-            return out
-
-        nodes = samples.groupBy("tree_id").applyInPandas(grow, NODE_SCHEMA).toPandas()
+        # The pool: a uniform sample of at most trees * m rows, whatever n is.
+        pool = hashed.orderBy("_h", *features).limit(n_estimators * m).toPandas()
+        pool = pool.sort_values(["_h", *features], kind="mergesort").reset_index(drop=True)
+        shared = matrix.sparkSession.sparkContext.broadcast(pool[features].to_numpy(dtype=float))
+
+        def grow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            x_pool = shared.value
+            for batch in batches:
+                for tree_id in batch["id"].tolist():
+                    rng = np.random.default_rng([seed, int(tree_id)])
+                    pick = np.sort(rng.choice(len(x_pool), size=m, replace=False))
+                    rows = grow_tree(x_pool[pick], depth, rng)
+                    out = pd.DataFrame(rows, columns=["node_id", "feature", "threshold", "left", "right", "size",
+                                                      "depth"])
+                    out.insert(0, "tree_id", int(tree_id))
+                    yield out
+
+        spark = matrix.sparkSession
+        trees = spark.range(n_estimators).repartition(min(n_estimators, spark.sparkContext.defaultParallelism))
+        nodes = trees.mapInPandas(grow, NODE_SCHEMA).toPandas()
         nodes = nodes.sort_values(["tree_id", "node_id"]).reset_index(drop=True)
         forest = cls(list(features), nodes, n_estimators, m, depth, seed, contamination, None, n)
         return forest
 
     def calibrate(self, matrix: DataFrame) -> DataFrame:
         """Set ``offset`` to the ``contamination`` quantile of the raw training
-        scores; returns the scored training rows."""
-        scored = self.raw_scores(matrix.select(*self.features).dropna())
-        _, q = exact_quantiles(scored.select(F.col("raw_score").alias("v")), [self.contamination])
-        self.offset = q[self.contamination]
+        scores; returns the scored training rows (stored once, since the
+        quantile and later counts read them several times)."""
+        scored = self.raw_scores(matrix.select(*self.features).dropna()).checkpoint(eager=True)
+        self.calibrate_from(scored)
         return scored
 
+    def calibrate_from(self, raw_scored: DataFrame) -> None:
+        """Set ``offset`` from already computed ``raw_score`` values (NULL
+        scores, rows with a NULL feature, are not training rows)."""
+        _, q = exact_quantiles(raw_scored.select(F.col("raw_score").alias("v")), [self.contamination])
+        self.offset = q[self.contamination]
+
+    def label(self, raw_scored: DataFrame) -> DataFrame:
+        """Replace ``raw_score`` by ``anomaly_score`` and ``is_anomaly``."""
+        return (raw_scored.withColumn("anomaly_score", F.col("raw_score") - F.lit(self.offset)).drop("raw_score")
+                .withColumn("is_anomaly", F.coalesce((F.col("anomaly_score") < 0).cast("int"), F.lit(0))))
+
     # -- scoring ---------------------------------------------------------
     def _arrays(self) -> list[tuple]:
         trees = []
@@ -188,9 +206,7 @@ class IsolationForest:
         present = [c for c in matrix.columns if c.startswith("f_")]
         if present != self.features:
             raise ValueError("the feature columns do not match the model's feature list")
-        scored = self.raw_scores(matrix)
-        return (scored.withColumn("anomaly_score", F.col("raw_score") - F.lit(self.offset)).drop("raw_score")
-                .withColumn("is_anomaly", F.coalesce((F.col("anomaly_score") < 0).cast("int"), F.lit(0))))
+        return self.label(self.raw_scores(matrix))
 
     # -- storage ---------------------------------------------------------
     def save(self, spark: SparkSession, path: str) -> None:

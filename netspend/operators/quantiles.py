@@ -18,7 +18,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BRACKET_ROWS = 50_000
+MAX_BRACKET_ROWS = 20_000
 SKETCH_ACCURACY = 10_000
 
 

@@ -7,15 +7,21 @@ alerts are rows appended to an outbox table that a delivery process reads.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from netspend.operators.joins import broadcast_if_small
 
+# Functions of this module run inside Python workers; pickling them by value
+# means executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 OPEN_CIDR = "0.0.0.0/0"
 
 # Incident type -> (route, remediation action).

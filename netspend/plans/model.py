@@ -208,15 +208,20 @@ FROM daily d, b WHERE d.daily_egress_cost_usd < b.lo OR d.daily_egress_cost_usd
 
 def fit_model(costs: DataFrame, n_estimators: int = N_TREES, contamination: float = CONTAMINATION,
               seed: int = SEED) -> tuple[Preprocessor, IsolationForest, DataFrame, int]:
-    """Fit preprocessor and forest on daily costs; returns them, the feature
-    matrix and the number of training rows scoring below the offset."""
+    """Fit preprocessor and forest on daily costs and calibrate the forest.
+
+    Returns the preprocessor, the forest, the labelled feature matrix (every
+    row scored once, stored) and the number of training rows scoring below
+    the offset.
+    """
     prep = Preprocessor.fit(costs)
     matrix = prep.transform(costs).checkpoint(eager=True)
     features = prep.feature_names()
     forest = IsolationForest.fit(matrix, features, n_estimators, contamination, seed)
-    scored = forest.calibrate(matrix)
-    flagged = scored.filter(F.col("raw_score") < forest.offset).count()
-    return prep, forest, matrix, flagged
+    raw = forest.raw_scores(matrix).checkpoint(eager=True)
+    forest.calibrate_from(raw)
+    flagged = raw.filter(F.col("raw_score") < forest.offset).count()
+    return prep, forest, forest.label(raw), flagged
 
 
 def run_feature_matrix_job(spark: SparkSession, daily_costs_path: str, root: str) -> DataFrame:
@@ -244,8 +249,9 @@ def run_forest_training_job(spark: SparkSession, root: str, n_estimators: int =
     matrix = spark.read.parquet(f"{root}/features")
     features = [c for c in matrix.columns if c.startswith("f_")]
     forest = IsolationForest.fit(matrix, features, n_estimators, contamination, seed)
-    scored = forest.calibrate(matrix)
-    flagged = scored.filter(F.col("raw_score") < forest.offset).count()
+    raw = forest.raw_scores(matrix).checkpoint(eager=True)
+    forest.calibrate_from(raw)
+    flagged = raw.filter(F.col("raw_score") < forest.offset).count()
     forest.save(spark, f"{root}/model/forest")
     summary = forest.summary(spark, flagged)
     summary.coalesce(1).write.mode("overwrite").json(f"{root}/model/training_summary")
@@ -267,8 +273,8 @@ def score_daily_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every daily-cost row scored by a forest trained on them, with its label."""
     checkpoint_root(spark)
     costs = load_daily_costs(spark, tables_dir).checkpoint(eager=True)
-    prep, forest, matrix, _ = fit_model(costs)
-    return forest.score(matrix).select(*DAILY_COST_COLUMNS, "anomaly_score", "is_anomaly")
+    _, _, labelled, _ = fit_model(costs)
+    return labelled.select(*DAILY_COST_COLUMNS, "anomaly_score", "is_anomaly")
 
 
 def detection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
