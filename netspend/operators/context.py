@@ -6,13 +6,13 @@ incidents at once.
 
 *Latest k at or before t* (configuration and audit) is computed without
 pairing an incident with every change of its resource: incidents and changes
-of the same resource are unioned and sorted by time once; a running count
-gives each incident the index ``m`` of the last change at or before it, and
-the k kept changes are those with index ``m, m-1, ..., m-k+1``, fetched by an
-equi-join on (resource, index). Work is linear in changes plus k per
-incident, and the equi-join key includes the index, so a busy resource does
-not concentrate the join on one task. Only changes of resources that have
-incidents enter the sort.
+of the same resource are unioned and shuffled by resource once; a running
+count gives each change its index and each incident the index ``m`` of the
+last change at or before it, and a second window over the same partitions
+(a range frame of width k on that index) collects the changes numbered
+``m-k+1 .. m``. Work is linear in changes plus k per incident, with one
+shuffle and no join. Only changes of resources that have incidents enter
+the sort.
 """
 
 from __future__ import annotations
@@ -61,15 +61,15 @@ def _latest_before(incidents: DataFrame, items: DataFrame, item_key: str, item_t
     w = (Window.partitionBy("_key").orderBy("_t", "_kind", "_id")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     indexed = stream.withColumn("_idx", F.sum(1 - F.col("_kind")).over(w))
-    wanted = (indexed.filter(F.col("_kind") == 1)
-              .select("anomaly_id", "_key", F.col("_t").alias("event_time"),
-                      F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("_off"), "_idx")
-              .withColumn("_target", F.col("_idx") - F.col("_off"))
-              .filter(F.col("_target") >= 1))
-    numbered = indexed.filter(F.col("_kind") == 0).select(F.col("_key").alias("_ikey"), F.col("_idx").alias("_n"), "_item")
-    got = wanted.join(numbered, (wanted["_key"] == numbered["_ikey"]) & (wanted["_target"] == numbered["_n"]))
-    return got.select("anomaly_id", "event_time", (F.col("_off") + 1).cast("int").alias("rank"),
-                      *[F.col("_item")[c].alias(c) for c in item_cols])
+    # Same partitioning, second order: the items numbered idx-k+1..idx are the
+    # k latest at or before each incident; collect them in one frame.
+    wk = Window.partitionBy("_key").orderBy("_idx").rangeBetween(-(k - 1), 0)
+    latest = F.collect_list(F.when(F.col("_kind") == 0, F.struct(F.col("_idx").alias("i"), F.col("_item").alias("x"))))
+    gathered = (indexed.withColumn("_latest", latest.over(wk))
+                .filter(F.col("_kind") == 1)
+                .select("anomaly_id", F.col("_t").alias("event_time"), "_idx", F.explode("_latest").alias("_hit")))
+    return gathered.select("anomaly_id", "event_time", (F.col("_idx") - F.col("_hit.i") + 1).cast("int").alias("rank"),
+                           *[F.col("_hit.x")[c].alias(c) for c in item_cols])
 
 
 def _one_row_per_incident(incidents: DataFrame, matched: DataFrame) -> DataFrame:
