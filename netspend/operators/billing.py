@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from netspend.functions.parsing import exact_sum, parse_number, usage_date
+from netspend.functions.parsing import exact_sum, parse_number, usage_date, usage_start
 from netspend.sources.schemas import DAILY_COST_KEYS
 
 # The ten usage types that denote data transfer out, compared exactly.
@@ -173,3 +173,15 @@ def alarm_transitions(alarm: DataFrame) -> DataFrame:
     with_prev = alarm.withColumn("previous_state", F.lag("state").over(w))
     return (with_prev.filter(~F.col("state").eqNullSafe(F.col("previous_state")))
             .select("usage_date", "daily_cost", "state", "previous_state"))
+
+
+def delivery_lateness(cost_lines: DataFrame) -> DataFrame:
+    """Billing lines by how many whole days after their usage start the report
+    holding them arrived (NULL for unreadable start dates), with each bucket's
+    share of all lines. Every row counts, repeats included; the spread of
+    this table is what a streaming watermark delay must cover."""
+    seconds = F.unix_seconds("report_delivered_at") - F.unix_seconds(usage_start("line_item_usage_start_date"))
+    days = F.floor(seconds / 86400).cast("int")
+    counts = cost_lines.groupBy(days.alias("lateness_days")).agg(F.count(F.lit(1)).alias("lines"))
+    total = F.sum("lines").over(Window.partitionBy())
+    return counts.withColumn("share", F.col("lines") / total)

@@ -122,3 +122,34 @@ def traffic_by_destination(hourly: DataFrame) -> DataFrame:
 def traffic_by_port(hourly: DataFrame) -> DataFrame:
     """Bytes, packets and records per destination port and protocol."""
     return _traffic(hourly, ["destination_port", "protocol"], None, None)
+
+
+def resource_spike_days(costs: DataFrame, factor: float = 5.0) -> DataFrame:
+    """Resource-days whose egress cost is at least ``factor`` times the
+    resource's median daily cost.
+
+    Costs are first totalled per (resource, day); the median is an exact
+    per-resource window percentile, whose partition holds one row per day of
+    the resource, so its size is bounded by the calendar, not the data.
+    """
+    days = (costs.filter(F.col("resource_id").isNotNull() & F.col("usage_date").isNotNull())
+            .groupBy("resource_id", "usage_date")
+            .agg(exact_sum("daily_egress_cost_usd").alias("daily_cost_usd"))
+            .filter(F.col("daily_cost_usd").isNotNull()))
+    median = F.percentile("daily_cost_usd", 0.5).over(Window.partitionBy("resource_id"))
+    with_median = days.withColumn("median_daily_cost_usd", median)
+    return (with_median.filter((F.col("median_daily_cost_usd") > 0)
+                               & (F.col("daily_cost_usd") >= F.lit(factor) * F.col("median_daily_cost_usd")))
+            .withColumn("spike_ratio", F.col("daily_cost_usd") / F.col("median_daily_cost_usd")))
+
+
+def egress_unit_prices(lines: DataFrame) -> DataFrame:
+    """Effective cost per unit of usage by service, region and usage type,
+    over egress line items (NULL keys grouped; NULL price when usage is 0 or
+    unknown)."""
+    agg = lines.groupBy("service_code", "region", "usage_type").agg(
+        F.count(F.lit(1)).alias("lines"),
+        exact_sum("cost_usd").alias("total_cost_usd"),
+        exact_sum("usage_amount").alias("total_usage_amount"))
+    return agg.withColumn("cost_per_unit", F.when(F.col("total_usage_amount") != 0,
+                                                  F.col("total_cost_usd") / F.col("total_usage_amount")))

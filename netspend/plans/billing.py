@@ -238,3 +238,45 @@ WITH latest AS (
 SELECT d.*, CAST(date_trunc('second', (SELECT max(report_delivered_at) FROM cost_lines) AT TIME ZONE 'UTC') AS TIMESTAMP)
        AS processing_timestamp
 FROM daily d"""
+
+
+def resource_spike_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Resource-days costing at least five times the resource's median day."""
+    return reports.resource_spike_days(load_daily_costs(spark, tables_dir))
+
+
+RESOURCE_SPIKE_DAYS_SQL = f"""
+WITH {daily_costs_cte()},
+days AS (SELECT resource_id, usage_date, {money_sum_sql('daily_egress_cost_usd')} AS daily_cost_usd
+         FROM daily WHERE resource_id IS NOT NULL AND usage_date IS NOT NULL GROUP BY 1, 2),
+m AS (SELECT *, quantile_cont(daily_cost_usd, 0.5) OVER (PARTITION BY resource_id) AS median_daily_cost_usd
+      FROM days WHERE daily_cost_usd IS NOT NULL)
+SELECT *, daily_cost_usd / median_daily_cost_usd AS spike_ratio FROM m
+WHERE median_daily_cost_usd > 0 AND daily_cost_usd >= 5.0 * median_daily_cost_usd"""
+
+
+def egress_unit_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Effective egress cost per unit of usage by service, region and usage type."""
+    return reports.egress_unit_prices(billing.egress_line_items(read_table(spark, tables_dir, "cost_lines")))
+
+
+EGRESS_UNIT_PRICES_SQL = f"""
+WITH l AS ({EGRESS_LINE_ITEMS_SQL}),
+a AS (SELECT service_code, region, usage_type, COUNT(*) AS lines, {money_sum_sql('cost_usd')} AS total_cost_usd,
+             {money_sum_sql('usage_amount')} AS total_usage_amount FROM l GROUP BY 1, 2, 3)
+SELECT *, CASE WHEN total_usage_amount <> 0 THEN total_cost_usd / total_usage_amount END AS cost_per_unit FROM a"""
+
+
+def billing_delivery_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Billing lines by delivery lateness in whole days."""
+    return billing.delivery_lateness(read_table(spark, tables_dir, "cost_lines"))
+
+
+BILLING_DELIVERY_LATENESS_SQL = f"""
+WITH s AS (SELECT CAST(floor((epoch(report_delivered_at) - epoch(COALESCE(
+              TRY_STRPTIME(line_item_usage_start_date, '%Y-%m-%d %H:%M:%S'),
+              TRY_STRPTIME(line_item_usage_start_date, '%Y-%m-%dT%H:%M:%SZ'),
+              TRY_STRPTIME(line_item_usage_start_date, '%Y-%m-%dT%H:%M:%S')))) / 86400) AS INTEGER) AS lateness_days
+           FROM cost_lines),
+c AS (SELECT lateness_days, COUNT(*) AS lines FROM s GROUP BY 1)
+SELECT lateness_days, lines, lines / SUM(lines) OVER () AS share FROM c"""
