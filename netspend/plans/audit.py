@@ -21,26 +21,39 @@ def change_scope(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.change_scope(_changes(spark, tables_dir))
 
 
-def _policy_rules(policy: str):
-    def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-        return audit.rule_results(_changes(spark, tables_dir), policies=(policy,))
-    return run
-
-
-s3_bucket_policy_rules = _policy_rules("aws-s3-bucket-security")
-s3_bucket_policy_rules.__doc__ = "Storage buckets: private ACL, encryption, versioning, public-access block."
-iam_policy_rules = _policy_rules("aws-iam-role-least-privilege")
-iam_policy_rules.__doc__ = "Roles and role policies: no open trust, no wildcard action or resource."
-endpoint_policy_rules = _policy_rules("aws-sagemaker-endpoint-security")
-endpoint_policy_rules.__doc__ = "Model endpoints: allowed instance types and encrypted volumes."
-function_policy_rules = _policy_rules("aws-lambda-security")
-function_policy_rules.__doc__ = "Functions: runtime, memory and timeout caps, code in a bucket, dead-letter target."
-cdn_policy_rules = _policy_rules("aws-cloudfront-https-only")
-cdn_policy_rules.__doc__ = "Content distributions: every cache behaviour forces HTTPS."
-glue_job_policy_rules = _policy_rules("aws-glue-job-security")
-glue_job_policy_rules.__doc__ = "Data processing jobs: allowed worker types and a security configuration."
-topic_policy_rules = _policy_rules("aws-sns-topic-encryption")
-topic_policy_rules.__doc__ = "Notification topics: a customer encryption key."
+def s3_bucket_policy_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Storage buckets: private ACL, encryption, versioning and a full public-access block."""
+    return audit.rule_results(_changes(spark, tables_dir), policies=("aws-s3-bucket-security",))
+
+
+def iam_policy_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Roles and role policies: no trust open to any principal, no wildcard action or resource."""
+    return audit.rule_results(_changes(spark, tables_dir), policies=("aws-iam-role-least-privilege",))
+
+
+def endpoint_policy_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Model endpoints: allowed instance types and encrypted volumes."""
+    return audit.rule_results(_changes(spark, tables_dir), policies=("aws-sagemaker-endpoint-security",))
+
+
+def function_policy_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Functions: runtime, memory and timeout caps, code in a bucket, a dead-letter target."""
+    return audit.rule_results(_changes(spark, tables_dir), policies=("aws-lambda-security",))
+
+
+def cdn_policy_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Content distributions: every cache behaviour forces HTTPS."""
+    return audit.rule_results(_changes(spark, tables_dir), policies=("aws-cloudfront-https-only",))
+
+
+def glue_job_policy_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data processing jobs: allowed worker types and a security configuration."""
+    return audit.rule_results(_changes(spark, tables_dir), policies=("aws-glue-job-security",))
+
+
+def topic_policy_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Notification topics: a customer encryption key."""
+    return audit.rule_results(_changes(spark, tables_dir), policies=("aws-sns-topic-encryption",))
 
 
 def config_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
