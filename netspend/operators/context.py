@@ -78,14 +78,34 @@ def _one_row_per_incident(incidents: DataFrame, matched: DataFrame) -> DataFrame
     return ids.join(matched, "anomaly_id", "left")
 
 
-def config_context(incidents: DataFrame, changes: DataFrame, k: int = 5) -> DataFrame:
+def config_context(incidents: DataFrame, changes: DataFrame, k: int = 5,
+                   lookback_seconds: int | None = None) -> DataFrame:
     """The latest ``k`` configuration changes of each incident's resource at or
-    before the incident, any resource type, no lower bound."""
+    before the incident, any resource type; no lower bound unless
+    ``lookback_seconds`` is given."""
     cols = ["change_id", "capture_time", "change_type", "status"]
     matched = _latest_before(incidents, changes, "resource_id", "capture_time", "change_id", cols, k)
+    if lookback_seconds is not None:
+        matched = matched.filter(F.col("capture_time") >= F.col("event_time") - F.expr(f"INTERVAL {lookback_seconds} SECONDS"))
     return _one_row_per_incident(incidents, matched.drop("event_time")).select("anomaly_id", "rank", *cols)
 
 
+def context_bounds(t: Column, lookback_seconds: int = 86400, days_before: int = 2) -> Column:
+    """Lookup bounds of an incident time: the audit window start, the UTC day,
+    the first cost day, and the day as ``yyyy-MM-dd`` text."""
+    day = utc_date(t)
+    return F.struct((t - F.expr(f"INTERVAL {lookback_seconds} SECONDS")).alias("lookback_start"), t.alias("end"),
+                    day.alias("day"), F.date_sub(day, days_before).alias("first_cost_day"),
+                    F.date_format(day, "yyyy-MM-dd").alias("day_text"))
+
+
+def details_json(col: Column) -> Column:
+    """A JSON object re-rendered indented, one top-level field per line (NULL
+    fields kept, nested values as compact JSON); other text as given."""
+    fields = F.from_json(col, "map<string,variant>")
+    return F.coalesce(F.to_json(fields, {"pretty": "true"}), col)
+
+
 def audit_context(incidents: DataFrame, audit: DataFrame, k: int = 5, lookback_seconds: int = 86400) -> DataFrame:
     """Up to ``k`` API calls on each incident's resource in
     ``[t - lookback, t]``, newest first; repeated deliveries count once."""
@@ -236,12 +256,11 @@ def render_prompts(incidents: DataFrame, context_text: DataFrame, template: str
     Defaults: type 'EgressCostSpike', resource and cost 'N/A', details '{}'.
     Details are re-rendered as indented JSON through the VARIANT type.
     """
-    details = F.try_parse_json("details")
     values = {
         "anomaly_type": F.coalesce(F.col("anomaly_type"), F.lit("EgressCostSpike")),
         "resource_id": F.coalesce(F.col("resource_id"), F.lit("N/A")),
         "cost_impact": F.coalesce(money_text(F.col("cost_impact")), F.lit("N/A")),
-        "anomaly_details": F.coalesce(F.to_json(details, {"pretty": "true"}), F.col("details"), F.lit("{}")),
+        "anomaly_details": F.coalesce(details_json(F.col("details")), F.lit("{}")),
         "context": F.coalesce(F.col("context"), F.lit("")),
     }
     pieces = _template_pieces(template)

@@ -23,7 +23,7 @@ def to_anomaly_events(scored: DataFrame, run_time: dt.datetime, anomaly_type: st
     """One event per flagged row: type, resource ('unknown' if NULL), cost
     impact (0 if NULL), score, time (midnight UTC of the usage date, else the
     run time) and the row's daily-cost columns as ``details``."""
-    flagged = scored.filter(F.col("is_anomaly") == 1)
+    flagged = filter_anomalies(scored)
     when = F.coalesce(day_start("usage_date"), F.lit(run_time).cast("timestamp"))
     return flagged.select(
         anomaly_id().alias("anomaly_id"), F.lit(anomaly_type).alias("anomaly_type"),
@@ -38,3 +38,14 @@ def detection_summary(scored: DataFrame) -> DataFrame:
                       F.count(F.when(F.col("is_anomaly") == 1, 1)).alias("anomalies_found")) \
         .withColumn("anomaly_rate", F.when(F.col("rows_scored") > 0,
                                            F.col("anomalies_found") / F.col("rows_scored")))
+
+
+def filter_anomalies(scored: DataFrame) -> DataFrame:
+    """Rows labelled anomalous (``is_anomaly = 1``)."""
+    return scored.filter(F.col("is_anomaly") == 1)
+
+
+def detect_anomalies(costs: DataFrame, preprocessor, forest, run_time: dt.datetime) -> DataFrame:
+    """The whole detection pass over daily costs: preprocess, score, label,
+    keep anomalies and turn them into events."""
+    return to_anomaly_events(forest.score(preprocessor.transform(costs)), run_time)

@@ -160,3 +160,12 @@ class Preprocessor:
         cats = broadcast_if_small(self.category_table(spark).withColumnRenamed("source_column", "_src"))
         cond = (pairs["source_column"] == cats["_src"]) & pairs["value"].eqNullSafe(cats["category_value"])
         return pairs.join(cats, cond).select(*keys, "source_column", "feature_name", "position")
+
+
+def select_numeric(df: DataFrame, exclude: tuple[str, ...] = ()) -> DataFrame:
+    """Only the numeric columns (minus ``exclude``); raises when none is left."""
+    cols = [f.name for f in df.schema.fields
+            if isinstance(f.dataType, T.NumericType) and f.name not in exclude]
+    if not cols:
+        raise ValueError("no numeric columns to use")
+    return df.select(*cols)

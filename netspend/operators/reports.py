@@ -153,3 +153,22 @@ def egress_unit_prices(lines: DataFrame) -> DataFrame:
         exact_sum("usage_amount").alias("total_usage_amount"))
     return agg.withColumn("cost_per_unit", F.when(F.col("total_usage_amount") != 0,
                                                   F.col("total_cost_usd") / F.col("total_usage_amount")))
+
+
+def sort_daily_costs(costs: DataFrame) -> DataFrame:
+    """Daily costs ascending by date, service and usage type (a global sort;
+    writers sort within partitions instead)."""
+    return costs.orderBy("usage_date", "service_code", "usage_type")
+
+
+def sort_hourly_flows(hourly: DataFrame) -> DataFrame:
+    """Hourly flows ascending by date, hour, then bytes."""
+    return hourly.orderBy("flow_date", "flow_hour", "total_egress_bytes")
+
+
+def preview(df: DataFrame, order: list, n: int = 5) -> DataFrame:
+    """The first ``n`` rows in an explicit order, with ``rank`` 1..n."""
+    if not order:
+        raise ValueError("preview needs an order")
+    cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    return _ranked(df, cols, n)

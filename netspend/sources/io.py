@@ -120,3 +120,13 @@ def partition_columns(spark: SparkSession, path: str) -> list[str]:
             break
         names.append(seg.split("=", 1)[0])
     return list(reversed(names))
+
+
+def union_datasets(*dfs: DataFrame) -> DataFrame:
+    """Union all by column name; duplicates stay, absent columns are NULL."""
+    if not dfs:
+        raise ValueError("union_datasets needs at least one DataFrame")
+    out = dfs[0]
+    for df in dfs[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out

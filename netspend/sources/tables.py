@@ -45,3 +45,20 @@ def read_source(spark: SparkSession, source: str, schema: T.StructType) -> DataF
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one of the known tables from ``<folder>/<name>.parquet``."""
     return read_source(spark, table_path(folder, name), TABLES[name])
+
+
+def read_billing(spark: SparkSession, source: str) -> DataFrame:
+    """Billing line items from a catalog table or a Parquet path."""
+    from netspend.sources.schemas import COST_LINES
+    return read_source(spark, source, COST_LINES)
+
+
+def read_flow_logs(spark: SparkSession, source: str) -> DataFrame:
+    """Flow records from a catalog table or a folder of Parquet files, read
+    recursively (files under plain ``YYYY/MM/DD/`` folders included)."""
+    from netspend.sources.schemas import FLOW_RECORDS
+    if "/" not in source and spark.catalog.tableExists(source):
+        return read_source(spark, source, FLOW_RECORDS)
+    reader = spark.read.option("recursiveFileLookup", "true")
+    check_columns(reader.parquet(source).schema, FLOW_RECORDS, source)
+    return reader.schema(FLOW_RECORDS).parquet(source)

@@ -68,6 +68,8 @@ def test_context_text_and_prompt(spark, sf001):
             assert p[c] in p["prompt"]
         assert p["prompt_cost"] == "N/A" or p["prompt_cost"].replace("-", "").replace(".", "").isdigit()
         json.loads(p["prompt_details"])
+        if p["prompt_details"].startswith("{") and len(p["prompt_details"]) > 2:
+            assert "\n" in p["prompt_details"]
 
 
 def test_attach_analysis_errors_and_batches(spark):
