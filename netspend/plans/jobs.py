@@ -18,13 +18,15 @@ from netspend.operators import audit, billing, flows, response
 from netspend.sources import io
 from netspend.sources.schemas import COST_LINES, FLOW_RECORDS
 from netspend.sources.tables import read_source
-from netspend.streaming.incremental import file_stream, run_available
+from netspend.streaming.incremental import check_source_columns, file_stream, run_available
 
 
 def run_billing_daily_job(spark: SparkSession, source_dir: str, target: str, run_time: dt.datetime,
                           checkpoint: str, file_glob: str | None = None) -> None:
     """Aggregate billing files not seen before into daily egress costs and
-    append them to ``target``, partitioned by usage_date."""
+    append them to ``target``, partitioned by usage_date. Fails when the
+    source files lack a required column."""
+    check_source_columns(spark, source_dir, COST_LINES, file_glob)
     stream = file_stream(spark, source_dir, COST_LINES, file_glob)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -38,7 +40,9 @@ def run_flow_hourly_job(spark: SparkSession, source_dir: str, target: str, run_t
                         checkpoint: str, file_glob: str | None = None) -> None:
     """Aggregate flow files not seen before (read recursively, e.g. under
     YYYY/MM/DD folders) into hourly egress flows and append them to
-    ``target``, partitioned by year/month/day/hour."""
+    ``target``, partitioned by year/month/day/hour. Fails when the source
+    files lack a required column."""
+    check_source_columns(spark, source_dir, FLOW_RECORDS, file_glob, recursive=True)
     reader = spark.readStream.schema(FLOW_RECORDS).option("recursiveFileLookup", "true")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)

@@ -26,6 +26,24 @@ from netspend.sources.schemas import COST_LINES, DAILY_COST_KEYS, FLOW_RECORDS,
 PARTIAL_MONEY = "decimal(38,10)"
 
 
+def check_source_columns(spark: SparkSession, source_dir: str, schema: T.StructType,
+                         file_glob: str | None = None, recursive: bool = False) -> None:
+    """Fail when files already in the source lack a declared column (a file
+    stream would otherwise read the column as NULL); extra columns are fine."""
+    from pyspark.errors import AnalysisException
+    from netspend.sources.tables import check_columns
+    reader = spark.read
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
+    try:
+        found = reader.parquet(source_dir).schema
+    except AnalysisException:
+        return  # no files yet: nothing to check
+    check_columns(found, schema, source_dir)
+
+
 def file_stream(spark: SparkSession, source_dir: str, schema: T.StructType, file_glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet file stream over ``source_dir`` (optionally only files whose

@@ -83,3 +83,28 @@ def test_latest_delivery_wins(spark):
             {**base, "report_delivered_at": t2, "line_item_unblended_cost": "5"}]
     out = billing.daily_egress_costs(billing.latest_deliveries(_lines(spark, rows))).collect()
     assert [r["daily_egress_cost_usd"] for r in out] == [5.0]
+
+
+from hypothesis import given, settings, strategies as st
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["S3-Bytes-Out", "CloudFront-Bytes-Out", "BoxUsage", None]),
+                          st.sampled_from(["2026-03-01 01:00:00", "2026-03-02T03:00:00Z", "bad", None]),
+                          st.one_of(st.none(), st.sampled_from(["", "n/a"]),
+                                    st.decimals(-1000, 1000, places=4).map(str)),
+                          st.sampled_from(["i-1", "i-2", None])), min_size=1, max_size=40),
+       st.integers(1, 6))
+def test_daily_sums_conserve_line_totals(spark, rows, parts):
+    from decimal import Decimal
+    data = [{"line_item_usage_type": t, "line_item_usage_start_date": d, "line_item_unblended_cost": c,
+             "line_item_resource_id": r} for t, d, c, r in rows]
+    df = _lines(spark, data).repartition(parts)
+    daily = billing.daily_egress_costs(df).collect()
+    expected = sum((Decimal(c) for t, d, c, r in rows
+                    if t in billing.EGRESS_USAGE_TYPES and c not in (None, "", "n/a")), Decimal(0))
+    got = sum((Decimal(str(r["daily_egress_cost_usd"])) for r in daily if r["daily_egress_cost_usd"] is not None),
+              Decimal(0))
+    assert abs(got - expected) < Decimal("1e-6")
+    keys = {(r["usage_date"], r["usage_type"], r["resource_id"]) for r in daily}
+    assert len(keys) == len(daily)

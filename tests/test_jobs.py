@@ -90,3 +90,10 @@ def test_record_formats(spark, scratch):
     io.write_records(rows, f"{scratch}/json", "json")
     text = spark.read.text(f"{scratch}/json").first()[0]
     assert '"service_code":null' in text
+
+
+def test_billing_job_rejects_missing_column(spark, sf0001, scratch):
+    import pytest
+    read_table(spark, sf0001, "cost_lines").drop("line_item_usage_type").write.parquet(f"{scratch}/src")
+    with pytest.raises(ValueError):
+        jobs.run_billing_daily_job(spark, f"{scratch}/src", f"{scratch}/t", RUN, f"{scratch}/ck")
