@@ -166,11 +166,20 @@ class IsolationForest:
                           t["left"].to_numpy(np.int64), t["right"].to_numpy(np.int64), leaf_len))
         return trees
 
+    def _broadcast(self, spark: SparkSession):
+        """The node arrays, broadcast once per forest and session (a stream
+        scoring every hour reuses the same broadcast)."""
+        cached = getattr(self, "_model_broadcast", None)
+        if cached is not None and cached[0] is spark.sparkContext:
+            return cached[1]
+        value = (self._arrays(), list(self.features), float(average_path_length(self.sample_size)), self.max_depth)
+        bc = spark.sparkContext.broadcast(value)
+        self._model_broadcast = (spark.sparkContext, bc)
+        return bc
+
     def raw_scores(self, df: DataFrame) -> DataFrame:
         """``df`` plus ``raw_score`` (NULL when a feature is NULL)."""
-        spark = df.sparkSession
-        model = spark.sparkContext.broadcast((self._arrays(), list(self.features), float(
-            average_path_length(self.sample_size)), self.max_depth))
+        model = self._broadcast(df.sparkSession)
 
         def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             trees, feats, norm, depth = model.value

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -91,8 +92,8 @@ def run_stream_cost_alarm(spark: SparkSession, source_dir: str, root: str, check
         try:
             stored = spark_.read.parquet(f"{root}/state").filter(F.col("batch_id") < batch_id)
             last = stored.orderBy(F.col("usage_date").desc()).limit(1).select("usage_date", "daily_cost", "state")
-        except Exception:
-            last = None
+        except AnalysisException:
+            last = None  # no state stored yet
         seq = state.withColumn("_new", F.lit(True))
         if last is not None:
             seq = seq.unionByName(last.withColumn("_new", F.lit(False)))
