@@ -75,3 +75,36 @@ def dataset_schema_registration(spark: SparkSession, tables_dir: str) -> DataFra
                            T.StructField("column_name", T.StringType()), T.StructField("data_type", T.StringType()),
                            T.StructField("is_partition", T.BooleanType())])
     return spark.createDataFrame(rows, schema)
+
+
+# The stored layouts are fixed by the two jobs: file columns in file order,
+# then partition columns in folder order.
+DATASET_SCHEMA_REGISTRATION_SQL = """
+SELECT dataset, CAST(position AS INTEGER) AS position, column_name, data_type, is_partition
+FROM (VALUES
+  ('daily_costs', 0, 'service_code', 'string', false),
+  ('daily_costs', 1, 'usage_type', 'string', false),
+  ('daily_costs', 2, 'region', 'string', false),
+  ('daily_costs', 3, 'resource_id', 'string', false),
+  ('daily_costs', 4, 'daily_egress_cost_usd', 'double', false),
+  ('daily_costs', 5, 'daily_egress_usage_amount', 'double', false),
+  ('daily_costs', 6, 'processing_timestamp', 'timestamp', false),
+  ('daily_costs', 7, 'usage_date', 'date', true),
+  ('hourly_flows', 0, 'flow_date', 'date', false),
+  ('hourly_flows', 1, 'flow_hour', 'int', false),
+  ('hourly_flows', 2, 'source_ip', 'string', false),
+  ('hourly_flows', 3, 'destination_ip', 'string', false),
+  ('hourly_flows', 4, 'destination_port', 'int', false),
+  ('hourly_flows', 5, 'protocol', 'int', false),
+  ('hourly_flows', 6, 'vpc_id', 'string', false),
+  ('hourly_flows', 7, 'instance_id', 'string', false),
+  ('hourly_flows', 8, 'network_interface_id', 'string', false),
+  ('hourly_flows', 9, 'total_egress_bytes', 'bigint', false),
+  ('hourly_flows', 10, 'total_egress_packets', 'bigint', false),
+  ('hourly_flows', 11, 'flow_count', 'bigint', false),
+  ('hourly_flows', 12, 'processing_timestamp', 'timestamp', false),
+  ('hourly_flows', 13, 'year', 'int', true),
+  ('hourly_flows', 14, 'month', 'int', true),
+  ('hourly_flows', 15, 'day', 'int', true),
+  ('hourly_flows', 16, 'hour', 'int', true)
+) AS t(dataset, position, column_name, data_type, is_partition)"""
