@@ -51,6 +51,7 @@ def _latest_before(incidents: DataFrame, items: DataFrame, item_key: str, item_t
               .select("anomaly_id", F.col("lookup_name").alias("_key"), F.col("event_time").alias("_t")))
     keys = broadcast_if_small(probes.select("_key").distinct())
     relevant = items.join(keys, items[item_key] == keys["_key"], "left_semi")
+    relevant = _trim_to_candidates(relevant, probes, item_key, item_time, item_id, k)
     item = F.struct(*[F.col(c) for c in item_cols])
     stream = (relevant.select(F.col(item_key).alias("_key"), F.col(item_time).alias("_t"), F.lit(0).alias("_kind"),
                               F.col(item_id).alias("_id"), F.lit(None).cast("string").alias("anomaly_id"),
@@ -72,6 +73,30 @@ def _latest_before(incidents: DataFrame, items: DataFrame, item_key: str, item_t
                            *[F.col("_hit.x")[c].alias(c) for c in item_cols])
 
 
+def _trim_to_candidates(items: DataFrame, probes: DataFrame, item_key: str, item_time: str, item_id: str,
+                        k: int) -> DataFrame:
+    """Drop items that can never be among an incident's latest ``k``.
+
+    On a (key, UTC day) without an incident only that day's latest ``k``
+    items can matter: any later incident has those ``k`` at hand first. Days
+    with an incident keep every item. The per-day top ``k`` is a window group
+    limit (trimmed within each task before the shuffle), so a key holding a
+    large share of all items reaches the sort with at most ``k`` rows per
+    quiet day.
+    """
+    incident_days = broadcast_if_small(
+        probes.select(F.col("_key").alias("_dkey"), utc_date("_t").alias("_dday")).distinct())
+    day = utc_date(F.col(item_time))
+    dated = items.withColumn("_day", day)
+    marked = dated.join(incident_days, (dated[item_key] == incident_days["_dkey"]) & (dated["_day"] == incident_days["_dday"]),
+                        "left")
+    busy = marked.filter(F.col("_dkey").isNotNull())
+    quiet_w = Window.partitionBy(item_key, "_day").orderBy(F.col(item_time).desc(), F.col(item_id).desc())
+    quiet = (marked.filter(F.col("_dkey").isNull())
+             .withColumn("_r", F.row_number().over(quiet_w)).filter(F.col("_r") <= k).drop("_r"))
+    return busy.unionByName(quiet).drop("_day", "_dkey", "_dday")
+
+
 def _one_row_per_incident(incidents: DataFrame, matched: DataFrame) -> DataFrame:
     """Every incident: its matched rows, or one row of NULLs when it has none."""
     ids = incidents.select("anomaly_id")

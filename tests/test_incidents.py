@@ -115,3 +115,26 @@ def test_review_notices(spark, sf001):
     for n in notes:
         if n["kind"] == "remediation_failed":
             assert "does not exist" in n["message"]
+
+
+def test_latest_context_matches_brute_force(spark):
+    import random
+    rnd = random.Random(11)
+    base = dt.datetime(2026, 3, 1)
+    keys = ["i-a", "i-b", "i-c"]
+    changes = [(cid, rnd.choice(keys), base + dt.timedelta(hours=rnd.randint(0, 24 * 6)), "UPDATE", "OK")
+               for cid in range(400)]
+    changes += [(1000 + i, "i-a", base + dt.timedelta(hours=30), "UPDATE", "OK") for i in range(4)]  # tied times
+    incidents = [(f"n{i}", rnd.choice(keys + ["i-none"]), base + dt.timedelta(hours=rnd.randint(0, 24 * 6)))
+                 for i in range(40)]
+    incidents.append(("tie", "i-a", base + dt.timedelta(hours=30)))
+    inc = spark.createDataFrame(incidents, "anomaly_id string, resource_id string, event_time timestamp")
+    ch = spark.createDataFrame(changes, "change_id long, resource_id string, capture_time timestamp, "
+                                        "change_type string, status string")
+    got = {}
+    for r in context.config_context(inc, ch).collect():
+        got.setdefault(r["anomaly_id"], []).append((r["rank"], r["change_id"]))
+    for aid, rid, t in incidents:
+        cands = sorted((c for c in changes if c[1] == rid and c[2] <= t), key=lambda c: (c[2], c[0]), reverse=True)[:5]
+        expected = [(i + 1, c[0]) for i, c in enumerate(cands)] or [(None, None)]
+        assert sorted(got[aid], key=lambda x: (x[0] is None, x[0])) == expected, aid
