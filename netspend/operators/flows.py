@@ -93,14 +93,14 @@ def range_table(ranges: DataFrame, cidr_col: str = "cidr") -> DataFrame:
         .alias("range_octet"), "range_start", "range_end")
 
 
-def outside_ranges(df: DataFrame, address_col: str, ranges: DataFrame) -> DataFrame:
+def outside_ranges(df: DataFrame, address_col: str, ranges: DataFrame, table: DataFrame | None = None) -> DataFrame:
     """Rows whose address is well-formed IPv4 and inside none of ``ranges``.
 
     A left anti join on the first octet with a ``between`` residual: the range
     table is broadcast when its size is within bounds, else both sides shuffle
     on the octet.
     """
-    table = broadcast_if_small(range_table(ranges))
+    table = table if table is not None else broadcast_if_small(range_table(ranges))
     addr = df.withColumn("_addr", ipv4_to_long(address_col)).filter(F.col("_addr").isNotNull())
     addr = addr.withColumn("_octet", F.shiftright("_addr", 24))
     cond = ((addr["_octet"] == table["range_octet"])
@@ -108,15 +108,22 @@ def outside_ranges(df: DataFrame, address_col: str, ranges: DataFrame) -> DataFr
     return addr.join(table, cond, "left_anti").drop("_addr", "_octet")
 
 
-def hourly_flows_outside_ranges(flows: DataFrame, ranges: DataFrame) -> DataFrame:
+def hourly_flows_outside_ranges(flows: DataFrame, ranges: DataFrame, max_broadcast_rows: int = 1_000_000) -> DataFrame:
     """Hourly traffic to addresses outside every listed network range.
 
-    Accepted, non-empty records are aggregated by the nine keys first; the
-    destination is a grouping key, so the range test then runs once per
-    hourly row instead of once per record.
+    With a range table within the broadcast bound, the anti join runs on the
+    records, map-side, so traffic inside the organisation's ranges never
+    enters the aggregation shuffle. With a larger table, records are
+    aggregated by the nine keys first (the destination is a key) and the
+    smaller hourly result is shuffle-joined against the ranges.
     """
-    records = with_flow_time(accepted_flows(flows).filter(ipv4_to_long("dstaddr").isNotNull()))
-    return outside_ranges(_hourly(records), "destination_ip", ranges)
+    accepted = accepted_flows(flows)
+    table = range_table(ranges)
+    if table.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+        kept = outside_ranges(accepted, "dstaddr", ranges, F.broadcast(table))
+        return _hourly(with_flow_time(kept))
+    records = with_flow_time(accepted.filter(ipv4_to_long("dstaddr").isNotNull()))
+    return outside_ranges(_hourly(records), "destination_ip", ranges, table)
 
 
 def attribute_flows(hourly: DataFrame, interfaces: DataFrame) -> DataFrame:

@@ -74,3 +74,13 @@ def test_hourly_totals_conserved_by_repartitioning(spark, sf0001):
     b = flows.hourly_egress_flows(recs.repartition(17)).agg(F.sum("total_egress_bytes"), F.sum("flow_count")).first()
     c = flows.egress_flow_records(recs).agg(F.sum("bytes"), F.count("*")).first()
     assert tuple(a) == tuple(b) == tuple(c)
+
+
+def test_outside_ranges_both_strategies_agree(spark, sf0001):
+    from netspend.operators import flows
+    from netspend.sources.tables import read_table
+    recs, ranges = read_table(spark, sf0001, "flow_records"), read_table(spark, sf0001, "vpc_ranges")
+    small = flows.hourly_flows_outside_ranges(recs, ranges)
+    large = flows.hourly_flows_outside_ranges(recs, ranges, max_broadcast_rows=1)
+    from tests.compare import normalized
+    assert normalized(small.collect()) == normalized(large.collect())
