@@ -185,3 +185,19 @@ def delivery_lateness(cost_lines: DataFrame) -> DataFrame:
     counts = cost_lines.groupBy(days.alias("lateness_days")).agg(F.count(F.lit(1)).alias("lines"))
     total = F.sum("lines").over(Window.partitionBy())
     return counts.withColumn("share", F.col("lines") / total)
+
+
+def restated_line_items(cost_lines: DataFrame) -> DataFrame:
+    """Billing lines delivered at more than one time: first and latest
+    delivery with their unblended cost and the change. One ``groupBy`` on the
+    line id with ``min_by``/``max_by``; copies at the same time count once."""
+    versions = (cost_lines.groupBy("identity_line_item_id", "report_delivered_at")
+                .agg(F.first(parse_number("line_item_unblended_cost"), ignorenulls=True).alias("cost")))
+    agg = versions.groupBy("identity_line_item_id").agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.min("report_delivered_at").alias("first_delivered_at"),
+        F.max("report_delivered_at").alias("latest_delivered_at"),
+        F.min_by("cost", "report_delivered_at").alias("first_cost_usd"),
+        F.max_by("cost", "report_delivered_at").alias("latest_cost_usd"))
+    return (agg.filter(F.col("deliveries") > 1)
+            .withColumn("cost_change_usd", F.col("latest_cost_usd") - F.col("first_cost_usd")))

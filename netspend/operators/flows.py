@@ -138,3 +138,13 @@ def attribute_flows(hourly: DataFrame, interfaces: DataFrame) -> DataFrame:
     joined = hourly.join(inv, hourly["network_interface_id"] == inv["_iface"], "left")
     return joined.select(*HOURLY_FLOW_KEYS, "total_egress_bytes", "resource_id",
                          "interface_type", F.col("_subnet").alias("subnet_id"))
+
+
+def unattributed_interfaces(hourly: DataFrame, interfaces: DataFrame) -> DataFrame:
+    """Outbound traffic per interface id absent from the inventory (NULL ids
+    included as their own row): hourly rows, bytes and flow records."""
+    known = broadcast_if_small(interfaces.select(F.col("interface_id").alias("_iface")).distinct())
+    missing = hourly.join(known, hourly["network_interface_id"] == known["_iface"], "left_anti")
+    return (missing.groupBy("network_interface_id")
+            .agg(F.count(F.lit(1)).alias("hourly_rows"), F.sum("total_egress_bytes").alias("total_egress_bytes"),
+                 F.sum("flow_count").alias("flow_count")))

@@ -219,3 +219,17 @@ f AS (SELECT flow_date AS usage_date, instance_id, CAST(SUM(total_egress_bytes)
 SELECT COALESCE(c.usage_date, f.usage_date) AS usage_date, COALESCE(c.instance_id, f.instance_id) AS instance_id,
        c.egress_cost_usd, c.egress_usage_amount, f.egress_bytes, f.flow_count
 FROM c FULL OUTER JOIN f ON c.usage_date = f.usage_date AND c.instance_id = f.instance_id"""
+
+
+def unattributed_flow_interfaces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outbound traffic on interfaces missing from the interface inventory."""
+    return flows.unattributed_interfaces(load_hourly_flows(spark, tables_dir),
+                                         read_table(spark, tables_dir, "interfaces"))
+
+
+UNATTRIBUTED_FLOW_INTERFACES_SQL = f"""
+WITH {hourly_cte()}
+SELECT network_interface_id, COUNT(*) AS hourly_rows, CAST(SUM(total_egress_bytes) AS BIGINT) AS total_egress_bytes,
+       CAST(SUM(flow_count) AS BIGINT) AS flow_count
+FROM hourly h WHERE NOT EXISTS (SELECT 1 FROM interfaces i WHERE i.interface_id = h.network_interface_id)
+GROUP BY network_interface_id"""

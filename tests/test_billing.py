@@ -14,7 +14,7 @@ QUERIES = [
     "daily_cost_trend", "cost_by_service", "cost_breakdown", "cost_snapshot", "daily_cost_alarm",
     "cost_alarm_job", "cost_seasonality", "top_spenders", "daily_costs_preview",
     "billing_daily_egress_job", "daily_costs_restatement",
-    "resource_spike_days", "egress_unit_prices", "billing_delivery_lateness",
+    "resource_spike_days", "egress_unit_prices", "billing_delivery_lateness", "restated_line_items",
 ]
 
 

@@ -15,7 +15,7 @@ QUERIES = [
     "flow_hourly_egress_job", "egress_flow_records", "flow_private_source_flag", "flow_address_classes",
     "hourly_bytes_trend", "top_destinations", "traffic_by_source", "traffic_by_destination",
     "traffic_by_port", "flows_outside_vpc", "flow_resource_attribution", "costs_flows_by_date",
-    "daily_traffic_features", "instance_cost_and_traffic",
+    "daily_traffic_features", "instance_cost_and_traffic", "unattributed_flow_interfaces",
 ]
 
 
