@@ -292,7 +292,7 @@ WITH v AS (SELECT identity_line_item_id, report_delivered_at,
                   first(TRY_CAST(line_item_unblended_cost AS DOUBLE) ORDER BY TRY_CAST(line_item_unblended_cost AS DOUBLE) NULLS LAST) AS cost
            FROM cost_lines GROUP BY 1, 2),
 a AS (SELECT identity_line_item_id, COUNT(*) AS deliveries, MIN(report_delivered_at) AS first_delivered_at,
-             MAX(report_delivered_at) AS latest_delivered_at, arg_min(cost, report_delivered_at) AS first_cost_usd,
-             arg_max(cost, report_delivered_at) AS latest_cost_usd
+             MAX(report_delivered_at) AS latest_delivered_at, arg_min_null(cost, report_delivered_at) AS first_cost_usd,
+             arg_max_null(cost, report_delivered_at) AS latest_cost_usd
       FROM v GROUP BY 1)
 SELECT *, latest_cost_usd - first_cost_usd AS cost_change_usd FROM a WHERE deliveries > 1"""
