@@ -62,9 +62,11 @@ def cost_breakdown(costs: DataFrame, dims: tuple[str, ...] = BREAKDOWN_DIMENSION
 
 def cost_seasonality(trend: DataFrame) -> DataFrame:
     """Mean daily egress cost per weekday (Monday 0) over the daily trend."""
+    # Exact sum over the count of non-NULL totals: the mean does not depend
+    # on the order in which partial sums meet.
     return (trend.groupBy(F.weekday("usage_date").alias("day_of_week"))
             .agg(F.count(F.lit(1)).alias("days"),
-                 F.avg("total_cost_usd").alias("mean_daily_cost_usd")))
+                 (exact_sum("total_cost_usd") / F.count("total_cost_usd")).alias("mean_daily_cost_usd")))
 
 
 def top_spenders(costs: DataFrame, k: int = 10) -> DataFrame:
@@ -124,20 +126,31 @@ def traffic_by_port(hourly: DataFrame) -> DataFrame:
     return _traffic(hourly, ["destination_port", "protocol"], None, None)
 
 
+def _interpolated_median(sorted_values: Column) -> Column:
+    """Median of a sorted array by linear interpolation: a + (b - a) * d."""
+    n = F.size(sorted_values)
+    pos = (n - 1) * 0.5
+    lo, hi = F.floor(pos).cast("int"), F.ceil(pos).cast("int")
+    a, b = F.get(sorted_values, lo), F.get(sorted_values, hi)
+    return a + (b - a) * (pos - lo)
+
+
 def resource_spike_days(costs: DataFrame, factor: float = 5.0) -> DataFrame:
     """Resource-days whose egress cost is at least ``factor`` times the
     resource's median daily cost.
 
-    Costs are first totalled per (resource, day); the median is an exact
-    per-resource window percentile, whose partition holds one row per day of
-    the resource, so its size is bounded by the calendar, not the data.
+    Costs are first totalled per (resource, day); the median is taken from
+    the resource's sorted daily costs in a window whose partition holds one
+    row per day of the resource, so its size is bounded by the calendar, not
+    the data.
     """
     days = (costs.filter(F.col("resource_id").isNotNull() & F.col("usage_date").isNotNull())
             .groupBy("resource_id", "usage_date")
             .agg(exact_sum("daily_egress_cost_usd").alias("daily_cost_usd"))
             .filter(F.col("daily_cost_usd").isNotNull()))
-    median = F.percentile("daily_cost_usd", 0.5).over(Window.partitionBy("resource_id"))
-    with_median = days.withColumn("median_daily_cost_usd", median)
+    values = F.array_sort(F.collect_list("daily_cost_usd").over(Window.partitionBy("resource_id")))
+    with_median = days.withColumn("_v", values).withColumn("median_daily_cost_usd", _interpolated_median(F.col("_v")))
+    with_median = with_median.drop("_v")
     return (with_median.filter((F.col("median_daily_cost_usd") > 0)
                                & (F.col("daily_cost_usd") >= F.lit(factor) * F.col("median_daily_cost_usd")))
             .withColumn("spike_ratio", F.col("daily_cost_usd") / F.col("median_daily_cost_usd")))

@@ -188,7 +188,7 @@ WITH {daily_costs_cte()},
 trend AS (SELECT usage_date, {money_sum_sql('daily_egress_cost_usd')} AS total_cost_usd
           FROM daily WHERE usage_date IS NOT NULL GROUP BY usage_date)
 SELECT CAST(isodow(usage_date) - 1 AS INTEGER) AS day_of_week, COUNT(*) AS days,
-       AVG(total_cost_usd) AS mean_daily_cost_usd
+       {money_sum_sql('total_cost_usd')} / COUNT(total_cost_usd) AS mean_daily_cost_usd
 FROM trend GROUP BY 1"""
 
 
