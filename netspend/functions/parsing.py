@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 # on the order in which partial sums meet.
 MONEY_SUM_TYPE = "decimal(28,10)"
 
-# Usage start formats accepted in billing data: plain and ISO 8601 (optional Z).
-USAGE_START_FORMATS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd'T'HH:mm:ss[X]")
-
 SECONDS_PER_DAY = 86400
 
 
@@ -31,17 +28,20 @@ def exact_sum(col: Column | str) -> Column:
     return F.sum(c.try_cast(MONEY_SUM_TYPE)).cast("double")
 
 
-def usage_date(col: Column | str) -> Column:
-    """Date of a usage start written as ``yyyy-MM-dd HH:mm:ss`` or ISO 8601; else NULL."""
+def usage_start(col: Column | str) -> Column:
+    """Usage start as an instant, reading ``yyyy-MM-dd HH:mm:ss`` and ISO 8601
+    (``T``, optional ``Z``) as UTC whatever the session time zone; anything
+    else gives NULL."""
     c = F.col(col) if isinstance(col, str) else col
-    parsed = [F.try_to_timestamp(c, F.lit(fmt)) for fmt in USAGE_START_FORMATS]
-    return F.to_date(F.coalesce(*parsed))
+    return F.coalesce(
+        F.try_to_timestamp(F.concat(c, F.lit(" +00:00")), F.lit("yyyy-MM-dd HH:mm:ss XXX")),
+        F.try_to_timestamp(c, F.lit("yyyy-MM-dd'T'HH:mm:ssX")),
+        F.try_to_timestamp(F.concat(c, F.lit("Z")), F.lit("yyyy-MM-dd'T'HH:mm:ssX")))
 
 
-def usage_start(col: Column | str) -> Column:
-    """Usage start as a timestamp (same formats as :func:`usage_date`)."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(*[F.try_to_timestamp(c, F.lit(fmt)) for fmt in USAGE_START_FORMATS])
+def usage_date(col: Column | str) -> Column:
+    """UTC date of a usage start (see :func:`usage_start`); NULL when unreadable."""
+    return utc_date(usage_start(col))
 
 
 def epoch_date(col: Column | str) -> Column:

@@ -108,3 +108,26 @@ def test_daily_sums_conserve_line_totals(spark, rows, parts):
     assert abs(got - expected) < Decimal("1e-6")
     keys = {(r["usage_date"], r["usage_type"], r["resource_id"]) for r in daily}
     assert len(keys) == len(daily)
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf0001):
+    from netspend.plans import billing as plans_
+    from tests.compare import normalized
+    names = ["daily_cost_trend", "billing_delivery_lateness", "cost_snapshot"]
+    utc = {n: normalized(getattr(plans_, n)(spark, sf0001).collect()) for n in names}
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        other = {n: normalized(getattr(plans_, n)(spark, sf0001).collect()) for n in names}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert other == utc
+
+
+def test_usage_start_forms(spark):
+    from netspend.functions.parsing import usage_date, usage_start
+    df = spark.createDataFrame([("2026-03-01 23:30:00",), ("2026-03-04T05:00:00Z",), ("2026-03-04T05:00:00",),
+                                ("2026-03-01 23:30:00 ",), ("not-a-date",), (None,)], "s string")
+    got = [(r[0], r[1]) for r in df.select(usage_date("s"), F.unix_seconds(usage_start("s"))).collect()]
+    assert got[0] == (dt.date(2026, 3, 1), 1772407800)
+    assert got[1][0] == got[2][0] == dt.date(2026, 3, 4)
+    assert got[3:] == [(None, None)] * 3
