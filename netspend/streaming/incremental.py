@@ -13,6 +13,7 @@ the re-summed result equals a one-shot aggregation whatever the batch split.
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,13 +57,35 @@ def file_stream(spark: SparkSession, source_dir: str, schema: T.StructType, file
     return reader.parquet(source_dir)
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None):
+    """Start a stateful query with ``n`` state partitions.
+
+    A streaming query copies the session settings when it starts, and a
+    stateful query keeps its shuffle partition count in its checkpoint for
+    good, so the count is set only around ``start()`` and restored after.
+    """
+    if n is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def run_available(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str,
-                  processing_time: str | None = None) -> None:
+                  processing_time: str | None = None, partitions: int | None = None):
     """Run ``on_batch`` over the stream's micro-batches: all available input
-    then stop (default), or every ``processing_time`` until stopped."""
+    then stop (default), or every ``processing_time`` until stopped (the
+    running query is returned)."""
     writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
-    query = writer.start()
+    with state_partitions(stream.sparkSession, partitions):
+        query = writer.start()
     if processing_time is None:
         query.awaitTermination()
     return query

@@ -26,7 +26,7 @@ from netspend.operators.flows import accepted_flows
 from netspend.functions.network import is_public_ipv4
 from netspend.operators.forest import IsolationForest
 from netspend.sources.schemas import COST_LINES, DAILY_COST_COLUMNS, FLOW_RECORDS
-from netspend.streaming.incremental import file_stream, run_available
+from netspend.streaming.incremental import file_stream, run_available, state_partitions
 
 FLOW_STREAM_KEYS = ["source_ip", "destination_ip", "destination_port", "protocol", "vpc_id", "instance_id",
                     "network_interface_id"]
@@ -49,13 +49,16 @@ def hourly_flow_windows(records: DataFrame, delay: str = "3 days") -> DataFrame:
 
 
 def run_stream_hourly_flows(spark: SparkSession, source_dir: str, target: str, checkpoint: str,
-                            delay: str = "3 days", file_glob: str | None = None, processing_time: str | None = None):
-    """Emit closed hourly windows of the flow-record file stream to a Parquet sink."""
+                            delay: str = "3 days", file_glob: str | None = None, processing_time: str | None = None,
+                            partitions: int | None = None):
+    """Emit closed hourly windows of the flow-record file stream to a Parquet
+    sink. ``partitions`` sizes the window state at the query's first start."""
     windows = hourly_flow_windows(file_stream(spark, source_dir, FLOW_RECORDS, file_glob), delay)
     writer = (windows.writeStream.format("parquet").outputMode("append").option("path", target)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
-    query = writer.start()
+    with state_partitions(spark, partitions):
+        query = writer.start()
     if processing_time is None:
         query.awaitTermination()
     return query
@@ -78,7 +81,8 @@ def daily_alarm_windows(lines: DataFrame, service: str, usage_type: str, cost_co
 def run_stream_cost_alarm(spark: SparkSession, source_dir: str, root: str, checkpoint: str,
                           service: str = "AmazonEC2", usage_type: str = "DataTransfer-Out-Bytes",
                           cost_column: str = "line_item_blended_cost", threshold: float = 100.0,
-                          delay: str = "30 days", file_glob: str | None = None, processing_time: str | None = None):
+                          delay: str = "30 days", file_glob: str | None = None, processing_time: str | None = None,
+                          partitions: int | None = None):
     """Evaluate the alarm on each day the watermark closes, compare with the
     stored state of the previous closed day, and store state and changes
     under ``root`` once per batch id."""
@@ -104,7 +108,7 @@ def run_stream_cost_alarm(spark: SparkSession, source_dir: str, root: str, check
         state.write.mode("overwrite").parquet(f"{root}/state/batch_id={batch_id}")
         batch.unpersist()
 
-    return run_available(days, on_batch, checkpoint, processing_time)
+    return run_available(days, on_batch, checkpoint, processing_time, partitions)
 
 
 def read_alarm_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -133,7 +137,8 @@ def daily_cost_windows(lines: DataFrame, delay: str) -> DataFrame:
 
 def run_stream_anomaly_detection(spark: SparkSession, source_dir: str, model_root: str, target: str,
                                  checkpoint: str, run_time: dt.datetime, delay: str = "30 days",
-                                 file_glob: str | None = None, processing_time: str | None = "1 hour"):
+                                 file_glob: str | None = None, processing_time: str | None = "1 hour",
+                                 partitions: int | None = None):
     """Score each day the watermark closes with the stored (fixed)
     preprocessor and forest, and store its anomaly events once per batch id.
     Runs hourly by default; ``processing_time=None`` processes what is
@@ -146,7 +151,7 @@ def run_stream_anomaly_detection(spark: SparkSession, source_dir: str, model_roo
         scored = forest.score(prep.transform(batch.select(*DAILY_COST_COLUMNS)))
         detection.to_anomaly_events(scored, run_time).write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
 
-    return run_available(days, on_batch, checkpoint, processing_time)
+    return run_available(days, on_batch, checkpoint, processing_time, partitions)
 
 
 def read_stream_events(spark: SparkSession, target: str) -> DataFrame:
