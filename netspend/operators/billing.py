@@ -81,9 +81,9 @@ def egress_line_items(cost_lines: DataFrame, strip_region: bool = False) -> Data
 def daily_egress_costs(cost_lines: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """Daily egress cost and usage per date, service, usage type, region and resource.
 
-    ``extra_keys`` adds grouping keys taken from the billing columns, e.g.
-    ``("application",)`` for the application tag. NULL keys form their own
-    groups; sums ignore NULL and are NULL when every value is NULL.
+    ``extra_keys`` adds grouping keys: ``"application"`` (the application
+    tag) or any billing column by name. NULL keys form their own groups; sums
+    ignore NULL and are NULL when every value is NULL.
     """
     keyed = (cost_lines
              .filter(F.col("line_item_usage_type").isin(*EGRESS_USAGE_TYPES))
@@ -96,6 +96,7 @@ def daily_egress_costs(cost_lines: DataFrame, extra_keys: tuple[str, ...] = ())
                  F.col("resource_tags_user_application").alias("application"),
                  parse_number("line_item_unblended_cost").alias("cost_usd"),
                  parse_number("line_item_usage_amount").alias("usage_amount"),
+                 *[F.col(k) for k in extra_keys if k != "application"],
              ))
     keys = DAILY_COST_KEYS + list(extra_keys)
     return (keyed.groupBy(*keys)

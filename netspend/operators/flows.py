@@ -32,15 +32,28 @@ def with_flow_time(flows: DataFrame) -> DataFrame:
             .withColumn("flow_hour", epoch_hour("start")))
 
 
-def egress_flow_records(flows: DataFrame, require_private_source: bool = False) -> DataFrame:
-    """Accepted, non-empty records to a public IPv4 destination, with date and hour.
-
-    With ``require_private_source`` the source must also be a private IPv4
-    address.
+def _private_test(col: str, private_cidrs: tuple[str, ...]):
+    """(is well-formed IPv4 and outside, is well-formed IPv4 and inside) the ranges."""
+    if tuple(private_cidrs) == PRIVATE_CIDRS:
+        return is_public_ipv4(col), F.coalesce(is_private_ipv4(col), F.lit(False))
+    n = ipv4_to_long(col)
+    inside = F.coalesce(in_cidrs(n, private_cidrs), F.lit(False))
+    return n.isNotNull() & ~inside, n.isNotNull() & inside
+
+
+def egress_flow_records(flows: DataFrame, require_private_source: bool = False,
+                        private_cidrs: tuple[str, ...] = PRIVATE_CIDRS) -> DataFrame:
+    """Accepted, non-empty records to an IPv4 destination outside the private
+    ranges (RFC 1918 by default), with date and hour.
+
+    With ``require_private_source`` the source must also be a well-formed
+    IPv4 address inside those ranges.
     """
-    out = accepted_flows(flows).filter(is_public_ipv4("dstaddr"))
+    outside_dst, _ = _private_test("dstaddr", private_cidrs)
+    out = accepted_flows(flows).filter(outside_dst)
     if require_private_source:
-        out = out.filter(F.coalesce(is_private_ipv4("srcaddr"), F.lit(False)))
+        _, inside_src = _private_test("srcaddr", private_cidrs)
+        out = out.filter(inside_src)
     return with_flow_time(out)
 
 
@@ -57,9 +70,10 @@ def _hourly(records: DataFrame) -> DataFrame:
             .select(*HOURLY_FLOW_COLUMNS))
 
 
-def hourly_egress_flows(flows: DataFrame, require_private_source: bool = False) -> DataFrame:
+def hourly_egress_flows(flows: DataFrame, require_private_source: bool = False,
+                        private_cidrs: tuple[str, ...] = PRIVATE_CIDRS) -> DataFrame:
     """Hourly outbound traffic per connection key (nine keys, NULLs grouped)."""
-    return _hourly(egress_flow_records(flows, require_private_source))
+    return _hourly(egress_flow_records(flows, require_private_source, private_cidrs))
 
 
 def with_run_time(df: DataFrame, run_time: dt.datetime) -> DataFrame:

@@ -111,6 +111,13 @@ def _traffic(hourly: DataFrame, keys: list[str], distinct_of: str | None, distin
     return hourly.groupBy(*keys).agg(*aggs)
 
 
+def traffic_profile(hourly: DataFrame, dims: list[str], distinct_of: str | None = None,
+                    distinct_name: str | None = None) -> DataFrame:
+    """Bytes, packets and flow records per chosen dimensions of the hourly
+    rows, optionally with a distinct count of another column."""
+    return _traffic(hourly, dims, distinct_of, distinct_name or (f"{distinct_of}_count" if distinct_of else None))
+
+
 def traffic_by_source(hourly: DataFrame) -> DataFrame:
     """Bytes, packets, records and distinct destinations per source address."""
     return _traffic(hourly, ["source_ip"], "destination_ip", "destinations")

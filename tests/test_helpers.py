@@ -70,3 +70,21 @@ def test_detect_anomalies_composes_detection(spark):
     events = detection.detect_anomalies(costs, prep, forest, dt.datetime(2026, 4, 1)).collect()
     assert any(e["resource_id"] == "x3" for e in events)
     assert all(e["event_time"].date() == e["details"]["usage_date"] for e in events)
+
+
+def test_egress_ranges_parameter_and_generic_profile(spark, sf0001):
+    from netspend.operators import billing, flows
+    from netspend.operators.reports import traffic_profile, traffic_by_port
+    from tests.compare import normalized
+    recs = tables.read_table(spark, sf0001, "flow_records")
+    default = flows.hourly_egress_flows(recs)
+    same = flows.hourly_egress_flows(recs, private_cidrs=("10.0.0.0/8", "172.16.0.0/12", "192.168.0.0/16", "10.0.0.0/8"))
+    assert normalized(default.collect()) == normalized(same.collect())
+    wider = flows.egress_flow_records(recs, private_cidrs=("0.0.0.0/1",))
+    assert wider.filter(F.split("dstaddr", r"\.")[0].cast("int") < 128).count() == 0
+    assert normalized(traffic_profile(default, ["destination_port", "protocol"]).collect()) == \
+        normalized(traffic_by_port(default).collect())
+    lines = tables.read_table(spark, sf0001, "cost_lines")
+    by_account = billing.daily_egress_costs(lines, extra_keys=("line_item_usage_account_id",))
+    total = by_account.agg(F.sum("daily_egress_cost_usd")).first()[0]
+    assert abs(total - billing.daily_egress_costs(lines).agg(F.sum("daily_egress_cost_usd")).first()[0]) < 1e-6
