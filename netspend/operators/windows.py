@@ -24,26 +24,32 @@ def daily_usage_by_service_region(costs: DataFrame) -> DataFrame:
             .agg(exact_sum("daily_egress_usage_amount").alias("usage_amount")))
 
 
-def _series_window() -> Window:
-    return Window.partitionBy("service_code", "region").orderBy("usage_date")
+SERIES_KEYS = ("service_code", "region")
 
 
-def with_lags(daily: DataFrame, offsets: tuple[int, ...] = (1, 7)) -> DataFrame:
-    """Usage of the row ``k`` rows before, per (service, region), by row offset."""
-    w = _series_window()
+def _series_window(keys: tuple[str, ...], order: str) -> Window:
+    return Window.partitionBy(*keys).orderBy(order)
+
+
+def with_lags(daily: DataFrame, offsets: tuple[int, ...] = (1, 7), keys: tuple[str, ...] = SERIES_KEYS,
+              value: str = "usage_amount", order: str = "usage_date") -> DataFrame:
+    """The value of the row ``k`` rows before, per key, by row offset (not
+    calendar days), as ``usage_lag_<k>``."""
+    w = _series_window(keys, order)
     out = daily
     for k in offsets:
-        out = out.withColumn(f"usage_lag_{k}", F.lag("usage_amount", k).over(w))
+        out = out.withColumn(f"usage_lag_{k}", F.lag(value, k).over(w))
     return out
 
 
-def with_rolling_mean(daily: DataFrame, n: int = 7) -> DataFrame:
-    """Mean of the row and the ``n - 1`` before it; NULL unless all ``n``
-    values exist and are non-NULL. The sum is exact, so the mean does not
-    depend on evaluation order."""
-    w = _series_window().rowsBetween(-(n - 1), 0)
-    total = F.sum(F.col("usage_amount").try_cast(MONEY_SUM_TYPE)).over(w).cast("double")
-    full = F.count("usage_amount").over(w) == n
+def with_rolling_mean(daily: DataFrame, n: int = 7, keys: tuple[str, ...] = SERIES_KEYS,
+                      value: str = "usage_amount", order: str = "usage_date") -> DataFrame:
+    """Mean of the row and the ``n - 1`` before it, per key; NULL unless all
+    ``n`` values exist and are non-NULL. The sum is exact, so the mean does
+    not depend on evaluation order."""
+    w = _series_window(keys, order).rowsBetween(-(n - 1), 0)
+    total = F.sum(F.col(value).try_cast(MONEY_SUM_TYPE)).over(w).cast("double")
+    full = F.count(value).over(w) == n
     return daily.withColumn(f"rolling_mean_{n}", F.when(full, total / n))
 
 
