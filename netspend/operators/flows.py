@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from netspend.functions.network import (PRIVATE_CIDRS, cidr_bounds_col, in_cidrs,
                                         ipv4_to_long, is_private_ipv4, is_public_ipv4)
 from netspend.functions.parsing import epoch_date, epoch_hour
-from netspend.operators.joins import broadcast_if_small
+from netspend.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small
 from netspend.sources.schemas import HOURLY_FLOW_COLUMNS, HOURLY_FLOW_KEYS
 
 
@@ -122,7 +122,8 @@ def outside_ranges(df: DataFrame, address_col: str, ranges: DataFrame, table: Da
     return addr.join(table, cond, "left_anti").drop("_addr", "_octet")
 
 
-def hourly_flows_outside_ranges(flows: DataFrame, ranges: DataFrame, max_broadcast_rows: int = 1_000_000) -> DataFrame:
+def hourly_flows_outside_ranges(flows: DataFrame, ranges: DataFrame,
+                                max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Hourly traffic to addresses outside every listed network range.
 
     With a range table within the broadcast bound, the anti join runs on the

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from netspend.sources.schemas import DAILY_COST_COLUMNS, HOURLY_FLOW_COLUMNS
 
-# Largest row count broadcast to every task without further thought.
-BROADCAST_MAX_ROWS = 1_000_000
+# Largest row count sent to every executor (narrow dimension rows of a few
+# hundred bytes keep this well under 100 MB); larger sides are shuffle-joined.
+BROADCAST_MAX_ROWS = 250_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
