@@ -11,7 +11,6 @@ built-in expressions, so transforming needs no shuffle and no Python.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from decimal import Decimal, getcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,24 +52,24 @@ class Preprocessor:
     @classmethod
     def fit(cls, costs: DataFrame) -> "Preprocessor":
         df = with_calendar_features(costs)
-        aggs = []
-        for c in SCALED_COLUMNS:
-            x = F.col(c)
-            aggs += [F.count(x).alias(f"{c}__n"),
-                     F.sum(x.try_cast(MONEY_SUM_TYPE)).alias(f"{c}__s"),
-                     F.sum((x * x).try_cast("decimal(38,10)")).alias(f"{c}__ss")]
-        stats = df.agg(*aggs).first()
-        getcontext().prec = 60
+        # Pass 1: count and exact sum give the mean; pass 2: the exact sum of
+        # squared deviations gives the population deviation. Both sums are
+        # decimals, so the statistics do not depend on partitioning.
+        first = df.agg(*[agg for c in SCALED_COLUMNS for agg in (
+            F.count(c).alias(f"{c}__n"), F.sum(F.col(c).try_cast(MONEY_SUM_TYPE)).alias(f"{c}__s"))]).first()
+        means = {c: (float(first[f"{c}__s"]) / first[f"{c}__n"] if first[f"{c}__n"] else None) for c in SCALED_COLUMNS}
+        second = df.agg(*[
+            F.sqrt(F.sum(((F.col(c) - F.lit(means[c])) * (F.col(c) - F.lit(means[c]))).try_cast("decimal(38,10)"))
+                   .cast("double") / F.count(c)).alias(f"{c}__sd")
+            for c in SCALED_COLUMNS if means[c] is not None]).first() if any(
+            m is not None for m in means.values()) else None
         scaled = []
         for c in SCALED_COLUMNS:
-            n, s, ss = stats[f"{c}__n"], stats[f"{c}__s"], stats[f"{c}__ss"]
-            if not n:
+            if means[c] is None:
                 scaled.append((c, None, 1.0))
                 continue
-            exact_mean = Decimal(s) / n
-            var = Decimal(ss) / n - exact_mean * exact_mean
-            sd = float(var.sqrt()) if var > 0 else 0.0
-            scaled.append((c, float(s) / n, sd if sd != 0 else 1.0))
+            sd = second[f"{c}__sd"]
+            scaled.append((c, means[c], sd if sd else 1.0))
         stacked = df.select(F.explode(F.array(*[
             F.struct(F.lit(i).alias("i"), F.col(c).cast("string").alias("v")) for i, c in enumerate(CATEGORY_COLUMNS)
         ])).alias("kv")).select("kv.i", "kv.v").distinct()

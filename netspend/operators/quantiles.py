@@ -94,7 +94,9 @@ def exact_quantiles(values: DataFrame, probs: list[float], n: int | None = None)
         pos = p * (n - 1)
         lo, hi = math.floor(pos), math.ceil(pos)
         a, b = stats[lo], stats[hi]
-        out[p] = a + (b - a) * (pos - lo)
+        d = pos - lo
+        # a(1 - d) + bd with a single rounding of the first product.
+        out[p] = math.fma(a, 1 - d, b * d)
     return n, out
 
 

@@ -134,12 +134,12 @@ def traffic_by_port(hourly: DataFrame) -> DataFrame:
 
 
 def _interpolated_median(sorted_values: Column) -> Column:
-    """Median of a sorted array by linear interpolation: a + (b - a) * d."""
+    """Median of a sorted array: the middle value, or the mean of the two
+    middle values written as a/2 + b/2 (both halves exact, one rounding)."""
     n = F.size(sorted_values)
-    pos = (n - 1) * 0.5
-    lo, hi = F.floor(pos).cast("int"), F.ceil(pos).cast("int")
-    a, b = F.get(sorted_values, lo), F.get(sorted_values, hi)
-    return a + (b - a) * (pos - lo)
+    a = F.get(sorted_values, F.floor((n - 1) / 2).cast("int"))
+    b = F.get(sorted_values, F.ceil((n - 1) / 2).cast("int"))
+    return a * 0.5 + b * 0.5
 
 
 def resource_spike_days(costs: DataFrame, factor: float = 5.0) -> DataFrame:

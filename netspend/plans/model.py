@@ -53,12 +53,16 @@ def standardized_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return costs.select(*DAILY_COST_COLUMNS, *prep.scaled_columns())
 
 
-_STATS = """stats AS (
+_STATS = """means AS (
   SELECT CAST(SUM(CAST(daily_egress_cost_usd AS DECIMAL(28,10))) AS DOUBLE) / COUNT(daily_egress_cost_usd) AS mc,
-         COALESCE(NULLIF(stddev_pop(daily_egress_cost_usd), 0), 1) AS sc,
-         CAST(SUM(CAST(daily_egress_usage_amount AS DECIMAL(28,10))) AS DOUBLE) / COUNT(daily_egress_usage_amount) AS mu,
-         COALESCE(NULLIF(stddev_pop(daily_egress_usage_amount), 0), 1) AS su
-  FROM daily)"""
+         CAST(SUM(CAST(daily_egress_usage_amount AS DECIMAL(28,10))) AS DOUBLE) / COUNT(daily_egress_usage_amount) AS mu
+  FROM daily),
+stats AS (
+  SELECT mc, COALESCE(NULLIF(SQRT(CAST(SUM(CAST((daily_egress_cost_usd - mc) * (daily_egress_cost_usd - mc)
+                                       AS DECIMAL(38,10))) AS DOUBLE) / COUNT(daily_egress_cost_usd)), 0), 1) AS sc,
+         mu, COALESCE(NULLIF(SQRT(CAST(SUM(CAST((daily_egress_usage_amount - mu) * (daily_egress_usage_amount - mu)
+                                       AS DECIMAL(38,10))) AS DOUBLE) / COUNT(daily_egress_usage_amount)), 0), 1) AS su
+  FROM daily, means GROUP BY mc, mu)"""
 
 STANDARDIZED_COSTS_SQL = f"""
 WITH {daily_costs_cte()}, {_STATS}
