@@ -84,3 +84,15 @@ def test_outside_ranges_both_strategies_agree(spark, sf0001):
     large = flows.hourly_flows_outside_ranges(recs, ranges, max_broadcast_rows=1)
     from tests.compare import normalized
     assert normalized(small.collect()) == normalized(large.collect())
+
+
+def test_private_source_rule_cases(spark):
+    from netspend.operators import flows
+    from netspend.sources.schemas import FLOW_RECORDS
+    base = {f.name: None for f in FLOW_RECORDS.fields}
+    rows = [dict(base, srcaddr=s, dstaddr="52.1.2.3", action="ACCEPT", bytes=10, packets=1, start=1772323200,
+                 interface_id="eni-1") for s in ("10.1.2.3", "172.20.0.9", "8.8.8.8", "-", "300.1.1.1", "192.168.1.1")]
+    df = spark.createDataFrame(rows, FLOW_RECORDS)
+    kept = sorted(r["source_ip"] for r in flows.hourly_egress_flows(df, require_private_source=True).collect())
+    assert kept == ["10.1.2.3", "172.20.0.9", "192.168.1.1"]
+    assert flows.hourly_egress_flows(df).count() == 6
