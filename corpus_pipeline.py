@@ -9,10 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from netspend.llm import exact_dedup, near_dedup
+from netspend.llm import exact_dedup, near_dedup, queries, secret_examples, secrets, toxicity
 from netspend.llm.common import load, stored
 
 
+def toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Leave out documents that are toxic more likely than not."""
+    return toxicity.drop_toxic(docs, queries.toxicity_model(spark, sf_dir))
+
+
 def exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents with the same text, keep the first."""
     return exact_dedup.drop_copies(docs)
@@ -23,9 +28,23 @@ def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return near_dedup.drop_near_copies(docs)
 
 
+def secret_values(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep all documents, with secrets in them replaced."""
+    words = queries.dictionary(spark)
+    return secrets.redact(docs, secrets.train(secret_examples.made_up_findings(spark), words), words)
+
+
+def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The place of every document's tokens in the training sequences."""
+    return queries.pack_documents(docs)
+
+
 STAGES = [
+    ("toxic", toxic),
     ("exact_copies", exact_copies),
     ("near_copies", near_copies),
+    ("secret_values", secret_values),
+    ("packing", packing),
 ]
 
 

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+import os
 
-from netspend.llm import exact_dedup, near_dedup
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from netspend.llm import exact_dedup, near_dedup, packing, secret_examples, secrets, token_files, toxicity
 from netspend.llm.common import load
+from netspend.session import new_work_dir
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -19,3 +24,60 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document: the size of its shingle set, the component of near
     copies it belongs to, and whether it is the one that stays."""
     return near_dedup.near_copies(load(spark, tables_dir, "documents"))
+
+
+def held_out(doc_id: Column) -> Column:
+    """A fifth of the documents, whose labels no model is fitted to."""
+    return F.crc32(doc_id.cast("string")) % 5 == 0
+
+
+def toxicity_model(spark: SparkSession, tables_dir: str) -> toxicity.ToxicityModel:
+    labels = load(spark, tables_dir, "labels").where(~held_out(F.col("doc_id")))
+    return toxicity.fit(load(spark, tables_dir, "documents"), labels)
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The toxicity of every document, with the sentences that cause it."""
+    scored = toxicity.score(load(spark, tables_dir, "documents"), toxicity_model(spark, tables_dir))
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"), "offending")
+
+
+def vocabulary_file(name: str, tokenizer_dir: str | None = None) -> str:
+    """The content of a public tokenizer's file, from TOKENIZER_DIR if no folder is given."""
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()
+
+
+def dictionary(spark: SparkSession, tokenizer_dir: str | None = None) -> DataFrame:
+    """Words and word endings of a public vocabulary, one ``word`` a row (some 30,000)."""
+    vocabulary = json.loads(vocabulary_file("word_bpe_49k.json", tokenizer_dir))["model"]["vocab"]
+    words = " ".join(w[:-4] for w in vocabulary if w.endswith("</w>") and w[:-4].isalpha() and len(w) > 6)
+    return spark.range(1).select(F.explode(F.split(F.lit(words), " ")).alias("word"))
+
+
+def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every long run of letters and digits in the documents and whether it is
+    a secret. The finding itself is reported as a digest."""
+    words = dictionary(spark)
+    model = secrets.train(secret_examples.made_up_findings(spark), words)
+    found = secrets.find_secrets(load(spark, tables_dir, "documents"), model, words)
+    return found.select("doc_id", "number", "start", F.length("finding").alias("length"),
+                        F.sha2("finding", 256).alias("finding_sha256"), "probability", "secret")
+
+
+def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode all documents into token files, and report what these hold."""
+    path = new_work_dir(spark, "token-files")
+    token_files.write_tokens(load(spark, tables_dir, "documents"), path, vocabulary_file("word_bpe_49k.json"), end_id=1)
+    return token_files.token_index(spark, path)
+
+
+def pack_documents(docs: DataFrame) -> DataFrame:
+    """Sequences of 1,024 tokens, with documents closed by id 2."""
+    return packing.pack(docs, vocabulary_file("byte_bpe_50k.json"), end_id=2, capacity=1024)
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sequence and place of every document or piece of one."""
+    return pack_documents(load(spark, tables_dir, "documents"))
