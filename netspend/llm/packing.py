@@ -35,7 +35,7 @@ def pieces(docs: DataFrame, tokenizer_json: str, end_id: int, capacity: int) ->
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(capacity + 1, np.int64)
-        for batch in slices(batches, 1):
+        for batch in slices(batches, 1, 4 << 20):
             ids, bounds = with_end(*encoder(shared.value).encode(batch.column(1)), end_id)
             ids, sizes = ids.astype("<u4", copy=False), np.diff(bounds)
             n = -(-sizes // capacity)

@@ -35,7 +35,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int) -
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = 0
-        for batch in slices(batches, 1):
+        for batch in slices(batches, 1, 4 << 20):
             ids, bounds = with_end(*encoder(shared.value).encode(batch.column(1)), end_id)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(before + bounds[:-1]),

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-REMEMBERED_WORDS = 700_000
+REMEMBERED_WORDS = 550_000
 #: Runs of white space that one token may cover: such texts are encoded at once.
 WIDE_SPACE = r"[\s\p{Z}\x{85}\x0b\x1c-\x1f] ([\s\p{Z}\x{85}\x0b\x1c-\x1f]|$)"
 
