@@ -8,7 +8,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netspend.llm import exact_dedup, near_dedup, packing, secret_examples, secrets, token_files, toxicity
+from netspend.llm import (
+    exact_dedup, near_dedup, neighbours, packing, passages, secret_examples, secrets, segmentations,
+    token_counts, token_files, toxicity,
+)
 from netspend.llm.common import load
 from netspend.session import new_work_dir
 
@@ -81,3 +84,32 @@ def pack_documents(docs: DataFrame) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sequence and place of every document or piece of one."""
     return pack_documents(load(spark, tables_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth vector."""
+    vectors = load(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    return neighbours.nearest(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
+def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier one holds."""
+    return passages.drop_repeated_passages(load(spark, tables_dir, "documents"))
+
+
+def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token totals of the corpus after two batches: all documents are added,
+    then those that exact deduplication drops are deleted."""
+    docs, store = load(spark, tables_dir, "documents"), new_work_dir(spark, "token-counts")
+    tokenizer, version = vocabulary_file("byte_bpe_50k.json"), "byte_bpe_50k"
+    dropped = exact_dedup.mark_copies(docs.select("doc_id", "text")).where("not kept").select("doc_id")
+    token_counts.create_store(spark, store)
+    token_counts.apply_changes(store, 1, docs, dropped.limit(0), tokenizer, version)
+    token_counts.apply_changes(store, 2, docs.limit(0), dropped, tokenizer, version)
+    return token_counts.totals(spark, store)
+
+
+def sampled_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two different segmentations of every document, as subword regularisation uses them."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        return segmentations.sample_segmentations(load(spark, tables_dir, "documents"), file.read(), k=2)
