@@ -91,23 +91,25 @@ class Lattice:
         log_prob = np.where(piece < vocab.size, vocab.log_prob[np.minimum(piece, vocab.size - 1)],
                             vocab.byte_log_prob * n_bytes)
         source, remaining = start + word[start], ends[word[start]] - start
-        order = np.lexsort((source, remaining))
-        source, target, log_prob, piece, remaining = (
+        order = np.argsort(source, kind="stable")
+        source, target, log_prob, self.piece, remaining = (
             x[order] for x in (source, source + size, log_prob, piece, remaining))
+        # the last characters of words come first: what follows them is known
+        order = np.argsort(remaining.astype(np.uint16) if remaining.max() < 1 << 16 else remaining, kind="stable")
         reach = np.zeros(len(codes) + len(words))
-        cuts = np.searchsorted(remaining, np.arange(1, remaining.max() + 2))
+        cuts = np.concatenate([[0], np.cumsum(np.bincount(remaining))])
         for a, b in zip(cuts, cuts[1:]):
             if a == b:
                 continue
-            nodes = source[a:b]
-            value = log_prob[a:b] + reach[target[a:b]]
+            edges = order[a:b]
+            nodes = source[edges]
+            value = log_prob[edges] + reach[target[edges]]
             begins = np.flatnonzero(np.append(True, nodes[1:] != nodes[:-1]))
             top = np.maximum.reduceat(value, begins)
             spread = np.exp(value - np.repeat(top, np.diff(np.append(begins, b - a))))
             reach[nodes[begins]] = top + np.log(np.add.reduceat(spread, begins))
-        order = np.argsort(source, kind="stable")
-        self.source, self.target, self.piece, self.log_prob = source[order], target[order], piece[order], log_prob[order]
-        self.share = self.log_prob + reach[self.target] - reach[self.source]
+        self.source, self.target = source, target
+        self.share = log_prob + reach[target] - reach[source]
         self.begin = np.searchsorted(self.source, np.arange(len(reach) + 1))
         self.final = self.begin[:-1] == self.begin[1:]
         chance = np.exp(self.share)
@@ -193,7 +195,7 @@ def sample_segmentations(docs: DataFrame, model: bytes, k: int, seed: int = 0) -
 
     def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocab = vocabulary(shared.value)
-        for batch in slices(batches, 1, 2 << 20):
+        for batch in slices(batches, 1, 5 << 20):
             texts = pc.fill_null(batch.column(1), "")
             words = pc.split_pattern(texts, " ")
             distinct = words.values.dictionary_encode()
