@@ -19,15 +19,20 @@ def _stars(links: DataFrame) -> DataFrame:
     return small.unionByName(least.select("a", F.col("m").alias("b"))).distinct()
 
 
+def _settled(links: DataFrame) -> bool:
+    """Whether every id has one link, to an id that has none itself."""
+    ends = links.select(F.col("a").alias("id"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        links.select(F.col("b").alias("id"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    return ends.groupBy("id").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where(
+        "up > 1 or (up = 1 and down = 1)").isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """``(id, component)`` for every id that a link (``a``, ``b``) joins to a
     smaller one; component is the smallest id that can be reached. Ids that
     are the smallest of their component, or have no link, get no row."""
     state = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                    .distinct(), "links")
-    mark = None
-    while True:
-        now = state.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == mark:
-            return state.select(F.col("a").alias("id"), F.col("b").alias("component"))
-        mark, state = now, stored(_stars(state), "links")
+    while not _settled(state):
+        state = stored(_stars(state), "links")
+    return state.select(F.col("a").alias("id"), F.col("b").alias("component"))

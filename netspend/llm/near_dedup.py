@@ -33,8 +33,12 @@ BRANCHES = 2
 FUNCTIONS = 32
 #: Shingles that one task compares at once (8 bytes each).
 NODE_SHINGLES = 400_000
+#: Documents up to which a node is small, and documents in a block of a dense one.
+NODE_DOCUMENTS, BLOCK_DOCUMENTS = 200, 1000
 #: A child with more than this share of a large parent's shingles is not branched further.
 DENSE = 0.7
+#: Unconnected documents of a dense node that are compared with its blocks at once.
+APART = 200
 
 _random = np.random.RandomState(20)
 _BYTES = _random.randint(0, 1 << 62, 256).astype(np.uint64) * np.uint64(2) + np.uint64(1)
@@ -111,27 +115,27 @@ def connected(ids: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
     sizes = np.array([len(s) for s in sets])
     _, codes = np.unique(np.concatenate(sets), return_inverse=True)
     starts = np.cumsum(sizes) - sizes
-    left, links = np.arange(len(ids)), []
     held = np.zeros(codes.max() + 1, np.int32)
-    while len(left):
-        found, left = [left[0]], left[1:]
-        packed, bounds = codes, starts
-        packed_for = None
-        while found and len(left):
+    open_, n_open, links = np.ones(len(ids), bool), len(ids), []
+    members, packed, bounds = np.arange(len(ids)), codes, starts
+    for first in range(len(ids)):
+        if not open_[first]:
+            continue
+        open_[first], n_open, found = False, n_open - 1, [first]
+        while found and n_open:
+            if n_open < len(members) / 2:
+                members = np.flatnonzero(open_)
+                packed = np.concatenate([codes[starts[i]:starts[i] + sizes[i]] for i in members])
+                bounds = np.cumsum(sizes[members]) - sizes[members]
             x = found.pop()
-            if packed_for is None or len(left) < 0.5 * packed_for:
-                packed = np.concatenate([codes[starts[i]:starts[i] + sizes[i]] for i in left])
-                packed_for, members = len(left), left
-                bounds = np.cumsum(sizes[left]) - sizes[left]
             own = codes[starts[x]:starts[x] + sizes[x]]
             held[own] = 1
             common = np.add.reduceat(held[packed], bounds)
             held[own] = 0
-            near = members[below * common >= above * (sizes[members] + sizes[x] - common)]
-            near = near[np.isin(near, left)]
+            near = members[open_[members] & (below * common >= above * (sizes[members] + sizes[x] - common))]
+            open_[near], n_open = False, n_open - len(near)
             links += [(int(ids[i]), int(ids[x])) for i in near]
             found += near.tolist()
-            left = left[~np.isin(left, near)]
     return links
 
 
@@ -161,8 +165,8 @@ def _leaves(texts: DataFrame) -> DataFrame:
         sizes = level.groupBy("node").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"),
                                           F.min("doc_id").alias("pivot")).where("n > 1")
         level = stored(level.join(sizes, "node"), "nodes")
-        end = (F.col("size") <= NODE_SHINGLES) | (F.col("n") == 2) | F.coalesce(F.col("size") > DENSE * F.col("above"),
-                                                                              F.lit(False))
+        end = ((F.col("size") <= NODE_SHINGLES) & (F.col("n") <= NODE_DOCUMENTS)) | (F.col("n") == 2) | F.coalesce(
+            F.col("size") > DENSE * F.col("above"), F.lit(False))
         ended.append(level.where(end))
         large = level.where(~end)
         if large.isEmpty():
@@ -175,7 +179,8 @@ def _leaves(texts: DataFrame) -> DataFrame:
     out = ended[0]
     for more in ended[1:]:
         out = out.unionByName(more)
-    return out.select("tree", "node", "doc_id", "pivot", F.ceil(F.col("size") / NODE_SHINGLES).alias("blocks"))
+    return out.select("tree", "node", "doc_id", "pivot", F.ceil(F.greatest(
+        F.col("size") / NODE_SHINGLES, F.col("n") / BLOCK_DOCUMENTS)).alias("blocks"))
 
 
 def _block(row: str = "doc_id") -> F.Column:
@@ -190,6 +195,25 @@ def _open(leaves: DataFrame, known: DataFrame) -> DataFrame:
     return rows.join(mixed.select("node"), "node", "left_semi")
 
 
+def _joined(known: DataFrame, links: DataFrame) -> DataFrame:
+    return components(links.unionByName(known.select(F.col("id").alias("a"), F.col("component").alias("b"))))
+
+
+def _apart(dense: DataFrame, known: DataFrame) -> DataFrame | None:
+    """Tasks (node, doc_id) that compare what is still unconnected in a dense
+    node with all blocks of it; None if nothing is."""
+    if dense.isEmpty():
+        return None
+    main = known.select(F.col("id").alias("pivot"), F.col("component").alias("main"))
+    apart = dense.join(main, "pivot", "left").where("component <> coalesce(main, pivot)")
+    parts = apart.groupBy("node").agg(F.ceil(F.count("*") / APART).alias("parts"))
+    own = apart.join(parts, "node").select("node", "doc_id", F.pmod(F.xxhash64("doc_id", F.lit(1)), "parts").alias("part"),
+                                           F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("k"))
+    others = dense.join(parts, "node").select("node", "doc_id", F.explode(
+        F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), _block().alias("k"))
+    return own.unionByName(others).select(F.xxhash64("node", "part", "k").alias("node"), "doc_id").distinct()
+
+
 def near_copies(docs: DataFrame) -> DataFrame:
     """For each row of ``docs`` (``doc_id``, ``text``; others are ignored): its
     ``n_shingles``, the ``component_id`` and whether it is ``kept``.
@@ -206,29 +230,18 @@ def near_copies(docs: DataFrame) -> DataFrame:
         F.min(F.struct("doc_id", "n_shingles", "smallest")).alias("x")).select("set_id", "x.*"), "distinct-sets")
     leaves = stored(_leaves(texts), "leaves")
     wanted = leaves.select("doc_id").distinct()
-    sets = stored(docs.dropDuplicates(["doc_id"]).join(wanted, "doc_id", "left_semi").mapInArrow(
+    sets = stored(docs.join(wanted, "doc_id", "left_semi").mapInArrow(
         _sets, "doc_id long, shingles binary"), "compared-sets")
-    known = components(docs.sparkSession.createDataFrame([], "a long, b long"))
+    known = docs.sparkSession.createDataFrame([], "id long, component long")
     for trees in ("tree = 0", "tree > 0"):
         rows = stored(_open(leaves.where(trees), known), "open-nodes")
         blocks = rows.select(F.xxhash64("node", _block()).alias("node"), "doc_id")
         common = rows.where("blocks > 1").select("node", _block().alias("k"), "pivot").distinct().select(
             F.xxhash64("node", "k").alias("node"), F.col("pivot").alias("doc_id"))
-        before = known.select(F.col("id").alias("a"), F.col("component").alias("b"))
-        known = components(before.unionByName(_links(blocks.unionByName(common), sets)))
-        dense = stored(_open(rows.where("blocks > 1").drop("component"), known), "dense-nodes")
-        if dense.isEmpty():
-            continue
-        main = known.select(F.col("id").alias("pivot"), F.col("component").alias("main"))
-        apart = dense.join(main, "pivot", "left").where("component <> coalesce(main, pivot)")
-        parts = apart.groupBy("node").agg(F.ceil(F.count("*") / 200).alias("parts"))
-        apart = apart.join(parts, "node").withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("parts")))
-        pairs = apart.select("node", "doc_id", "part", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("k"))
-        against = dense.join(parts, "node").select("node", "doc_id", F.explode(
-            F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), _block().alias("k"))
-        rest = pairs.unionByName(against).select(F.xxhash64("node", "part", "k").alias("node"), "doc_id").distinct()
-        before = known.select(F.col("id").alias("a"), F.col("component").alias("b"))
-        known = components(before.unionByName(_links(rest, sets)))
+        known = _joined(known, _links(blocks.unionByName(common), sets))
+    apart = _apart(stored(_open(leaves.where("blocks > 1"), known), "dense-nodes"), known)
+    if apart is not None:
+        known = _joined(known, _links(apart, sets))
     owner = texts.select("set_id", F.col("doc_id").alias("id")).join(known, "id", "left").select(
         "set_id", F.coalesce("component", "id").alias("component_id"))
     return prints.join(owner, "set_id", "left").select(

@@ -74,8 +74,9 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     found = stored(docs.where("doc_id is not null and text is not null").mapInArrow(
         _spans, "doc_id long, first int, count int, span binary"), "sentence-spans")
-    repeated = found.groupBy("span").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "first")).alias("kept"))
-    later = found.join(repeated.where("n > 1").select("span", "kept"), "span").where(
+    repeated = stored(found.groupBy("span").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "first")).alias("kept"))
+                      .where("n > 1").select("span", "kept"), "repeated-spans")
+    later = found.join(repeated, "span").where(
         F.struct("doc_id", "first") != F.col("kept"))
     covered = later.groupBy("doc_id").agg(F.collect_set(F.struct("first", "count")).alias("covered"))
     return docs.join(covered, "doc_id", "left").select("doc_id", "text", "covered").mapInArrow(
