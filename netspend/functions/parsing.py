@@ -15,11 +15,15 @@ MONEY_SUM_TYPE = "decimal(28,10)"
 
 SECONDS_PER_DAY = 86400
 
+# What counts as a number or a usage start; casts alone accept more, such as "1.5d", "NaN" or "+02" offsets.
+NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+USAGE_START = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9:]{8}|T[0-9:]{8}Z?)$"
+
 
 def parse_number(col: Column | str) -> Column:
     """Text to double; text that is not a number gives NULL."""
     c = F.col(col) if isinstance(col, str) else col
-    return c.try_cast("double")
+    return F.when(c.rlike(NUMBER), c).try_cast("double")
 
 
 def exact_sum(col: Column | str) -> Column:
@@ -33,6 +37,7 @@ def usage_start(col: Column | str) -> Column:
     (``T``, optional ``Z``) as UTC whatever the session time zone; anything
     else gives NULL."""
     c = F.col(col) if isinstance(col, str) else col
+    c = F.when(c.rlike(USAGE_START), c)
     return F.coalesce(
         F.try_to_timestamp(F.concat(c, F.lit(" +00:00")), F.lit("yyyy-MM-dd HH:mm:ss XXX")),
         F.try_to_timestamp(c, F.lit("yyyy-MM-dd'T'HH:mm:ssX")),

@@ -105,14 +105,14 @@ class IsolationForest:
     @classmethod
     def fit(cls, matrix: DataFrame, features: list[str], n_estimators: int = 100, contamination: float = 0.01,
             seed: int = 42) -> "IsolationForest":
-        train = matrix.select(*features).dropna()
+        train = matrix.dropna(subset=features)
         n = train.count()
         if n < 2:
             raise ValueError(f"an isolation forest needs at least two training rows, got {n}")
         m = min(MAX_SAMPLE, n)
         depth = math.ceil(math.log2(m))
-        feats = [F.col(f) for f in features]
-        hashed = train.withColumn("_h", F.xxhash64(F.lit(seed), *feats))
+        # Hashing whole rows, keys included, draws rows of equal features independently.
+        hashed = train.withColumn("_h", F.xxhash64(F.lit(seed), *train.columns)).select("_h", *features)
         # The pool: a uniform sample of at most trees * m rows, whatever n is.
         pool = hashed.orderBy("_h", *features).limit(n_estimators * m).toPandas()
         pool = pool.sort_values(["_h", *features], kind="mergesort").reset_index(drop=True)

@@ -71,8 +71,18 @@ def order_statistics(values: DataFrame, ranks: list[int], n: int,
             qs = sub.agg(F.percentile_approx("v", [p_lo, p_hi], SKETCH_ACCURACY)).first()[0]
             new_lo, new_hi = qs[0], qs[1]
             stats = values.agg(F.count(F.when(F.col("v") < new_lo, 1)).alias("below"),
+                               F.count(F.when(F.col("v") == new_lo, 1)).alias("lowest"),
+                               F.count(F.when(F.col("v") == new_hi, 1)).alias("highest"),
                                F.count(F.when(F.col("v").between(new_lo, new_hi), 1)).alias("inside")).first()
-            next_round.append((r, new_lo, new_hi, stats["below"], stats["inside"]))
+            # Often repeated values lie at the ends: settle them, and go on strictly between.
+            above_lo, under_hi = stats["below"] + stats["lowest"], stats["below"] + stats["inside"] - stats["highest"]
+            if stats["below"] <= r < above_lo:
+                found[r] = new_lo
+            elif under_hi <= r < stats["below"] + stats["inside"]:
+                found[r] = new_hi
+            else:
+                next_round.append((r, math.nextafter(new_lo, math.inf), math.nextafter(new_hi, -math.inf), above_lo,
+                                   under_hi - above_lo))
         pending = next_round
     return found
 

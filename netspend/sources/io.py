@@ -77,6 +77,10 @@ def record_schema(scored: bool = False) -> T.StructType:
     return T.StructType(list(DAILY_COSTS.fields) + (SCORED_FIELDS if scored else []))
 
 
+# Blanks at the ends of values stay; quotes inside them are doubled.
+CSV = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"'}
+
+
 def read_records(spark: SparkSession, path: str, fmt: str, scored: bool = False) -> DataFrame:
     """Records to score: ``json`` is a JSON array of objects per file (or JSON
     lines for files this module wrote, ``scored=True``), ``csv`` has a header.
@@ -87,7 +91,7 @@ def read_records(spark: SparkSession, path: str, fmt: str, scored: bool = False)
     schema = record_schema(scored)
     if fmt == "json":
         return spark.read.schema(schema).option("multiLine", str(not scored).lower()).json(path)
-    return spark.read.schema(schema).option("header", "true").csv(path)
+    return spark.read.schema(schema).options(**CSV, multiLine="true").csv(path)
 
 
 def write_records(df: DataFrame, path: str, fmt: str) -> None:
@@ -96,7 +100,7 @@ def write_records(df: DataFrame, path: str, fmt: str) -> None:
     if fmt == "json":
         df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
     else:
-        df.write.mode("overwrite").option("header", "true").csv(path)
+        df.write.mode("overwrite").options(**CSV).csv(path)
 
 
 def register_dataset(spark: SparkSession, name: str, path: str) -> DataFrame:
