@@ -10,6 +10,7 @@ then points at the offending sentences.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -28,6 +29,8 @@ FEATURES = 4_000
 MIN_DOCUMENTS = 5
 STEMS = (4, 5, 6)
 STEPS = 200
+#: Sentences that a step of the fit looks at together.
+BLOCK_SENTENCES = 50_000
 CACHED_WORDS = 300_000
 
 SENTENCE = re.compile(r"[^.!?\n]+")
@@ -65,41 +68,86 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     sample = docs.select("doc_id", "text").where(F.length("text") <= SAMPLE_CHARS).join(
         F.broadcast(chosen), "doc_id").select("text", F.col("toxic").cast("double").alias("toxic"))
     rows = sample.toArrow()
-    return _fit([[WORD.findall(s) for s in SENTENCE.findall(t.lower())] for t in rows["text"].to_pylist()],
-                rows["toxic"].to_numpy())
+    return _fit(rows["text"], rows["toxic"].to_numpy())
 
 
-def _fit(documents: list[list[list[str]]], toxic: np.ndarray) -> ToxicityModel:
+@dataclass
+class _Sample:
+    """Words of all sentences as numbers, in order, with the words in each
+    sentence and the sentences in each document."""
+    words: list[str]
+    tokens: np.ndarray
+    per_sentence: np.ndarray
+    per_document: np.ndarray
+
+
+def _numbered(texts: pa.ChunkedArray) -> _Sample:
+    numbers: dict[str, int] = {}
+    tokens, per_sentence, per_document = array("i"), array("i"), array("i")
+    for text in texts:
+        sentences = SENTENCE.findall(text.as_py().lower())
+        per_document.append(len(sentences))
+        for sentence in sentences:
+            words = WORD.findall(sentence)
+            per_sentence.append(len(words))
+            tokens.extend([numbers.setdefault(w, len(numbers)) for w in words])
+    return _Sample(list(numbers), *(np.array(x, np.int32) for x in (tokens, per_sentence, per_document)))
+
+
+def _fit(texts: pa.ChunkedArray, toxic: np.ndarray) -> ToxicityModel:
     if not toxic.any():
         return ToxicityModel({}, -20.0)
+    sample = _numbered(texts)
     names: dict[str, int] = {}
-    words: dict[str, np.ndarray] = {}
-    for word in {w for d in documents for s in d for w in s}:
-        words[word] = np.array([names.setdefault(f, len(names)) for f in _features(word)])
-    holds = [np.unique(np.concatenate([words[w] for w in {w for s in d for w in s}] or [np.zeros(0, int)]))
-             for d in documents]
-    inside = np.bincount(np.concatenate(holds), minlength=len(names))
-    hits = np.bincount(np.concatenate(holds), np.repeat(toxic, [len(h) for h in holds]), minlength=len(names))
+    features: list[list[int]] = [[] for _ in sample.words]
+    for i in sorted(range(len(features)), key=sample.words.__getitem__):
+        features[i] = [names.setdefault(f, len(names)) for f in _features(sample.words[i])]
+    sentence_ends = np.concatenate([[0], np.cumsum(sample.per_sentence)])
+    document_ends = np.concatenate([[0], np.cumsum(sample.per_document)])
+    bounds = sentence_ends[document_ends]
+    inside, hits = np.zeros(len(names)), np.zeros(len(names))
+    for a, b, label in zip(bounds, bounds[1:], toxic):
+        held = list({f for w in set(sample.tokens[a:b].tolist()) for f in features[w]})
+        inside[held] += 1
+        hits[held] += label
     rate = toxic.mean()
     surprise = np.where(inside >= MIN_DOCUMENTS, np.abs(hits - rate * inside) / np.sqrt(inside * rate + 1e-9), 0)
     kept = np.argsort(-surprise, kind="stable")[:FEATURES]
+    kept = kept[surprise[kept] > 0]
     column = np.full(len(names), -1)
-    column[kept[surprise[kept] > 0]] = np.arange((surprise[kept] > 0).sum())
-    sentences = [np.concatenate([words[w] for w in s] or [np.zeros(0, int)]) for d in documents for s in d]
-    of_doc = np.repeat(np.arange(len(documents)), [len(d) for d in documents])
-    of_sentence = np.repeat(np.arange(len(sentences)), [len(s) for s in sentences])
-    used = column[np.concatenate(sentences).astype(int)]
-    of_sentence, used = of_sentence[used >= 0], used[used >= 0]
-
-    theta, bias = np.zeros(len(kept)), np.log(rate / max(1, len(sentences) / len(documents)))
+    column[kept] = np.arange(len(kept))
+
+    # pairs of a word that has any feature in the model, numbered anew, and the feature
+    pairs = [(w, column[f]) for w, own in enumerate(features) for f in own if column[f] >= 0]
+    used, word = np.unique([w for w, _ in pairs], return_inverse=True)
+    feature = np.array([f for _, f in pairs], int)
+    new = np.full(len(features), -1, np.int32)
+    new[used.astype(int)] = np.arange(len(used))
+    del features, pairs
+    n_documents, n_sentences = len(sample.per_document), len(sample.per_sentence)
+    of_doc = np.repeat(np.arange(n_documents), sample.per_document)
+    blocks = []
+    for a in range(0, n_sentences, BLOCK_SENTENCES):
+        b = min(a + BLOCK_SENTENCES, n_sentences)
+        tokens = new[sample.tokens[sentence_ends[a]:sentence_ends[b]]]
+        sentence = np.repeat(np.arange(b - a, dtype=np.int32), sample.per_sentence[a:b])
+        blocks.append((a, b, tokens[tokens >= 0], sentence[tokens >= 0]))
+    del sample
+
+    theta, bias = np.zeros(len(kept)), np.log(rate / max(1, n_sentences / n_documents))
     first, second = np.zeros(len(kept) + 1), np.zeros(len(kept) + 1)
+    z = np.empty(n_sentences)
     for step in range(1, STEPS + 1):
-        z = bias + np.bincount(of_sentence, theta[used], len(sentences))
-        p = 1 / (1 + np.exp(-np.clip(z, -30, 30)))
-        clean = np.exp(-np.bincount(of_doc, np.logaddexp(0, z), len(documents)))
+        weight = np.bincount(word, theta[feature], len(used))
+        for a, b, tokens, sentence in blocks:
+            z[a:b] = bias + np.bincount(sentence, weight[tokens], b - a)
+        clean = np.exp(-np.bincount(of_doc, np.logaddexp(0, z), n_documents))
         pull = np.where(toxic == 1, clean / np.maximum(1 - clean, 1e-9), -1.0)
-        slope = p * pull[of_doc]
-        slope = np.append(np.bincount(used, slope[of_sentence], len(kept)) - 0.3 * theta, slope.sum()) / len(documents)
+        slope = pull[of_doc] / (1 + np.exp(-np.clip(z, -30, 30)))
+        by_word = np.zeros(len(used))
+        for a, b, tokens, sentence in blocks:
+            by_word += np.bincount(tokens, slope[a:b][sentence], len(used))
+        slope = np.append(np.bincount(feature, by_word[word], len(kept)) - 0.3 * theta, slope.sum()) / n_documents
         first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope ** 2
         move = 0.05 * first / (1 - 0.9 ** step) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-8)
         theta, bias = theta + move[:-1], bias + move[-1]
