@@ -2,19 +2,21 @@
 
 A document is the set of its five-word shingles. At each node of a tree, the
 documents branch by their smallest shingle under hash functions chosen for that
-node, so similar documents tend to take the same path. Nodes that have become
-small are compared exhaustively on the full sets. Several independent trees
+node, so similar documents tend to take the same path. Several independent trees
 bring the chance of missing a pair of similarity 0.75 below one in a million.
 
-Documents of equal sets are joined beforehand, and nodes whose documents are
-already known to belong together are skipped. A large node that no longer
+Nodes that have become small are compared exhaustively: first on sketches of the
+sets, which travel to every node, then, for documents whose sketches agree, on
+the full sets. Groups that several trees find are compared in full only once.
+
+Documents of equal sets are joined beforehand. A large node that no longer
 shrinks holds documents that are nearly all alike: it is compared in blocks with
 one common document, and what stays unconnected with every block.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,10 +33,10 @@ TREES = 6
 BRANCHES = 2
 #: Hash functions that the nodes choose from. The roots take the first ones.
 FUNCTIONS = 32
-#: Shingles that one task compares at once (8 bytes each).
-NODE_SHINGLES = 400_000
-#: Documents up to which a node is small, and documents in a block of a dense one.
-NODE_DOCUMENTS, BLOCK_DOCUMENTS = 200, 1000
+#: Functions that two sketches must agree on; sets of similarity 0.75 fail this once in four million pairs.
+ALIKE = 11
+#: Size of a small node, and of a block of a dense one, in shingles (8 bytes each) and in documents.
+NODE_SHINGLES, NODE_DOCUMENTS = 2_000_000, 4000
 #: A child with more than this share of a large parent's shingles is not branched further.
 DENSE = 0.7
 #: Unconnected documents of a dense node that are compared with its blocks at once.
@@ -84,21 +86,29 @@ def shingle_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return _mixed(out), n
 
 
+def smallest_hashes(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The smallest hash of each set under each function, a row for every function.
+    The sets are not empty and lie in ``shingles`` one after another."""
+    out = np.empty((FUNCTIONS, len(starts)), np.uint64)
+    for k in range(FUNCTIONS if len(starts) else 0):
+        out[k] = np.minimum.reduceat((shingles ^ _FLIPS[k]) * _FACTORS[k], starts)
+    return out
+
+
 def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, 1):
         flat, counts = shingle_hashes(batch.column(1))
         ends = np.cumsum(counts)
         some = np.flatnonzero(counts)
         smallest = np.zeros((len(counts), FUNCTIONS), np.int64)
-        for k in range(FUNCTIONS if len(some) else 0):
-            hashed = (flat ^ _FLIPS[k]) * _FACTORS[k]
-            smallest[some, k] = np.minimum.reduceat(hashed, (ends - counts)[some]).view(np.int64)
+        smallest[some] = smallest_hashes(flat, (ends - counts)[some]).T.view(np.int64)
         sets = [np.unique(flat[e - c:e]) for c, e in zip(counts, ends)]
         yield pa.RecordBatch.from_arrays([
             batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
             pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
             pa.ListArray.from_arrays(np.arange(0, smallest.size + 1, FUNCTIONS, dtype=np.int32), smallest.ravel()),
-        ], ["doc_id", "n_shingles", "set_id", "smallest"])
+            pa.array([row.tobytes() for row in smallest.astype(np.int32)], pa.binary()),
+        ], ["doc_id", "n_shingles", "set_id", "smallest", "sketch"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,50 +118,76 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
 
 
-def connected(ids: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
-    """Links that join all ids whose sets are connected by sufficient
-    similarity. Each id found is compared with all not yet reached."""
+def groups(sketches: np.ndarray, confirm: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[np.ndarray]:
+    """Groups of two or more columns of ``sketches`` that are connected by
+    likeness; ``confirm(x, others)`` tells which of the others are linked with x.
+    Each column found is compared with all not yet reached."""
+    left, rest = np.arange(sketches.shape[1]), sketches
+    while len(left) > 1:
+        group, found = [left[0]], [left[0]]
+        left, rest = left[1:], rest[:, 1:]
+        while found and len(left):
+            x = found.pop()
+            same = np.add.reduce((rest == sketches[:, x, None]).view(np.uint8), axis=0, dtype=np.uint8)
+            near = np.flatnonzero(same >= ALIKE)
+            near = near[confirm(x, left[near])] if len(near) else near
+            if len(near):
+                found += left[near].tolist()
+                group += left[near].tolist()
+                left, rest = np.delete(left, near), np.delete(rest, near, axis=1)
+        if len(group) > 1:
+            yield np.sort(group)
+
+
+def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for table in runs(batches, "node"):
+        ids, first = np.unique(table["doc_id"].to_numpy(), return_index=True)
+        sketches = np.frombuffer(b"".join(table["sketch"].take(first).to_pylist()), np.uint32).reshape(-1, FUNCTIONS)
+        for group in groups(np.ascontiguousarray(sketches.T), lambda x, others: np.ones(len(others), bool)):
+            name = xxhash.xxh3_64_intdigest(ids[group].tobytes()) >> 1
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(group), name)), pa.array(ids[group])],
+                                             ["node", "doc_id"])
+
+
+def connected(ids: np.ndarray, sets: list[np.ndarray]) -> Iterator[tuple[np.ndarray, int]]:
+    """Groups of ``ids`` whose sets are connected by sufficient similarity: the
+    smallest id of each group and the others. ``ids`` ascend."""
     above, below = SIMILARITY
     sizes = np.array([len(s) for s in sets])
-    _, codes = np.unique(np.concatenate(sets), return_inverse=True)
     starts = np.cumsum(sizes) - sizes
+    flat = np.concatenate(sets)
+    _, codes = np.unique(flat, return_inverse=True)
     held = np.zeros(codes.max() + 1, np.int32)
-    open_, n_open, links = np.ones(len(ids), bool), len(ids), []
-    members, packed, bounds = np.arange(len(ids)), codes, starts
-    for first in range(len(ids)):
-        if not open_[first]:
-            continue
-        open_[first], n_open, found = False, n_open - 1, [first]
-        while found and n_open:
-            if n_open < len(members) / 2:
-                members = np.flatnonzero(open_)
-                packed = np.concatenate([codes[starts[i]:starts[i] + sizes[i]] for i in members])
-                bounds = np.cumsum(sizes[members]) - sizes[members]
-            x = found.pop()
-            own = codes[starts[x]:starts[x] + sizes[x]]
-            held[own] = 1
-            common = np.add.reduceat(held[packed], bounds)
-            held[own] = 0
-            near = members[open_[members] & (below * common >= above * (sizes[members] + sizes[x] - common))]
-            open_[near], n_open = False, n_open - len(near)
-            links += [(int(ids[i]), int(ids[x])) for i in near]
-            found += near.tolist()
-    return links
+
+    def similar(x: int, others: np.ndarray) -> np.ndarray:
+        own, n = codes[starts[x]:starts[x] + sizes[x]], sizes[others]
+        begins = np.cumsum(n) - n
+        held[own] = 1
+        common = np.add.reduceat(held[codes[np.repeat(starts[others] - begins, n) + np.arange(n.sum())]], begins)
+        held[own] = 0
+        return below * common >= above * (n + sizes[x] - common)
+
+    for group in groups(smallest_hashes(flat, starts), similar):
+        yield ids[group[1:]], int(ids[group[0]])
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table in runs(batches, "node"):
         ids, first = np.unique(table["doc_id"].to_numpy(), return_index=True)
         shingles = table["shingles"]
-        links = connected(ids, [np.frombuffer(shingles[int(i)].as_py(), np.uint64) for i in first])
-        if links:
-            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*links)], ["a", "b"])
+        for others, least in connected(ids, [np.frombuffer(shingles[int(i)].as_py(), np.uint64) for i in first]):
+            yield pa.RecordBatch.from_arrays([pa.array(others), pa.array(np.full(len(others), least))], ["a", "b"])
 
 
-def _links(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links within each node of ``members`` (node, doc_id)."""
-    rows = members.select("node", "doc_id").join(sets, "doc_id").select("node", "doc_id", "shingles")
-    return rows.repartition("node").sortWithinPartitions("node").mapInArrow(_compare, "a long, b long")
+def _links(members: DataFrame, texts: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links that connect the similar documents within each node of ``members`` (node, doc_id)."""
+    rows = members.select("node", "doc_id").join(texts.select("doc_id", "sketch"), "doc_id")
+    alike = stored(rows.repartition("node").sortWithinPartitions("node").mapInArrow(
+        _alike, "node long, doc_id long").distinct(), "alike")
+    sets = docs.join(alike.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(
+        _sets, "doc_id long, shingles binary")
+    return alike.join(sets, "doc_id").select("node", "doc_id", "shingles").repartition("node").sortWithinPartitions(
+        "node").mapInArrow(_compare, "a long, b long")
 
 
 def _leaves(texts: DataFrame) -> DataFrame:
@@ -180,7 +216,7 @@ def _leaves(texts: DataFrame) -> DataFrame:
     for more in ended[1:]:
         out = out.unionByName(more)
     return out.select("tree", "node", "doc_id", "pivot", F.ceil(F.greatest(
-        F.col("size") / NODE_SHINGLES, F.col("n") / BLOCK_DOCUMENTS)).alias("blocks"))
+        F.col("size") / NODE_SHINGLES, F.col("n") / NODE_DOCUMENTS)).alias("blocks"))
 
 
 def _block(row: str = "doc_id") -> F.Column:
@@ -225,23 +261,18 @@ def near_copies(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text").where("doc_id is not null")
     prints = stored(docs.mapInArrow(
-        _fingerprints, "doc_id long, n_shingles long, set_id binary, smallest array<long>"), "shingle-sets")
+        _fingerprints, "doc_id long, n_shingles long, set_id binary, smallest array<long>, sketch binary"), "shingle-sets")
     texts = stored(prints.where("n_shingles > 0").groupBy("set_id").agg(
-        F.min(F.struct("doc_id", "n_shingles", "smallest")).alias("x")).select("set_id", "x.*"), "distinct-sets")
+        F.min(F.struct("doc_id", "n_shingles", "smallest", "sketch")).alias("x")).select("set_id", "x.*"), "distinct-sets")
     leaves = stored(_leaves(texts), "leaves")
-    wanted = leaves.select("doc_id").distinct()
-    sets = stored(docs.join(wanted, "doc_id", "left_semi").mapInArrow(
-        _sets, "doc_id long, shingles binary"), "compared-sets")
-    known = docs.sparkSession.createDataFrame([], "id long, component long")
-    for trees in ("tree = 0", "tree > 0"):
-        rows = stored(_open(leaves.where(trees), known), "open-nodes")
-        blocks = rows.select(F.xxhash64("node", _block()).alias("node"), "doc_id")
-        common = rows.where("blocks > 1").select("node", _block().alias("k"), "pivot").distinct().select(
-            F.xxhash64("node", "k").alias("node"), F.col("pivot").alias("doc_id"))
-        known = _joined(known, _links(blocks.unionByName(common), sets))
-    apart = _apart(stored(_open(leaves.where("blocks > 1"), known), "dense-nodes"), known)
+    blocks = leaves.select(F.xxhash64("node", _block()).alias("node"), "doc_id")
+    dense = leaves.where("blocks > 1")
+    common = dense.select("node", _block().alias("k"), "pivot").distinct().select(
+        F.xxhash64("node", "k").alias("node"), F.col("pivot").alias("doc_id"))
+    known = components(_links(blocks.unionByName(common), texts, docs))
+    apart = _apart(stored(_open(dense, known), "dense-nodes"), known)
     if apart is not None:
-        known = _joined(known, _links(apart, sets))
+        known = _joined(known, _links(apart, texts, docs))
     owner = texts.select("set_id", F.col("doc_id").alias("id")).join(known, "id", "left").select(
         "set_id", F.coalesce("component", "id").alias("component_id"))
     return prints.join(owner, "set_id", "left").select(
