@@ -21,7 +21,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netspend.llm.common import runs, slices, stored
@@ -29,14 +29,16 @@ from netspend.llm.components import components
 
 WORDS = 5
 SIMILARITY = (3, 4)
-TREES = 6
-BRANCHES = 2
+#: Branches of the roots of all trees (six trees of two), and of each node below.
+ROOTS, BRANCHES = 12, 2
 #: Hash functions that the nodes choose from. The roots take the first ones.
 FUNCTIONS = 32
 #: Functions that two sketches must agree on; sets of similarity 0.75 fail this once in four million pairs.
 ALIKE = 11
 #: Size of a small node, and of a block of a dense one, in shingles (8 bytes each) and in documents.
 NODE_SHINGLES, NODE_DOCUMENTS = 2_000_000, 4000
+#: Bits of the map that tells which sets are compared (2 MB), and those that Spark's bitmap functions hold in one value.
+SLOTS, PART = 1 << 24, 1 << 15
 #: A child with more than this share of a large parent's shingles is not branched further.
 DENSE = 0.7
 #: Unconnected documents of a dense node that are compared with its blocks at once.
@@ -87,11 +89,11 @@ def shingle_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def smallest_hashes(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The smallest hash of each set under each function, a row for every function.
-    The sets are not empty and lie in ``shingles`` one after another."""
-    out = np.empty((FUNCTIONS, len(starts)), np.uint64)
+    """The smallest hash of each set under each function (its lower half), a row for
+    every function. The sets are not empty and lie in ``shingles`` one after another."""
+    out = np.empty((FUNCTIONS, len(starts)), np.uint32)
     for k in range(FUNCTIONS if len(starts) else 0):
-        out[k] = np.minimum.reduceat((shingles ^ _FLIPS[k]) * _FACTORS[k], starts)
+        out[k] = np.minimum.reduceat((shingles ^ _FLIPS[k]) * _FACTORS[k], starts).astype(np.uint32)
     return out
 
 
@@ -100,22 +102,39 @@ def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         flat, counts = shingle_hashes(batch.column(1))
         ends = np.cumsum(counts)
         some = np.flatnonzero(counts)
-        smallest = np.zeros((len(counts), FUNCTIONS), np.int64)
-        smallest[some] = smallest_hashes(flat, (ends - counts)[some]).T.view(np.int64)
+        sketches = np.zeros((len(counts), FUNCTIONS), np.uint32)
+        sketches[some] = smallest_hashes(flat, (ends - counts)[some]).T
         sets = [np.unique(flat[e - c:e]) for c, e in zip(counts, ends)]
         yield pa.RecordBatch.from_arrays([
             batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
             pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
-            pa.ListArray.from_arrays(np.arange(0, smallest.size + 1, FUNCTIONS, dtype=np.int32), smallest.ravel()),
-            pa.array([row.tobytes() for row in smallest.astype(np.int32)], pa.binary()),
-        ], ["doc_id", "n_shingles", "set_id", "smallest", "sketch"])
+            pa.array([row.tobytes() for row in sketches], pa.binary()),
+        ], ["doc_id", "n_shingles", "set_id", "sketch"])
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, 1):
-        flat, counts = shingle_hashes(batch.column(1))
-        sets = [np.unique(flat[e - c:e]).tobytes() for c, e in zip(counts, np.cumsum(counts))]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
+def _slot(doc_id: str = "doc_id") -> Column:
+    return F.pmod(F.xxhash64(doc_id), F.lit(SLOTS))
+
+
+def _sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The shingle sets of the documents in ``ids`` and of a few others. The ids go
+    to all tasks as bits of a map of fixed size, so that no text is shuffled."""
+    parts = ids.select(_slot().alias("slot")).groupBy(F.expr(f"slot div {PART}").alias("part")).agg(
+        F.bitmap_construct_agg(F.col("slot") % PART).alias("bits")).collect()
+    bits = np.zeros((SLOTS // PART, PART // 8), np.uint8)
+    for part in parts:
+        bits[part["part"]] = np.frombuffer(part["bits"], np.uint8)
+    shared = docs.sparkSession.sparkContext.broadcast(bits.ravel())
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 1):
+            slot = batch.column(2).to_numpy()
+            batch = batch.filter(pa.array((shared.value[slot >> 3] >> (slot & 7) & 1).astype(bool)))
+            flat, counts = shingle_hashes(batch.column(1))
+            found = [np.unique(flat[e - c:e]).tobytes() for c, e in zip(counts, np.cumsum(counts))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["doc_id", "shingles"])
+
+    return docs.select("doc_id", "text", _slot().alias("slot")).mapInArrow(sets, "doc_id long, shingles binary")
 
 
 def groups(sketches: np.ndarray, confirm: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[np.ndarray]:
@@ -184,18 +203,16 @@ def _links(members: DataFrame, texts: DataFrame, docs: DataFrame) -> DataFrame:
     rows = members.select("node", "doc_id").join(texts.select("doc_id", "sketch"), "doc_id")
     alike = stored(rows.repartition("node").sortWithinPartitions("node").mapInArrow(
         _alike, "node long, doc_id long").distinct(), "alike")
-    sets = docs.join(alike.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(
-        _sets, "doc_id long, shingles binary")
-    return alike.join(sets, "doc_id").select("node", "doc_id", "shingles").repartition("node").sortWithinPartitions(
+    return alike.join(_sets(docs, alike), "doc_id").select("node", "doc_id", "shingles").repartition("node").sortWithinPartitions(
         "node").mapInArrow(_compare, "a long, b long")
 
 
 def _leaves(texts: DataFrame) -> DataFrame:
-    """Nodes at which branching ends: (tree, node, doc_id, blocks, pivot).
+    """Nodes at which branching ends: (node, doc_id, blocks, pivot).
     blocks is over 1 for large nodes of documents that are nearly all alike."""
-    level = texts.select("doc_id", "n_shingles", F.posexplode(F.slice("smallest", 1, TREES * BRANCHES))).select(
-        "doc_id", "n_shingles", F.expr(f"pos div {BRANCHES}").alias("tree"), F.xxhash64("pos", "col").alias("node"),
-        F.lit(None).cast("long").alias("above"))
+    chosen = F.expr("substring(sketch, 4 * k + 1, 4)")
+    level = texts.select("doc_id", "n_shingles", "sketch", F.explode(F.sequence(F.lit(0), F.lit(ROOTS - 1))).alias(
+        "k")).select("doc_id", "n_shingles", F.xxhash64("k", chosen).alias("node"), F.lit(None).cast("long").alias("above"))
     ended = []
     while True:
         sizes = level.groupBy("node").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"),
@@ -208,18 +225,16 @@ def _leaves(texts: DataFrame) -> DataFrame:
         if large.isEmpty():
             break
         choice = F.explode(F.array(*[F.pmod(F.xxhash64("node", F.lit(k)), F.lit(FUNCTIONS)) for k in range(BRANCHES)]))
-        level = large.join(texts.select("doc_id", "smallest"), "doc_id").select(
-            "doc_id", "n_shingles", "tree", "node", "size", "smallest", choice.alias("k")).select(
-            "doc_id", "n_shingles", "tree", F.xxhash64("node", "k", F.expr("smallest[k]")).alias("node"),
-            F.col("size").alias("above"))
+        level = large.join(texts.select("doc_id", "sketch"), "doc_id").withColumn("k", choice).select(
+            "doc_id", "n_shingles", F.xxhash64("node", "k", chosen).alias("node"), F.col("size").alias("above"))
     out = ended[0]
     for more in ended[1:]:
         out = out.unionByName(more)
-    return out.select("tree", "node", "doc_id", "pivot", F.ceil(F.greatest(
+    return out.select("node", "doc_id", "pivot", F.ceil(F.greatest(
         F.col("size") / NODE_SHINGLES, F.col("n") / NODE_DOCUMENTS)).alias("blocks"))
 
 
-def _block(row: str = "doc_id") -> F.Column:
+def _block(row: str = "doc_id") -> Column:
     return F.pmod(F.xxhash64(row), F.col("blocks"))
 
 
@@ -261,9 +276,9 @@ def near_copies(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text").where("doc_id is not null")
     prints = stored(docs.mapInArrow(
-        _fingerprints, "doc_id long, n_shingles long, set_id binary, smallest array<long>, sketch binary"), "shingle-sets")
+        _fingerprints, "doc_id long, n_shingles long, set_id binary, sketch binary"), "shingle-sets")
     texts = stored(prints.where("n_shingles > 0").groupBy("set_id").agg(
-        F.min(F.struct("doc_id", "n_shingles", "smallest", "sketch")).alias("x")).select("set_id", "x.*"), "distinct-sets")
+        F.min(F.struct("doc_id", "n_shingles", "sketch")).alias("x")).select("set_id", "x.*"), "distinct-sets")
     leaves = stored(_leaves(texts), "leaves")
     blocks = leaves.select(F.xxhash64("node", _block()).alias("node"), "doc_id")
     dense = leaves.where("blocks > 1")
