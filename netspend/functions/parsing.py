@@ -6,11 +6,12 @@ code generation and never raise on dirty input under ANSI mode.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 # Money is summed as an exact decimal and cast back, so totals do not depend
-# on the order in which partial sums meet.
+# on the order in which partial sums meet. What this type cannot hold (values
+# from 1e18, digits after the tenth decimal) is summed beside it as a double.
 MONEY_SUM_TYPE = "decimal(28,10)"
 
 SECONDS_PER_DAY = 86400
@@ -26,10 +27,24 @@ def parse_number(col: Column | str) -> Column:
     return F.when(c.rlike(NUMBER), c).try_cast("double")
 
 
-def exact_sum(col: Column | str) -> Column:
-    """NULL-ignoring sum of a double column, computed exactly as a decimal."""
+def sum_parts(col: Column | str, over: WindowSpec | None = None) -> tuple[Column, Column]:
+    """NULL-ignoring sum of a double column in two parts: the exact decimal
+    sum, and the sum of what decimals cannot hold. Only the second is NULL
+    exactly when no value is there; :func:`joined_sum` adds them."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.sum(c.try_cast(MONEY_SUM_TYPE)).cast("double")
+    exact = c.try_cast(MONEY_SUM_TYPE)
+    parts = F.sum(exact), F.sum(c - F.coalesce(exact.cast("double"), F.lit(0.0)))
+    return parts if over is None else (parts[0].over(over), parts[1].over(over))
+
+
+def joined_sum(exact: Column, rest: Column) -> Column:
+    return F.coalesce(exact.cast("double"), F.lit(0.0)) + rest
+
+
+def exact_sum(col: Column | str, over: WindowSpec | None = None) -> Column:
+    """NULL-ignoring sum of a double column that drops and rounds no value; it
+    is exact for values with up to 18 digits before and ten after the point."""
+    return joined_sum(*sum_parts(col, over))
 
 
 def usage_start(col: Column | str) -> Column:

@@ -135,7 +135,8 @@ def audit_context(incidents: DataFrame, audit: DataFrame, k: int = 5, lookback_s
     """Up to ``k`` API calls on each incident's resource in
     ``[t - lookback, t]``, newest first; repeated deliveries count once."""
     cols = ["audit_id", "event_time_call", "event_name", "username"]
-    calls = (audit.dropDuplicates(["audit_id"])
+    names = broadcast_if_small(with_resource_parts(incidents).select(F.col("lookup_name").alias("resource_name")).distinct())
+    calls = (audit.join(names, "resource_name", "left_semi").dropDuplicates(["audit_id"])
              .select("audit_id", "resource_name", F.col("event_time").alias("event_time_call"),
                      "event_name", "username"))
     latest = _latest_before(incidents, calls, "resource_name", "event_time_call", "audit_id", cols, k)

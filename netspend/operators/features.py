@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from netspend.functions.parsing import MONEY_SUM_TYPE
+from netspend.functions.parsing import exact_sum
 from netspend.operators.joins import broadcast_if_small
 from netspend.operators.windows import with_calendar_features
 
@@ -53,14 +53,12 @@ class Preprocessor:
     def fit(cls, costs: DataFrame) -> "Preprocessor":
         df = with_calendar_features(costs)
         # Pass 1: count and exact sum give the mean; pass 2: the exact sum of
-        # squared deviations gives the population deviation. Both sums are
-        # decimals, so the statistics do not depend on partitioning.
+        # squared deviations gives the population deviation.
         first = df.agg(*[agg for c in SCALED_COLUMNS for agg in (
-            F.count(c).alias(f"{c}__n"), F.sum(F.col(c).try_cast(MONEY_SUM_TYPE)).alias(f"{c}__s"))]).first()
-        means = {c: (float(first[f"{c}__s"]) / first[f"{c}__n"] if first[f"{c}__n"] else None) for c in SCALED_COLUMNS}
+            F.count(c).alias(f"{c}__n"), exact_sum(c).alias(f"{c}__s"))]).first()
+        means = {c: (first[f"{c}__s"] / first[f"{c}__n"] if first[f"{c}__n"] else None) for c in SCALED_COLUMNS}
         second = df.agg(*[
-            F.sqrt(F.sum(((F.col(c) - F.lit(means[c])) * (F.col(c) - F.lit(means[c]))).try_cast("decimal(38,10)"))
-                   .cast("double") / F.count(c)).alias(f"{c}__sd")
+            F.sqrt(exact_sum((F.col(c) - F.lit(means[c])) * (F.col(c) - F.lit(means[c]))) / F.count(c)).alias(f"{c}__sd")
             for c in SCALED_COLUMNS if means[c] is not None]).first() if any(
             m is not None for m in means.values()) else None
         scaled = []

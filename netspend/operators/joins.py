@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from netspend.functions.parsing import exact_sum
 from netspend.sources.schemas import DAILY_COST_COLUMNS, HOURLY_FLOW_COLUMNS
 
 # Largest row count sent to every executor (narrow dimension rows of a few
@@ -62,10 +63,8 @@ def instance_cost_and_traffic(costs: DataFrame, hourly: DataFrame) -> DataFrame:
     """
     cost_side = (costs.filter(F.col("resource_id").startswith("i-") & F.col("usage_date").isNotNull())
                  .groupBy(F.col("usage_date"), F.col("resource_id").alias("instance_id"))
-                 .agg(F.sum(F.col("daily_egress_cost_usd").cast("decimal(28,10)")).cast("double")
-                      .alias("egress_cost_usd"),
-                      F.sum(F.col("daily_egress_usage_amount").cast("decimal(28,10)")).cast("double")
-                      .alias("egress_usage_amount")))
+                 .agg(exact_sum("daily_egress_cost_usd").alias("egress_cost_usd"),
+                      exact_sum("daily_egress_usage_amount").alias("egress_usage_amount")))
     flow_side = (hourly.filter(F.col("instance_id").startswith("i-") & F.col("flow_date").isNotNull())
                  .groupBy(F.col("flow_date").alias("usage_date"), "instance_id")
                  .agg(F.sum("total_egress_bytes").alias("egress_bytes"),

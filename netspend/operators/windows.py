@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from netspend.functions.parsing import MONEY_SUM_TYPE, exact_sum
+from netspend.functions.parsing import exact_sum
 from netspend.sources.schemas import DAILY_COST_KEYS
 
 
@@ -48,7 +48,7 @@ def with_rolling_mean(daily: DataFrame, n: int = 7, keys: tuple[str, ...] = SERI
     ``n`` values exist and are non-NULL. The sum is exact, so the mean does
     not depend on evaluation order."""
     w = _series_window(keys, order).rowsBetween(-(n - 1), 0)
-    total = F.sum(F.col(value).try_cast(MONEY_SUM_TYPE)).over(w).cast("double")
+    total = exact_sum(value, w)
     full = F.count(value).over(w) == n
     return daily.withColumn(f"rolling_mean_{n}", F.when(full, total / n))
 

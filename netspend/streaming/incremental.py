@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from netspend.functions.parsing import parse_number, usage_date
+from netspend.functions.parsing import joined_sum, parse_number, sum_parts, usage_date
 from netspend.operators.billing import EGRESS_USAGE_TYPES
 from netspend.operators.flows import egress_flow_records
 from netspend.sources.schemas import COST_LINES, DAILY_COST_KEYS, FLOW_RECORDS, HOURLY_FLOW_KEYS
@@ -98,10 +98,12 @@ def daily_cost_partials(lines: DataFrame) -> DataFrame:
                      F.col("product_servicecode").alias("service_code"),
                      F.col("line_item_usage_type").alias("usage_type"),
                      F.col("product_region").alias("region"), F.col("line_item_resource_id").alias("resource_id"),
-                     parse_number("line_item_unblended_cost").try_cast("decimal(28,10)").alias("c"),
-                     parse_number("line_item_usage_amount").try_cast("decimal(28,10)").alias("u")))
-    return keyed.groupBy(*DAILY_COST_KEYS).agg(F.sum("c").cast(PARTIAL_MONEY).alias("cost_partial"),
-                                               F.sum("u").cast(PARTIAL_MONEY).alias("usage_partial"))
+                     parse_number("line_item_unblended_cost").alias("c"),
+                     parse_number("line_item_usage_amount").alias("u")))
+    (cost, cost_rest), (usage, usage_rest) = sum_parts("c"), sum_parts("u")
+    return keyed.groupBy(*DAILY_COST_KEYS).agg(
+        cost.cast(PARTIAL_MONEY).alias("cost_partial"), cost_rest.alias("cost_rest"),
+        usage.cast(PARTIAL_MONEY).alias("usage_partial"), usage_rest.alias("usage_rest"))
 
 
 def hourly_flow_partials(records: DataFrame) -> DataFrame:
@@ -134,8 +136,8 @@ def read_daily_costs(spark: SparkSession, target: str) -> DataFrame:
     """The incremental daily-cost table: partials re-summed by the five keys."""
     parts = spark.read.parquet(target)
     return (parts.groupBy(*DAILY_COST_KEYS)
-            .agg(F.sum("cost_partial").cast("double").alias("daily_egress_cost_usd"),
-                 F.sum("usage_partial").cast("double").alias("daily_egress_usage_amount")))
+            .agg(joined_sum(F.sum("cost_partial"), F.sum("cost_rest")).alias("daily_egress_cost_usd"),
+                 joined_sum(F.sum("usage_partial"), F.sum("usage_rest")).alias("daily_egress_usage_amount")))
 
 
 def read_hourly_flows(spark: SparkSession, target: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from netspend.functions.parsing import parse_number, usage_start, utc_date
+from netspend.functions.parsing import exact_sum, parse_number, usage_start, utc_date
 from netspend.operators import detection
 from netspend.operators.billing import EGRESS_USAGE_TYPES
 from netspend.operators.features import Preprocessor
@@ -72,10 +72,10 @@ def daily_alarm_windows(lines: DataFrame, service: str, usage_type: str, cost_co
             .filter(F.col("event_time").isNotNull())
             .withWatermark("event_time", delay)
             .filter((F.col("product_servicecode") == service) & (F.col("line_item_usage_type") == usage_type))
-            .select("event_time", parse_number(cost_column).try_cast("decimal(28,10)").alias("cost")))
-    agg = rows.groupBy(F.window("event_time", "1 day")).agg(F.sum("cost").alias("cost"))
+            .select("event_time", parse_number(cost_column).alias("cost")))
+    agg = rows.groupBy(F.window("event_time", "1 day")).agg(exact_sum("cost").alias("cost"))
     return agg.select(utc_date(F.col("window.start")).alias("usage_date"),
-                      F.coalesce(F.col("cost").cast("double"), F.lit(0.0)).alias("daily_cost"))
+                      F.coalesce("cost", F.lit(0.0)).alias("daily_cost"))
 
 
 def run_stream_cost_alarm(spark: SparkSession, source_dir: str, root: str, checkpoint: str,
@@ -126,13 +126,13 @@ def daily_cost_windows(lines: DataFrame, delay: str) -> DataFrame:
             .select("event_time", F.col("product_servicecode").alias("service_code"),
                     F.col("line_item_usage_type").alias("usage_type"), F.col("product_region").alias("region"),
                     F.col("line_item_resource_id").alias("resource_id"),
-                    parse_number("line_item_unblended_cost").try_cast("decimal(28,10)").alias("c"),
-                    parse_number("line_item_usage_amount").try_cast("decimal(28,10)").alias("u")))
+                    parse_number("line_item_unblended_cost").alias("c"),
+                    parse_number("line_item_usage_amount").alias("u")))
     agg = rows.groupBy(F.window("event_time", "1 day"), "service_code", "usage_type", "region", "resource_id").agg(
-        F.sum("c").alias("c"), F.sum("u").alias("u"))
+        exact_sum("c").alias("c"), exact_sum("u").alias("u"))
     return agg.select(utc_date(F.col("window.start")).alias("usage_date"), "service_code", "usage_type", "region",
-                      "resource_id", F.col("c").cast("double").alias("daily_egress_cost_usd"),
-                      F.col("u").cast("double").alias("daily_egress_usage_amount"))
+                      "resource_id", F.col("c").alias("daily_egress_cost_usd"),
+                      F.col("u").alias("daily_egress_usage_amount"))
 
 
 def run_stream_anomaly_detection(spark: SparkSession, source_dir: str, model_root: str, target: str,

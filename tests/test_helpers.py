@@ -88,3 +88,21 @@ def test_egress_ranges_parameter_and_generic_profile(spark, sf0001):
     by_account = billing.daily_egress_costs(lines, extra_keys=("line_item_usage_account_id",))
     total = by_account.agg(F.sum("daily_egress_cost_usd")).first()[0]
     assert abs(total - billing.daily_egress_costs(lines).agg(F.sum("daily_egress_cost_usd")).first()[0]) < 1e-6
+
+
+def test_sums_drop_and_round_no_value(spark):
+    from netspend.functions.parsing import exact_sum
+    df = spark.createDataFrame([("large", 1e19), ("large", 1e19), ("small", 4e-11), ("small", None), ("plain", 0.1),
+                                ("plain", 0.2), ("none", None)], "k string, v double")
+    assert {r.k: r.s for r in df.groupBy("k").agg(exact_sum("v").alias("s")).collect()} == {
+        "large": 2e19, "small": 4e-11, "plain": 0.3, "none": None}
+
+
+def test_deviation_of_very_small_costs(spark):
+    from netspend.operators.features import Preprocessor
+    rows = [(dt.date(2026, 3, 1), "s", "t", "r", "x", v, 1.0) for v in (1e-6, 3e-6)]
+    prep = Preprocessor.fit(spark.createDataFrame(rows, "usage_date date, service_code string, usage_type string, region string, "
+                                                       "resource_id string, daily_egress_cost_usd double, "
+                                                       "daily_egress_usage_amount double"))
+    scale = {c: s for c, _, s in prep.scaled}["daily_egress_cost_usd"]
+    assert scale == pytest.approx(1e-6)
