@@ -1,9 +1,12 @@
-"""Passages that documents share, found as repeated runs of sentences.
+"""Passages that documents share, found as repeated runs of words around sentences.
 
-From every sentence starts a span: the fewest following sentences, two at
-least, that make up 20 words; one very long sentence is a span by itself. All
-spans are hashed and joined over the whole corpus. Of equal spans the first
-stays, and the sentences that any other one covers are removed.
+Every sentence has two spans: one runs on from its start and one back from its
+end, each over 20 words at least and 5 words (or a short sentence) past the
+sentence itself; one very long sentence is a span by itself. A span may stop
+within a sentence, so a passage that is cut there is found too: whichever way it
+is cut, of 50 shared words no whole sentence is missed. All spans are hashed and
+joined over the whole corpus. Of equal spans the first stays, and the whole
+sentences in any other one are removed.
 """
 
 from __future__ import annotations
@@ -19,28 +22,35 @@ from pyspark.sql import functions as F
 
 from netspend.llm.common import slices, stored
 
-SENTENCES, WORDS, LONG_SENTENCE = 2, 20, 40
+WORDS, BEYOND, LONG_SENTENCE = 20, 5, 40
 #: Sentences with the signs and blanks that end them; together they are the text.
 SENTENCE = re.compile(r"[^.!?\n]*[.!?\n]+\s*|[^.!?\n]+$")
 
 
 def spans(text: str) -> list[tuple[int, int, bytes]]:
-    """(first sentence, number of sentences, digest) of every span. Case,
+    """(first whole sentence, number of sentences, digest) of every span. Case,
     blanks and punctuation at the ends of sentences do not matter."""
     words = [s.rstrip(".!? \t\r\n").split() for s in SENTENCE.findall(text.lower())]
-    plain = [" ".join(w) for w in words]
     full = [i for i, w in enumerate(words) if w]
-    ends = np.cumsum([len(words[i]) for i in full])
-    starts = ends - [len(words[i]) for i in full]
-    enough = np.searchsorted(ends, starts + WORDS)
-    found = []
-    for at, i in enumerate(full):
-        stop = at if len(words[i]) >= LONG_SENTENCE else max(at + SENTENCES - 1, int(enough[at]))
-        if stop < len(full):
-            last = full[stop]
-            digest = xxhash.xxh3_128_digest("\n".join([plain[j] for j in full[at:stop + 1]]).encode())
-            found.append((i, last - i + 1, digest))
-    return found
+    if not full:
+        return []
+    # a line break stands before the first word of a sentence and a space before any other
+    plain = "".join(["\n" + " ".join(words[i]) for i in full]).encode()
+    signs = np.frombuffer(plain, np.uint8)
+    place = np.append(np.flatnonzero((signs == 10) | (signs == 32)), len(plain)).tolist()
+    sizes = np.array([len(words[i]) for i in full])
+    ends = np.cumsum(sizes)
+    starts = ends - sizes
+    alone = sizes >= LONG_SENTENCE
+    beyond = np.minimum(sizes, BEYOND)
+    onward = starts + np.where(alone, sizes, np.maximum(WORDS, sizes + np.append(beyond[1:], BEYOND)))
+    back = ends - np.where(alone, sizes, np.maximum(WORDS, sizes + np.append(BEYOND, beyond[:-1])))
+    begin, end = np.concatenate([starts, back]), np.concatenate([onward, ends])
+    inside = (begin >= 0) & (end <= ends[-1])
+    begin, end = begin[inside], end[inside]
+    first, last = np.searchsorted(starts, begin), np.searchsorted(ends, end, side="right") - 1
+    found = dict.fromkeys(zip(begin.tolist(), end.tolist(), first.tolist(), last.tolist()))
+    return [(full[i], full[j] - full[i] + 1, xxhash.xxh3_128_digest(plain[place[a]:place[b]])) for a, b, i, j in found]
 
 
 def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
