@@ -7,8 +7,9 @@ still reach, so an A* search finds them in order: it follows the best path to th
 end, files the paths that branch off it under their perturbed bounds, and
 goes on with the best of these. Random numbers depend on the document's id only.
 
-Every space begins a new word and no piece spans two, so the lattice of a text is
-the chain of its words' lattices, which are built once for each distinct word.
+A space after another sign begins a new word and no piece spans two, so the lattice
+of a text is the chain of its words' lattices, which are built once for each distinct
+word. Further spaces belong to the word they lead to: some pieces hold several.
 """
 
 from __future__ import annotations
@@ -183,6 +184,25 @@ class Lattice:
                     for p in paths]
 
 
+def spaced_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Distinct words with all spaces before them, the number of each word of
+    ``texts`` among these, and where each text begins and ends."""
+    parts = pc.split_pattern(texts, " ")
+    distinct = parts.values.dictionary_encode()
+    plain, codes, bounds = distinct.dictionary.to_pylist(), distinct.indices.to_numpy(), parts.offsets.to_numpy()
+    words = [SPACE + w for w in plain]
+    # an empty part is a space that another one follows, unless it ends its text
+    closes = codes != (plain.index("") if "" in plain else -1)
+    closes[bounds[1:] - 1] = True
+    ends = np.flatnonzero(closes)
+    codes, more = codes[ends].astype(np.int64), np.diff(ends, prepend=-1) - 1
+    wide = np.flatnonzero(more)
+    keys, number = np.unique(more[wide] * len(plain) + codes[wide], return_inverse=True)
+    codes[wide] = len(plain) + number
+    words += [SPACE * (k // len(plain)) + words[k % len(plain)] for k in keys.tolist()]
+    return words, codes, np.concatenate([[0], np.cumsum(closes)])[bounds]
+
+
 def sample_segmentations(docs: DataFrame, model: bytes, k: int, seed: int = 0) -> DataFrame:
     """For each row of ``docs`` (``doc_id``, ``text``), up to k different
     segmentations: ``sample`` from 1, piece ``ids``, ``log_prob``, and
@@ -197,14 +217,12 @@ def sample_segmentations(docs: DataFrame, model: bytes, k: int, seed: int = 0) -
         vocab = vocabulary(shared.value)
         for batch in slices(batches, 1, 5 << 20):
             texts = pc.fill_null(batch.column(1), "")
-            words = pc.split_pattern(texts, " ")
-            distinct = words.values.dictionary_encode()
-            lattice = Lattice([SPACE + w for w in distinct.dictionary.to_pylist()], vocab)
-            codes, bounds = distinct.indices.to_numpy(), words.offsets.to_numpy()
+            words, codes, bounds = spaced_words(texts)
+            lattice = Lattice(words, vocab)
             rows: list[tuple] = []
             for key, text, a, b in zip(batch.column(0).to_pylist(), texts, bounds, bounds[1:]):
                 random = np.random.Generator(np.random.SFC64([seed, (key or 0) & (2 ** 64 - 1), key is None]))
-                own = codes[a:b] if b - a > 1 or text.as_py() else codes[:0]
+                own = codes[a:b] if text.as_py() else codes[:0]
                 for i, (edges, p, q) in enumerate(lattice.sample(own, k, random)):
                     rows.append((key, i + 1, _ids(lattice.piece[edges], vocab), p, q))
             keys, numbers, ids, probs, inclusions = zip(*rows)
