@@ -60,8 +60,8 @@ def dictionary(spark: SparkSession, tokenizer_dir: str | None = None) -> DataFra
 
 
 def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every long run of letters and digits in the documents and whether it is
-    a secret. The finding itself is reported as a digest."""
+    """Every possible secret in the documents and whether it is one.
+    The finding itself is reported as a digest."""
     words = dictionary(spark)
     model = secrets.train(secret_examples.made_up_findings(spark), words)
     found = secrets.find_secrets(load(spark, tables_dir, "documents"), model, words)

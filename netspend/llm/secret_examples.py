@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-EXAMPLES = 6_000
+EXAMPLES = 15_000
 
 
 def _hex(n: int, salt: int) -> Column:
@@ -38,7 +38,35 @@ def made_up_findings(spark: SparkSession) -> DataFrame:
     harmless = _one_of(3, "commit ", "sha1 ", "checksum: ", "revision ", "md5=", "etag: \"", "digest ", "build ")
     prose = _one_of(4, "the number ", "was about ", "and then ", "call ", "order ", "see ", "with ")
     path = _one_of(5, "src/app.py", "config/prod.env", "notes", "web", "deploy/main.yml", "src0")
+    password = F.concat(_one_of(41, "password", "db_password", "PASSWD", "pwd", "\"password\"", "passphrase"),
+                        _one_of(42, " = \"", "='", ": \"", ": '"))
+    bare = F.concat(_one_of(43, "password", "DB_PASSWORD", "secret", "API_TOKEN", "auth_token", "pwd"),
+                    _one_of(44, "=", ": ", " = "))
+    url = F.concat(_one_of(45, "postgres://", "https://", "mongodb://", "see ftp://"),
+                   _one_of(46, "admin", "user", "root", "svc-web"), F.lit(":"))
+    word = _one_of(47, "hunter", "summer", "dragon", "winter", "blue", "tiger", "Welcome", "kite", "letme", "qwe")
+    sign = _one_of(48, "!", "$", "@", ".", "#", "%", "&", "*")
+    letters = F.regexp_replace(F.concat(_mixed(40, 49), _mixed(40, 51)), "[0-9]", "")
+    plain = _one_of(53, "the", "string", "none", "true", "required", "invalid", "expired", "is", "missing", "null", "a",
+                    "optional", "bearer", "word", "every", "something", "whatever", "unknown", "false", "str",
+                    "None", "NULL", "True", "False", "nil", "undefined", "Yes", "No", "String", "The", "Optional")
     kinds = [
+        (password, F.concat(word, _digits(1, 54), sign, _one_of(55, "x", "", "Y", "z9")), path, 1),
+        (password, F.concat(word, _one_of(56, "time", "", "fish", "house")), path, 1),
+        (bare, F.concat(word, _digits(2, 57), sign), path, 1), (bare, F.concat(_mixed(5, 58), sign, _mixed(5, 60)), path, 1),
+        (assigned, F.concat(_mixed(6, 62), sign, _mixed(7, 64), sign, _mixed(4, 66)), path, 1),
+        (assigned, F.substring(letters, 1, 24), path, 1), (bare, F.substring(letters, 1, 32), path, 1),
+        (url, F.concat(word, _digits(2, 68), _one_of(69, "", "!", "$x")), path, 1), (url, _mixed(12, 70), path, 1),
+        (url, _one_of(72, "pass", "secret", "hunter", "letmein", "sesame"), path, 1),
+        (prose, F.concat(F.lit("AKIA"), F.upper(F.substring(letters, 1, 16))), path, 1),
+        (prose, F.concat(_one_of(73, "ghp_", "sk_live_", "glpat-", "hf_", "xoxb-"), F.substring(letters, 1, 30)), path, 1),
+        (bare, plain, path, 0), (bare, plain, path, 0),
+        (F.concat(_one_of(74, "token", "auth", "secret"), _one_of(75, " = \"", ": '")), plain, path, 0),
+        (F.when(F.col("id") % 2 == 0, bare).otherwise(password),
+         _one_of(76, "<your-password>", "${DB_PASSWORD}", "{{ secret }}", "%(password)s", "$PASSWORD", "<token>"), path, 0),
+        (bare, _one_of(77, "os.environ[", "get_token()", "config.password", "self.token", "getpass()", "settings.api_key",
+                       "request.headers.get(", "input("), path, 0),
+        (assigned, _one_of(78, "must not be empty", "enter your password", "the one you chose", "is not valid here"), path, 0),
         (assigned, _hex(40, 11), path, 1), (assigned, _hex(32, 12), path, 1), (assigned, _mixed(40, 13), path, 1),
         (assigned, _mixed(24, 15), path, 1), (assigned, F.concat(F.lit("ghp_"), _mixed(36, 17)), path, 1),
         (prose, F.concat(F.lit("AKIA"), F.upper(_mixed(16, 19))), path, 1),
