@@ -41,6 +41,8 @@ NODE_SHINGLES, NODE_DOCUMENTS = 2_000_000, 4000
 SLOTS, PART = 1 << 24, 1 << 15
 #: A child with more than this share of a large parent's shingles is not branched further.
 DENSE = 0.7
+#: Text that is hashed at once; the arrays for it take some 35 times as much.
+TEXT_BYTES = 2 << 20
 #: Unconnected documents of a dense node that are compared with its blocks at once.
 APART = 200
 
@@ -52,19 +54,15 @@ _FLIPS, _FACTORS = (_random.randint(0, 1 << 62, FUNCTIONS).astype(np.uint64) * n
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
+def mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return x ^ (x >> np.uint64(31))
 
 
-def shingle_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of the shingles of all texts, in order and with repeats,
-    and the number of them in each text.
-
-    Words are runs of anything but the six ASCII blanks, with A-Z in lower
-    case. A text of one to four words is one shingle; no words make none.
-    """
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of the words of all texts in order, and the number of words in each.
+    Words are runs of anything but the six ASCII blanks, with A-Z in lower case."""
     parts = [(x or "").encode().lower() for x in texts.to_pylist()]
     data = np.frombuffer(b" ".join(parts) + b" ", np.uint8)
     text_ends = np.cumsum([len(p) + 1 for p in parts])
@@ -77,7 +75,18 @@ def shingle_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     lengths = np.diff(np.append(starts, len(data)))
     place = np.arange(starts[0], len(data)) - np.repeat(starts, lengths)
     powers = np.multiply.accumulate(np.full(lengths.max(), _BASE))
-    words = _mixed(np.add.reduceat(values[starts[0]:] * powers[place], starts - starts[0]))
+    return mixed(np.add.reduceat(values[starts[0]:] * powers[place], starts - starts[0])), n_words
+
+
+def shingle_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of the shingles of all texts, in order and with repeats,
+    and the number of them in each text.
+
+    A text of one to four words is one shingle; no words make none.
+    """
+    words, n_words = word_hashes(texts)
+    if not len(words):
+        return words, n_words
     n = np.where(n_words >= WORDS, n_words - WORDS + 1, np.minimum(n_words, 1))
     first = np.repeat(np.cumsum(n_words) - n_words, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
     last = np.repeat(np.cumsum(n_words), n)
@@ -85,7 +94,7 @@ def shingle_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     out = np.zeros(len(first), np.uint64)
     for k in range(WORDS):
         out = out * _BASE + np.where(first + k < last, padded[first + k], np.uint64(k))
-    return _mixed(out), n
+    return mixed(out), n
 
 
 def smallest_hashes(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -98,7 +107,7 @@ def smallest_hashes(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, 1):
+    for batch in slices(batches, 1, TEXT_BYTES):
         flat, counts = shingle_hashes(batch.column(1))
         ends = np.cumsum(counts)
         some = np.flatnonzero(counts)
@@ -127,7 +136,7 @@ def _sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(bits.ravel())
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 1):
+        for batch in slices(batches, 1, TEXT_BYTES):
             slot = batch.column(2).to_numpy()
             batch = batch.filter(pa.array((shared.value[slot >> 3] >> (slot & 7) & 1).astype(bool)))
             flat, counts = shingle_hashes(batch.column(1))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netspend.llm import (
-    exact_dedup, near_dedup, neighbours, packing, passages, secret_examples, secrets, segmentations,
+    exact_dedup, language_model, near_dedup, neighbours, packing, passages, secret_examples, secrets, segmentations,
     token_counts, token_files, toxicity,
 )
 from netspend.llm.common import load
@@ -113,3 +113,12 @@ def sampled_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two different segmentations of every document, as subword regularisation uses them."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         return segmentations.sample_segmentations(load(spark, tables_dir, "documents"), file.read(), k=2)
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How probable every document is to a model of nine tenths of them."""
+    docs, unseen = load(spark, tables_dir, "documents"), F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    model = language_model.train(docs.where(~unseen))
+    return language_model.score(docs, model).select(
+        "doc_id", unseen.alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score")
