@@ -27,6 +27,8 @@ from netspend.llm.common import slices
 SPACE = "▁"
 #: A piece of rank r in the vocabulary has a probability in proportion to 1 / (r + FLATTEN).
 FLATTEN = 10
+#: Text whose lattices are built at once; they take some 300 times as much.
+TEXT_BYTES = 512 << 10
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -123,7 +125,12 @@ class Lattice:
         """Edges from each node to the end of its word, drawn by probability, and the number of the node."""
         number, edges, numbers = np.arange(len(nodes)), [], []
         while len(nodes):
-            edge = np.searchsorted(self.draw, nodes + random.random(len(nodes)), side="right")
+            edge = self.begin[nodes]
+            drawn = np.minimum(nodes + random.random(len(nodes)), np.nextafter(nodes + 1.0, 0))
+            later = np.flatnonzero(self.draw[edge] <= drawn)
+            while len(later):
+                edge[later] += 1
+                later = later[self.draw[edge[later]] <= drawn[later]]
             edges.append(edge)
             numbers.append(number)
             nodes = self.target[edge]
@@ -215,7 +222,7 @@ def sample_segmentations(docs: DataFrame, model: bytes, k: int, seed: int = 0) -
 
     def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocab = vocabulary(shared.value)
-        for batch in slices(batches, 1, 5 << 20):
+        for batch in slices(batches, 1, TEXT_BYTES):
             texts = pc.fill_null(batch.column(1), "")
             words, codes, bounds = spaced_words(texts)
             lattice = Lattice(words, vocab)
