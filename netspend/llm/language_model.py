@@ -40,7 +40,7 @@ BROADCAST_BYTES = 192 << 20
 #: The most frequent words, whose exact counts are sent to the workers.
 FREQUENT = 200_000
 TEXT_BYTES = 2 << 20
-_STEP, _PAIR = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
+_STEP, _PAIR, _HALF = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0xFFFFFFFF)
 
 
 def _levels() -> np.ndarray:
@@ -66,12 +66,15 @@ def keys_of(words: np.ndarray) -> np.ndarray:
     return np.concatenate([mixed(words), mixed(before * _PAIR + words)])
 
 
-def _places(keys: np.ndarray, level: np.ndarray | int, sizes: np.ndarray | int) -> Iterator[np.ndarray]:
-    """The bits that stand for the keys at a level, in a filter of the given size."""
+def _hashed(keys: np.ndarray, level: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the probes for a key and level begin, and the step between them, in 32 bits."""
     h = mixed(keys + np.asarray(level).astype(np.uint64) * _STEP)
-    step = (h >> np.uint64(32)) | np.uint64(1)
-    for i in range(PROBES):
-        yield (((h & np.uint64(0xFFFFFFFF)) + np.uint64(i) * step) % np.asarray(sizes).astype(np.uint64)).astype(np.int64)
+    return h & _HALF, (h >> np.uint64(32)) | np.uint64(1)
+
+
+def _place(begin: np.ndarray, step: np.ndarray, i: int, size: np.ndarray | np.uint64) -> np.ndarray:
+    """The bit of probe i in a filter of ``size`` bits."""
+    return ((begin + np.uint64(i) * step & _HALF) * size >> np.uint64(32)).astype(np.int64)
 
 
 def filter_part(keys: np.ndarray, counts: np.ndarray) -> bytes:
@@ -83,8 +86,9 @@ def filter_part(keys: np.ndarray, counts: np.ndarray) -> bytes:
     entries = np.repeat(keys[first], level)
     numbers = np.arange(len(entries)) - np.repeat(np.cumsum(level) - level, level) + 1
     bits = np.zeros((BITS * len(entries) // 8 + 8) * 8, bool)
-    for place in _places(entries, numbers, len(bits)):
-        bits[place] = True
+    begin, step = _hashed(entries, numbers)
+    for i in range(PROBES):
+        bits[_place(begin, step, i, np.uint64(len(bits)))] = True
     return np.packbits(bits, bitorder="little").tobytes()
 
 
@@ -94,7 +98,7 @@ class CountFilter:
     def __init__(self, shift: int, parts: dict[int, bytes]):
         self.shift = shift
         self.bits = np.frombuffer(b"".join([bytes(8), *parts.values()]), np.uint8)
-        self.sizes = np.full(1 << 64 - shift, 64) if shift < 64 else np.full(1, 64)
+        self.sizes = np.full(1 << 64 - shift, 64, np.uint64)
         self.begins = np.zeros(len(self.sizes), np.int64)
         at = 8
         for part, data in parts.items():
@@ -105,15 +109,14 @@ class CountFilter:
         """The level of each key; 0 for those of other parts and, but for a few errors, for new ones."""
         distinct, number = np.unique(keys, return_inverse=True)
         part = (distinct >> np.uint64(self.shift)).astype(np.int64) if self.shift < 64 else np.zeros(len(distinct), int)
-        sizes, begins = self.sizes[part], self.begins[part]
         found, left, level = np.zeros(len(distinct), np.uint8), np.arange(len(distinct)), 0
         while len(left) and level < len(COUNTS):
             level += 1
-            for i, place in enumerate(_places(distinct[left], level, sizes[left])):
-                place += begins[left]
-                hit = (self.bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
-                held = hit if i == 0 else held & hit
-            left = left[held]
+            begin, step = _hashed(distinct[left], level)
+            for i in range(PROBES):
+                place = _place(begin, step, i, self.sizes[part[left]]) + self.begins[part[left]]
+                held = np.flatnonzero(self.bits[place >> 3] >> (place & 7).astype(np.uint8) & 1)
+                left, begin, step = left[held], begin[held], step[held]
             found[left] = level
         return found[number]
 
