@@ -94,20 +94,22 @@ def _whole_numbers(rows: DataFrame) -> DataFrame:
 def _best(asks: DataFrame, rows: DataFrame, n: int, same_label: bool) -> DataFrame:
     """For each of ``asks`` (``vec_id``, ``window``, ``label``, ``vector``, ``limit``, ``high``), its n
     highest-scored rows between limit and high, of its own label or of the others: ``found``, ``score``, ``rank``."""
-    group = F.col("label") if same_label else F.lit(0).cast("long")
-    asks, rows = asks.withColumn("group", group), rows.withColumn("group", group)
-
     def parts(df: DataFrame, most: int, name: str) -> DataFrame:
-        return df.groupBy("group").agg(F.ceil(F.count("*") / most).alias(name))
+        return df.groupBy("label").agg(F.ceil(F.count("*") / most).alias(name))
 
-    grid = parts(rows, TASK_ROWS, "row_parts").join(parts(asks, TASK_ANCHORS, "ask_parts"), "group")
+    if same_label:
+        grid = parts(rows, TASK_ROWS, "row_parts").join(parts(asks, TASK_ANCHORS, "ask_parts"), "label")
+        asks, rows, group = asks.join(grid, "label"), rows.join(grid, "label"), F.col("label")
+    else:
+        sizes = {"row_parts": F.lit(rows.count() // TASK_ROWS + 1), "ask_parts": F.lit(asks.count() // TASK_ANCHORS + 1)}
+        asks, rows, group = asks.withColumns(sizes), rows.withColumns(sizes), F.lit(0)
 
     def spread(df: DataFrame, own: str, other: str, is_ask: bool, *columns: Column) -> DataFrame:
         """Each row once for every part of the other side."""
         mine, others = F.pmod(F.xxhash64("vec_id"), own), F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1))
-        df = df.join(grid, "group").select("*", mine.alias("mine"), others.alias("others"))
-        cell = ["group", "mine", "others"] if is_ask else ["group", "others", "mine"]
-        return df.select(F.xxhash64(*cell).alias("task"), F.lit(is_ask).alias("asks"), "vec_id", "label", "vector", *columns)
+        cell = ["mine", "others"] if is_ask else ["others", "mine"]
+        return df.select("*", mine.alias("mine"), others.alias("others")).select(
+            F.xxhash64(group, *cell).alias("task"), F.lit(is_ask).alias("asks"), "vec_id", "label", "vector", *columns)
 
     none = F.lit(None)
     both = spread(asks, "ask_parts", "row_parts", True, F.col("window"), F.col("limit"), F.col("high")).unionByName(
