@@ -78,6 +78,18 @@ def egress_line_items(cost_lines: DataFrame, strip_region: bool = False) -> Data
     return out.select(*cols)
 
 
+def with_line_faults(cost_lines: DataFrame) -> DataFrame:
+    """Egress billing lines, also those whose usage type is written with other case or spaces around it,
+    with what keeps :func:`daily_egress_costs` from counting them or dating them."""
+    usage_type = F.col("line_item_usage_type")
+    meant = F.lower(F.trim(usage_type)).isin(*[t.lower() for t in EGRESS_USAGE_TYPES])
+    return cost_lines.where(meant).withColumns({
+        "unmatched_type": ~usage_type.isin(*EGRESS_USAGE_TYPES),
+        "bad_date": usage_date("line_item_usage_start_date").isNull(),
+        "bad_cost": parse_number("line_item_unblended_cost").isNull(),
+        "bad_usage": parse_number("line_item_usage_amount").isNull()})
+
+
 def daily_egress_costs(cost_lines: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """Daily egress cost and usage per date, service, usage type, region and resource.
 

@@ -4,15 +4,11 @@ flow lookups, and the rendered text an analyst (or a model) reads.
 The per-incident lookups of a one-at-a-time service become joins over all
 incidents at once.
 
-*Latest k at or before t* (configuration and audit) is computed without
-pairing an incident with every change of its resource: incidents and changes
-of the same resource are unioned and shuffled by resource once; a running
-count gives each change its index and each incident the index ``m`` of the
-last change at or before it, and a second window over the same partitions
-(a range frame of width k on that index) collects the changes numbered
-``m-k+1 .. m``. Work is linear in changes plus k per incident, with one
-shuffle and no join. Only changes of resources that have incidents enter
-the sort.
+*Latest k at or before t* (configuration and audit) is an as-of join in two
+steps, so that no task holds all items of one resource. Items are split by
+resource and day: each day's latest k are carried forward to later days, and
+only on days with incidents are all items of the day sorted, together with these.
+Work is linear in items plus k per incident.
 """
 
 from __future__ import annotations
@@ -20,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from netspend.functions.parsing import utc_date
+from netspend.functions.parsing import SECONDS_PER_DAY, utc_date
 from netspend.operators.joins import broadcast_if_small
 
 
@@ -41,60 +37,97 @@ def with_resource_parts(incidents: DataFrame) -> DataFrame:
                         .otherwise(F.col("resource_name"))))
 
 
+def incident_cases(incidents: DataFrame, gap_seconds: int = 86400) -> DataFrame:
+    """One case for incidents on a resource that follow each other within ``gap_seconds``.
+
+    Incidents in the same period of that length always belong together, so each
+    period is summed up first, and only these sums are put in order: a
+    resource with very many incidents has one row for each period. Incidents without
+    resource or time are cases by themselves.
+    """
+    rows = with_resource_parts(incidents).select(
+        "lookup_name", F.col("event_time").alias("first_seen"), "anomaly_id", "cost_impact")
+    placed = F.col("lookup_name").isNotNull() & F.col("first_seen").isNotNull()
+    period = F.floor(F.unix_micros("first_seen") / F.lit(gap_seconds * 1_000_000))
+
+    def merged(df: DataFrame, *keys: Column | str) -> DataFrame:
+        return df.groupBy("lookup_name", *keys).agg(
+            F.min(F.struct("first_seen", "case_id")).alias("first"), F.max("last_seen").alias("last_seen"),
+            F.sum("incidents").alias("incidents"), F.max("max_cost_impact").alias("max_cost_impact")).select(
+            "first.case_id", "lookup_name", "first.first_seen", "last_seen", "incidents", "max_cost_impact")
+
+    single = rows.select(F.col("anomaly_id").alias("case_id"), "lookup_name", "first_seen", F.col("first_seen").alias("last_seen"),
+                         F.lit(1).cast("long").alias("incidents"), F.col("cost_impact").alias("max_cost_impact"))
+    in_order = Window.partitionBy("lookup_name").orderBy("first_seen")
+    opens = F.coalesce(F.unix_micros("first_seen") - F.unix_micros(F.lag("last_seen").over(in_order))
+                       > gap_seconds * 1_000_000, F.lit(True))
+    periods = merged(single.where(placed), period).withColumn("opens", opens.cast("int"))
+    cases = merged(periods.withColumn("number", F.sum("opens").over(in_order)), "number")
+    return cases.unionByName(single.where(~placed))
+
+
 def _latest_before(incidents: DataFrame, items: DataFrame, item_key: str, item_time: str,
-                   item_id: str, item_cols: list[str], k: int) -> DataFrame:
+                   item_id: str, item_cols: list[str], k: int, lookback_seconds: int | None = None) -> DataFrame:
     """For each incident with a lookup name and time: up to ``k`` items of the
     same key at or before the incident time, newest first (ties: higher id
-    first), as (anomaly_id, event_time, rank, item columns)."""
+    first), as (anomaly_id, event_time, rank, item columns). With
+    ``lookback_seconds``, items of earlier days than it reaches are not read."""
     probes = (with_resource_parts(incidents)
               .filter(F.col("lookup_name").isNotNull() & F.col("event_time").isNotNull())
-              .select("anomaly_id", F.col("lookup_name").alias("_key"), F.col("event_time").alias("_t")))
-    keys = broadcast_if_small(probes.select("_key").distinct())
-    relevant = items.join(keys, items[item_key] == keys["_key"], "left_semi")
-    relevant = _trim_to_candidates(relevant, probes, item_key, item_time, item_id, k)
+              .select("anomaly_id", F.col("lookup_name").alias("_key"), F.col("event_time").alias("_t"),
+                      utc_date("event_time").alias("_day")))
+    if lookback_seconds is None:
+        wanted = probes.select("_key")
+    else:
+        first = F.date_sub("_day", -(-lookback_seconds // SECONDS_PER_DAY))
+        wanted = probes.select("_key", F.explode(F.sequence(first, "_day")).alias("_day"))
     item = F.struct(*[F.col(c) for c in item_cols])
-    stream = (relevant.select(F.col(item_key).alias("_key"), F.col(item_time).alias("_t"), F.lit(0).alias("_kind"),
-                              F.col(item_id).alias("_id"), F.lit(None).cast("string").alias("anomaly_id"),
-                              item.alias("_item"))
-              .unionByName(probes.select("_key", "_t", F.lit(1).alias("_kind"), F.lit(None).cast("long").alias("_id"),
-                                         "anomaly_id", F.lit(None).cast(relevant.select(item).schema[0].dataType)
-                                         .alias("_item"))))
-    w = (Window.partitionBy("_key").orderBy("_t", "_kind", "_id")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    indexed = stream.withColumn("_idx", F.sum(1 - F.col("_kind")).over(w))
-    # Same partitioning, second order: the items numbered idx-k+1..idx are the
-    # k latest at or before each incident; collect them in one frame.
-    wk = Window.partitionBy("_key").orderBy("_idx").rangeBetween(-(k - 1), 0)
-    latest = F.collect_list(F.when(F.col("_kind") == 0, F.struct(F.col("_idx").alias("i"), F.col("_item").alias("x"))))
-    gathered = (indexed.withColumn("_latest", latest.over(wk))
-                .filter(F.col("_kind") == 1)
-                .select("anomaly_id", F.col("_t").alias("event_time"), "_idx", F.explode("_latest").alias("_hit")))
-    return gathered.select("anomaly_id", "event_time", (F.col("_idx") - F.col("_hit.i") + 1).cast("int").alias("rank"),
-                           *[F.col("_hit.x")[c].alias(c) for c in item_cols])
-
-
-def _trim_to_candidates(items: DataFrame, probes: DataFrame, item_key: str, item_time: str, item_id: str,
-                        k: int) -> DataFrame:
-    """Drop items that can never be among an incident's latest ``k``.
-
-    On a (key, UTC day) without an incident only that day's latest ``k``
-    items can matter: any later incident has those ``k`` at hand first. Days
-    with an incident keep every item. The per-day top ``k`` is a window group
-    limit (trimmed within each task before the shuffle), so a key holding a
-    large share of all items reaches the sort with at most ``k`` rows per
-    quiet day.
+    dated = items.select(F.col(item_key).alias("_key"), utc_date(item_time).alias("_day"), F.col(item_time).alias("_t"),
+                         F.col(item_id).alias("_id"), item.alias("_item"))
+    dated = dated.join(broadcast_if_small(wanted.distinct()), wanted.columns, "left_semi")
+    asked_days = probes.select("_key", "_day").distinct()
+    before = _latest_of_earlier_days(dated, asked_days, k)
+    same_day = _latest_of_same_day(dated.join(broadcast_if_small(asked_days), ["_key", "_day"], "left_semi"), probes, k)
+    latest = F.slice(F.concat(F.sort_array("_latest", asc=False), F.coalesce("_before", F.array())), 1, k)
+    found = (same_day.join(before, ["_key", "_day"], "left")
+             .select("anomaly_id", F.col("_t").alias("event_time"), F.posexplode(latest).alias("_place", "_hit")))
+    return found.select("anomaly_id", "event_time", (F.col("_place") + 1).alias("rank"),
+                        *[F.col("_hit._item")[c].alias(c) for c in item_cols])
+
+
+def _latest_of_earlier_days(dated: DataFrame, asked_days: DataFrame, k: int) -> DataFrame:
+    """For each of ``asked_days``, the latest ``k`` items of its key on earlier days (``_before``).
+
+    Each day is cut to its latest ``k`` items first, within each task before the
+    shuffle. They are carried forward over the last ``k`` days that have items.
     """
-    incident_days = broadcast_if_small(
-        probes.select(F.col("_key").alias("_dkey"), utc_date("_t").alias("_dday")).distinct())
-    day = utc_date(F.col(item_time))
-    dated = items.withColumn("_day", day)
-    marked = dated.join(incident_days, (dated[item_key] == incident_days["_dkey"]) & (dated["_day"] == incident_days["_dday"]),
-                        "left")
-    busy = marked.filter(F.col("_dkey").isNotNull())
-    quiet_w = Window.partitionBy(item_key, "_day").orderBy(F.col(item_time).desc(), F.col(item_id).desc())
-    quiet = (marked.filter(F.col("_dkey").isNull())
-             .withColumn("_r", F.row_number().over(quiet_w)).filter(F.col("_r") <= k).drop("_r"))
-    return busy.unionByName(quiet).drop("_day", "_dkey", "_dday")
+    newest = Window.partitionBy("_key", "_day").orderBy(F.desc("_t"), F.desc("_id"))
+    days = (dated.withColumn("_r", F.row_number().over(newest)).filter(F.col("_r") <= k)
+            .groupBy("_key", "_day").agg(F.collect_list(F.struct("_t", "_id", "_item")).alias("_items")))
+    days = days.join(asked_days.withColumn("_asked", F.lit(True)), ["_key", "_day"], "full_outer")
+    so_far = Window.partitionBy("_key").orderBy("_day")
+    last_days = Window.partitionBy("_key").orderBy("_n").rangeBetween(-k, 0)
+    days = (days.withColumn("_n", F.count("_items").over(so_far))
+            .withColumn("_days", F.collect_list(F.when(F.col("_items").isNotNull(), F.struct("_day", "_items"))).over(last_days))
+            .filter("_asked"))
+    earlier = F.flatten(F.transform(F.filter("_days", lambda d: d["_day"] < F.col("_day")), lambda d: d["_items"]))
+    return days.select("_key", "_day", F.slice(F.sort_array(earlier, asc=False), 1, k).alias("_before"))
+
+
+def _latest_of_same_day(dated: DataFrame, probes: DataFrame, k: int) -> DataFrame:
+    """``probes`` with the latest ``k`` items of their day at or before them (``_latest``).
+
+    Both are sorted together by key and day. A running count numbers the items,
+    and a range frame of width k on that number collects them, with no join.
+    """
+    stream = dated.withColumn("_kind", F.lit(0)).unionByName(probes.withColumn("_kind", F.lit(1)), allowMissingColumns=True)
+    in_order = (Window.partitionBy("_key", "_day").orderBy("_t", "_kind", "_id")
+                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    last_items = Window.partitionBy("_key", "_day").orderBy("_idx").rangeBetween(-(k - 1), 0)
+    latest = F.collect_list(F.when(F.col("_kind") == 0, F.struct("_t", "_id", "_item")))
+    return (stream.withColumn("_idx", F.sum(1 - F.col("_kind")).over(in_order))
+            .withColumn("_latest", latest.over(last_items))
+            .filter(F.col("_kind") == 1).select("anomaly_id", "_key", "_day", "_t", "_latest"))
 
 
 def _one_row_per_incident(incidents: DataFrame, matched: DataFrame) -> DataFrame:
@@ -109,7 +142,7 @@ def config_context(incidents: DataFrame, changes: DataFrame, k: int = 5,
     before the incident, any resource type; no lower bound unless
     ``lookback_seconds`` is given."""
     cols = ["change_id", "capture_time", "change_type", "status"]
-    matched = _latest_before(incidents, changes, "resource_id", "capture_time", "change_id", cols, k)
+    matched = _latest_before(incidents, changes, "resource_id", "capture_time", "change_id", cols, k, lookback_seconds)
     if lookback_seconds is not None:
         matched = matched.filter(F.col("capture_time") >= F.col("event_time") - F.expr(f"INTERVAL {lookback_seconds} SECONDS"))
     return _one_row_per_incident(incidents, matched.drop("event_time")).select("anomaly_id", "rank", *cols)
@@ -139,7 +172,8 @@ def audit_context(incidents: DataFrame, audit: DataFrame, k: int = 5, lookback_s
     calls = (audit.join(names, "resource_name", "left_semi").dropDuplicates(["audit_id"])
              .select("audit_id", "resource_name", F.col("event_time").alias("event_time_call"),
                      "event_name", "username"))
-    latest = _latest_before(incidents, calls, "resource_name", "event_time_call", "audit_id", cols, k)
+    latest = _latest_before(incidents, calls, "resource_name", "event_time_call", "audit_id", cols, k,
+                            lookback_seconds)
     in_window = latest.filter(F.col("event_time_call") >= F.col("event_time") - F.expr(f"INTERVAL {lookback_seconds} SECONDS"))
     # Calls before the window are the oldest of the kept ones, so dropping them
     # leaves ranks 1..j contiguous.
@@ -158,6 +192,16 @@ def cost_context(incidents: DataFrame, day_totals: DataFrame, days_before: int =
     return _one_row_per_incident(incidents, matched).select("anomaly_id", "cost_date", "blended_cost_usd")
 
 
+def cost_context_by_service(incidents: DataFrame, snapshot: DataFrame, days_before: int = 2) -> DataFrame:
+    """Daily cost of every service and usage type on the incident's UTC day and the
+    ``days_before`` days before it. ``snapshot`` has one row per day, service and type."""
+    day = utc_date("event_time")
+    wanted = incidents.select("anomaly_id", F.explode(F.sequence(F.date_sub(day, days_before), day)).alias("cost_date"))
+    cols = ["cost_date", "service_code", "usage_type", "blended_cost_usd"]
+    costs = snapshot.withColumnRenamed("usage_date", "cost_date").select(*cols)
+    return _one_row_per_incident(incidents, wanted.join(costs, "cost_date")).select("anomaly_id", *cols)
+
+
 FLOW_TIE_ORDER = ("flow_hour", "destination_ip", "destination_port", "source_ip", "protocol", "vpc_id",
                   "network_interface_id")
 

@@ -14,10 +14,10 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from netspend.functions.network import (PRIVATE_CIDRS, cidr_bounds_col, in_cidrs,
-                                        ipv4_to_long, is_private_ipv4, is_public_ipv4)
+from netspend.functions.network import PRIVATE_CIDRS, in_cidrs, ipv4_to_long, is_private_ipv4, is_public_ipv4
 from netspend.functions.parsing import epoch_date, epoch_hour
 from netspend.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small
+from netspend.operators.ranges import network_table, outside_networks, with_longest_match
 from netspend.sources.schemas import HOURLY_FLOW_COLUMNS, HOURLY_FLOW_KEYS
 
 
@@ -96,49 +96,48 @@ def address_classes(flows: DataFrame) -> DataFrame:
         "records")
 
 
-def range_table(ranges: DataFrame, cidr_col: str = "cidr") -> DataFrame:
-    """Ranges as (first_octet, start, end) rows for an equi-join on the first
-    octet plus a ``between`` test; a range wider than /8 spans several octets."""
-    start, end = cidr_bounds_col(cidr_col)
-    bounds = ranges.select(start.alias("range_start"), end.alias("range_end")).filter(
-        F.col("range_start").isNotNull()).distinct()
-    return bounds.select(
-        F.explode(F.sequence(F.shiftright("range_start", 24), F.shiftright("range_end", 24)))
-        .alias("range_octet"), "range_start", "range_end")
-
-
-def outside_ranges(df: DataFrame, address_col: str, ranges: DataFrame, table: DataFrame | None = None) -> DataFrame:
-    """Rows whose address is well-formed IPv4 and inside none of ``ranges``.
-
-    A left anti join on the first octet with a ``between`` residual: the range
-    table is broadcast when its size is within bounds, else both sides shuffle
-    on the octet.
-    """
-    table = table if table is not None else broadcast_if_small(range_table(ranges))
-    addr = df.withColumn("_addr", ipv4_to_long(address_col)).filter(F.col("_addr").isNotNull())
-    addr = addr.withColumn("_octet", F.shiftright("_addr", 24))
-    cond = ((addr["_octet"] == table["range_octet"])
-            & addr["_addr"].between(table["range_start"], table["range_end"]))
-    return addr.join(table, cond, "left_anti").drop("_addr", "_octet")
-
-
 def hourly_flows_outside_ranges(flows: DataFrame, ranges: DataFrame,
                                 max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Hourly traffic to addresses outside every listed network range.
 
-    With a range table within the broadcast bound, the anti join runs on the
+    With a range table within the broadcast bound, the anti joins run on the
     records, map-side, so traffic inside the organisation's ranges never
     enters the aggregation shuffle. With a larger table, records are
     aggregated by the nine keys first (the destination is a key) and the
     smaller hourly result is shuffle-joined against the ranges.
     """
-    accepted = accepted_flows(flows)
-    table = range_table(ranges)
-    if table.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
-        kept = outside_ranges(accepted, "dstaddr", ranges, F.broadcast(table))
-        return _hourly(with_flow_time(kept))
-    records = with_flow_time(accepted.filter(ipv4_to_long("dstaddr").isNotNull()))
-    return outside_ranges(_hourly(records), "destination_ip", ranges, table)
+    networks = network_table(ranges, F.lit(True))
+    records = with_flow_time(accepted_flows(flows).withColumn("_address", ipv4_to_long("dstaddr"))).filter(
+        F.col("_address").isNotNull())
+    if networks.count() <= max_broadcast_rows:
+        return _hourly(outside_networks(records, "_address", networks, max_broadcast_rows))
+    hourly = _hourly(records).withColumn("_address", ipv4_to_long("destination_ip"))
+    return outside_networks(hourly, "_address", networks, max_broadcast_rows).drop("_address")
+
+
+def internetwork_transfers(flows: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Daily traffic between networks of the organisation, as their senders record it.
+
+    ``ranges`` has ``vpc_id``, ``cidr`` and ``region``. A record counts if its source lies in a
+    range of the record's own network and its destination only in ranges of others. The longest
+    range decides, then the smaller network and region. Networks and regions enter the
+    aggregation with their daily sums only.
+    """
+    own = network_table(ranges, F.col("region"), keys=("vpc_id",))
+    everyone = network_table(ranges, F.struct("vpc_id", "region"))
+    records = with_flow_time(accepted_flows(flows)).select(
+        "flow_date", "vpc_id", "bytes", ipv4_to_long("srcaddr").alias("_source"), ipv4_to_long("dstaddr").alias("_destination"))
+    same_network = {"vpc_id": "vpc_id"}
+    records = with_longest_match(records, "_source", own, "source_region", same_network).where("source_region is not null")
+    records = with_longest_match(records, "_destination", own, "own_region", same_network).where("own_region is null")
+    records = with_longest_match(records, "_destination", everyone, "other").where("other is not null")
+    keys = ["flow_date", "source_vpc_id", "source_region", "destination_vpc_id", "destination_region"]
+    sums = records.select("flow_date", F.col("vpc_id").alias("source_vpc_id"), "source_region",
+                          F.col("other.vpc_id").alias("destination_vpc_id"),
+                          F.col("other.region").alias("destination_region"), "bytes").groupBy(*keys).agg(
+        F.sum("bytes").alias("transfer_bytes"), F.count(F.lit(1)).alias("flow_count"))
+    return sums.select(*keys, (F.col("source_region") != F.col("destination_region")).alias("crosses_region"),
+                       "transfer_bytes", "flow_count")
 
 
 def attribute_flows(hourly: DataFrame, interfaces: DataFrame) -> DataFrame:

@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netspend.operators import billing, reports
+from netspend.plans import jobs
 from netspend.plans.sqltext import EGRESS_TYPES_SQL, daily_costs_cte, money_sum_sql, usage_date_sql
+from netspend.session import new_work_dir
 from netspend.sources.schemas import DAILY_COST_COLUMNS
 from netspend.sources.tables import read_table
 
@@ -84,6 +86,26 @@ WITH m AS (
 SELECT {_LINE_ITEMS_SELECT}, matched_usage_type FROM m WHERE matched_usage_type IS NOT NULL"""
 
 
+def billing_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Billing lines that the daily job would lose or leave undated, set aside with the reasons;
+    the clean lines go to a table of their own."""
+    quarantined, _ = jobs.run_billing_quarantine(spark, f"{tables_dir}/cost_lines.parquet", new_work_dir(spark, "billing-lines"))
+    return quarantined.select(
+        "identity_line_item_id", "report_delivered_at", "line_item_usage_type", "line_item_usage_start_date",
+        "line_item_usage_amount", "line_item_unblended_cost", "unmatched_type", "bad_date", "bad_cost", "bad_usage")
+
+
+BILLING_QUARANTINE_JOB_SQL = f"""
+WITH c AS (
+  SELECT identity_line_item_id, report_delivered_at, line_item_usage_type, line_item_usage_start_date,
+         line_item_usage_amount, line_item_unblended_cost, line_item_usage_type NOT IN ({EGRESS_TYPES_SQL}) AS unmatched_type,
+         {usage_date_sql('line_item_usage_start_date')} IS NULL AS bad_date,
+         TRY_CAST(line_item_unblended_cost AS DOUBLE) IS NULL AS bad_cost,
+         TRY_CAST(line_item_usage_amount AS DOUBLE) IS NULL AS bad_usage
+  FROM cost_lines WHERE lower(trim(line_item_usage_type)) IN ({EGRESS_TYPES_SQL.lower()}))
+SELECT * FROM c WHERE unmatched_type OR bad_date OR bad_cost OR bad_usage"""
+
+
 def daily_egress_costs_by_application(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily egress costs further split by the application tag."""
     return billing.daily_egress_costs(read_table(spark, tables_dir, "cost_lines"),

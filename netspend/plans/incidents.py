@@ -93,6 +93,39 @@ m AS (SELECT i.anomaly_id, d.usage_date AS cost_date, d.blended_cost_usd
 SELECT i.anomaly_id, m.cost_date, m.blended_cost_usd FROM incidents i LEFT JOIN m ON i.anomaly_id = m.anomaly_id"""
 
 
+def cost_context_by_service(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily cost of every service and usage type on each incident's day and the two before,
+    to see which charge rose."""
+    snapshot = billing.cost_snapshot(_t(spark, tables_dir, "cost_lines")).where("level = 'detail'")
+    return context.cost_context_by_service(_t(spark, tables_dir, "incidents"), snapshot)
+
+
+COST_CONTEXT_BY_SERVICE_SQL = f"""
+WITH d AS (
+  SELECT {usage_date_sql('line_item_usage_start_date')} AS cost_date, product_servicecode AS service_code,
+         line_item_usage_type AS usage_type, {money_sum_sql('TRY_CAST(line_item_blended_cost AS DOUBLE)')} AS blended_cost_usd
+  FROM cost_lines GROUP BY 1, 2, 3)
+SELECT i.anomaly_id, d.* FROM incidents i LEFT JOIN d
+  ON d.cost_date BETWEEN CAST(i.event_time AT TIME ZONE 'UTC' AS DATE) - 2 AND CAST(i.event_time AT TIME ZONE 'UTC' AS DATE)"""
+
+
+def incident_case_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents on one resource that follow each other within a day, merged into one case."""
+    return context.incident_cases(_t(spark, tables_dir, "incidents"))
+
+
+INCIDENT_CASE_JOB_SQL = f"""
+WITH {_PARTS},
+p AS (SELECT *, lookup_name IS NOT NULL AND event_time IS NOT NULL AS placed FROM parts),
+o AS (SELECT *, CASE WHEN NOT placed OR lag(event_time) OVER w IS NULL OR event_time > lag(event_time) OVER w + INTERVAL 24 HOUR
+                     THEN 1 ELSE 0 END AS opens FROM p WINDOW w AS (PARTITION BY placed, lookup_name ORDER BY event_time, anomaly_id)),
+c AS (SELECT *, SUM(opens) OVER (PARTITION BY placed, lookup_name ORDER BY event_time, anomaly_id
+                                 ROWS UNBOUNDED PRECEDING) AS n FROM o)
+SELECT arg_min(anomaly_id, (event_time, anomaly_id)) AS case_id, lookup_name, min(event_time) AS first_seen,
+       max(event_time) AS last_seen, COUNT(*) AS incidents, max(cost_impact) AS max_cost_impact
+FROM c GROUP BY placed, lookup_name, n"""
+
+
 def flow_context(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five largest hourly outbound rows of each incident's instance that day."""
     return context.flow_context(_t(spark, tables_dir, "incidents"), load_hourly_flows(spark, tables_dir))

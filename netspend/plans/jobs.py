@@ -67,6 +67,18 @@ def run_daily_costs_restatement(spark: SparkSession, source: str, target: str, r
     return spark.read.parquet(target)
 
 
+def run_billing_quarantine(spark: SparkSession, source: str, target: str) -> tuple[DataFrame, DataFrame]:
+    """Split egress billing lines in one pass: those that the daily aggregation would lose or leave
+    undated go to ``target``/quarantined=true, the others to ``target``/quarantined=false. Every line
+    keeps its columns. Returns both stored tables, the quarantined one first."""
+    faults = ["unmatched_type", "bad_date", "bad_cost", "bad_usage"]
+    lines = billing.with_line_faults(read_source(spark, source, COST_LINES))
+    lines = lines.withColumn("quarantined", F.greatest(*faults))
+    lines.write.mode("overwrite").partitionBy("quarantined").parquet(target)
+    stored = spark.read.schema(lines.schema).parquet(target)
+    return stored.where("quarantined").drop("quarantined"), stored.where("not quarantined").drop("quarantined", *faults)
+
+
 def run_config_audit_job(spark: SparkSession, source: str, target: str, prefix: str = audit.DEFAULT_PREFIX) -> DataFrame:
     """Store rule results, policy verdicts and plan verdicts under ``target``."""
     from netspend.sources.schemas import RESOURCE_CHANGES

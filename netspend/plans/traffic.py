@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netspend.operators import flows, joins, reports
+from netspend.operators import destinations, flows, joins, reports
 from netspend.plans.billing import load_daily_costs
 from netspend.plans.sqltext import daily_costs_cte, hourly_cte, ipv4_sql, private_sql
 from netspend.sources.schemas import DAILY_COST_COLUMNS, HOURLY_FLOW_COLUMNS
@@ -161,6 +161,46 @@ rng AS (SELECT base - (base % CAST(pow(2, 32 - bits) AS BIGINT)) AS lo,
 SELECT * FROM hourly"""
 
 
+def internetwork_transfer_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily traffic between the organisation's own networks and regions. It is billed as
+    transfer, yet the outbound flow job keeps public destinations only."""
+    return flows.internetwork_transfers(read_table(spark, tables_dir, "flow_records"),
+                                        read_table(spark, tables_dir, "vpc_ranges"))
+
+
+_RANGES_SQL = f"""r AS (
+  SELECT vpc_id, region, CAST(split_part(cidr, '/', 2) AS INTEGER) AS bits, {ipv4_sql("split_part(cidr, '/', 1)")} AS base
+  FROM vpc_ranges)"""
+_HELD_SQL = "{a} // CAST(pow(2, 32 - r.bits) AS BIGINT) = r.base // CAST(pow(2, 32 - r.bits) AS BIGINT)"
+
+INTERNETWORK_TRANSFER_JOB_SQL = f"""
+WITH {hourly_cte(dest_test='TRUE')}, {_RANGES_SQL},
+f AS (SELECT row_number() OVER () AS id, flow_date, vpc_id, bytes, {ipv4_sql('srcaddr')} AS s, {ipv4_sql('dstaddr')} AS d
+      FROM recs),
+src AS (SELECT f.*, r.region AS source_region FROM f JOIN r ON r.vpc_id = f.vpc_id AND {_HELD_SQL.format(a='s')}
+        QUALIFY row_number() OVER (PARTITION BY id ORDER BY bits DESC, r.region) = 1),
+dst AS (SELECT src.*, r.vpc_id AS destination_vpc_id, r.region AS destination_region FROM src JOIN r ON {_HELD_SQL.format(a='d')}
+        WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.vpc_id = src.vpc_id AND {_HELD_SQL.format(a='src.d')})
+        QUALIFY row_number() OVER (PARTITION BY id ORDER BY bits DESC, r.vpc_id, r.region) = 1)
+SELECT flow_date, vpc_id AS source_vpc_id, source_region, destination_vpc_id, destination_region,
+       source_region <> destination_region AS crosses_region, CAST(SUM(bytes) AS BIGINT) AS transfer_bytes, COUNT(*) AS flow_count
+FROM dst GROUP BY ALL"""
+
+
+def new_destination_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Public addresses that no one sent data to before, with their senders, as a sign of exfiltration."""
+    return destinations.new_destinations(load_hourly_flows(spark, tables_dir))
+
+
+NEW_DESTINATION_JOB_SQL = f"""
+WITH {hourly_cte()},
+f AS (SELECT destination_ip, min(flow_date) AS first_date FROM hourly GROUP BY 1)
+SELECT first_date, destination_ip, network_interface_id, CAST(SUM(total_egress_bytes) AS BIGINT) AS total_egress_bytes,
+       CAST(SUM(flow_count) AS BIGINT) AS flow_count
+FROM hourly JOIN f USING (destination_ip)
+WHERE flow_date = first_date AND first_date > (SELECT min(flow_date) FROM hourly) GROUP BY 1, 2, 3"""
+
+
 def flow_resource_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each hourly outbound row with the resource, interface type and subnet behind it."""
     return flows.attribute_flows(load_hourly_flows(spark, tables_dir),

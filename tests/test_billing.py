@@ -15,6 +15,7 @@ QUERIES = [
     "cost_alarm_job", "cost_seasonality", "top_spenders", "daily_costs_preview",
     "billing_daily_egress_job", "daily_costs_restatement",
     "resource_spike_days", "egress_unit_prices", "billing_delivery_lateness", "restated_line_items",
+    "billing_quarantine_job",
 ]
 
 
@@ -131,3 +132,15 @@ def test_usage_start_forms(spark):
     assert got[0] == (dt.date(2026, 3, 1), 1772407800)
     assert got[1][0] == got[2][0] == dt.date(2026, 3, 4)
     assert got[3:] == [(None, None)] * 3
+
+
+def test_quarantine_splits_the_egress_lines(spark, odd_dir, scratch):
+    from netspend.plans.jobs import run_billing_quarantine
+    lines = spark.read.parquet(f"{odd_dir}/cost_lines.parquet")
+    bad, clean = run_billing_quarantine(spark, f"{odd_dir}/cost_lines.parquet", f"{scratch}/lines")
+    meant = lines.where(F.lower(F.trim("line_item_usage_type")).isin(*[t.lower() for t in billing.EGRESS_USAGE_TYPES]))
+    both = bad.select(*lines.columns).unionAll(clean.select(*lines.columns))
+    assert both.exceptAll(meant).isEmpty() and meant.exceptAll(both).isEmpty()
+    daily = billing.daily_egress_costs(clean)
+    assert daily.count() > 0 and daily.where(
+        "usage_date is null or daily_egress_cost_usd is null or daily_egress_usage_amount is null").isEmpty()

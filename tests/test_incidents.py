@@ -3,6 +3,7 @@ structural checks of the rendered text, analysis hook and outbox."""
 
 import datetime as dt
 import json
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from netspend.plans import incidents as plans
 from tests.compare import assert_matches_sql
 
 QUERIES = ["incident_resource_parts", "config_context", "audit_context", "cost_context", "flow_context",
+           "cost_context_by_service", "incident_case_job",
            "route_incidents", "open_ingress_rules", "group_remediation_status", "bucket_block_plans",
            "remediation_plans", "remediation_job"]
 
@@ -138,3 +140,31 @@ def test_latest_context_matches_brute_force(spark):
         cands = sorted((c for c in changes if c[1] == rid and c[2] <= t), key=lambda c: (c[2], c[0]), reverse=True)[:5]
         expected = [(i + 1, c[0]) for i, c in enumerate(cands)] or [(None, None)]
         assert sorted(got[aid], key=lambda x: (x[0] is None, x[0])) == expected, aid
+
+
+@pytest.mark.parametrize("lookback", [None, 86400, 3 * 86400])
+def test_latest_changes_over_many_days(spark, lookback):
+    """Against a plain search: busy and quiet days, equal times, incidents on days without changes."""
+    rng, start = random.Random(1), dt.datetime(2026, 3, 1)
+    times = [start + dt.timedelta(days=rng.choice([0, 1, 1, 1, 4, 9]), hours=rng.randint(0, 23)) for _ in range(200)]
+    changes = [(i, f"i-{rng.randint(1, 3)}", t, "UPDATE", None) for i, t in enumerate(times)]
+    incidents = [(str(i), f"i-{rng.randint(1, 4)}", start + dt.timedelta(hours=rng.randint(-5, 300))) for i in range(60)]
+    got = context.config_context(
+        spark.createDataFrame(incidents, "anomaly_id string, resource_id string, event_time timestamp"),
+        spark.createDataFrame(changes, "change_id long, resource_id string, capture_time timestamp, change_type string, status string"),
+        k=3, lookback_seconds=lookback).collect()
+    expected = set()
+    for name, resource, t in incidents:
+        since = t - dt.timedelta(seconds=lookback) if lookback else start
+        found = sorted(((c[2], c[0]) for c in changes if c[1] == resource and since <= c[2] <= t), reverse=True)[:3]
+        expected |= {(name, rank + 1, change) for rank, (_, change) in enumerate(found)} or {(name, None, None)}
+    assert len(got) == len(expected) and {(r["anomaly_id"], r["rank"], r["change_id"]) for r in got} == expected
+
+
+def test_incident_cases(spark):
+    hours = {"a": 0, "b": 20, "c": 44, "d": 69, "e": 69}
+    rows = [(k, "i-1" if k != "c" else "x/i-1", dt.datetime(2026, 3, 1) + dt.timedelta(hours=h), float(h)) for k, h in hours.items()]
+    rows += [("f", None, rows[0][2], None), ("g", "i-1", None, 1.0), ("h", "i-2", rows[0][2], None)]
+    df = spark.createDataFrame(rows, "anomaly_id string, resource_id string, event_time timestamp, cost_impact double")
+    got = {r["case_id"]: (r["lookup_name"], r["incidents"], r["max_cost_impact"]) for r in context.incident_cases(df).collect()}
+    assert got == {"a": ("i-1", 3, 44.0), "d": ("i-1", 2, 69.0), "f": (None, 1, None), "g": ("i-1", 1, 1.0), "h": ("i-2", 1, None)}

@@ -2,12 +2,15 @@
 Python's ``ipaddress``, and hand-worked address cases."""
 
 import ipaddress
+import random
 
 import pytest
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
 from netspend.functions.network import ipv4_to_long, is_public_ipv4
+from netspend.operators import destinations
+from netspend.operators.ranges import network_table, outside_networks, with_longest_match
 from netspend.plans import traffic as plans
 from tests.compare import assert_matches_sql
 
@@ -16,6 +19,7 @@ QUERIES = [
     "hourly_bytes_trend", "top_destinations", "traffic_by_source", "traffic_by_destination",
     "traffic_by_port", "flows_outside_vpc", "flow_resource_attribution", "costs_flows_by_date",
     "daily_traffic_features", "instance_cost_and_traffic", "unattributed_flow_interfaces",
+    "internetwork_transfer_job", "new_destination_job",
 ]
 
 
@@ -96,3 +100,40 @@ def test_private_source_rule_cases(spark):
     kept = sorted(r["source_ip"] for r in flows.hourly_egress_flows(df, require_private_source=True).collect())
     assert kept == ["10.1.2.3", "172.20.0.9", "192.168.1.1"]
     assert flows.hourly_egress_flows(df).count() == 6
+
+
+def test_longest_match_against_ipaddress(spark):
+    """Nested, equal and malformed ranges, broadcast and joined by shuffle."""
+    rng = random.Random(4)
+    ranges = {f"10.{rng.randint(0, 3)}.{rng.choice([0, 64, 128])}.{rng.choice([0, 7])}/{n}" for n in (0, 8, 9, 15, 16, 18, 25, 31, 32)
+              for _ in range(4)}
+    rows = [(c, v) for c in ranges for v in ("b", "a")] + [("10.0.0.0", "x"), ("10.0.0.0/33", "x"), (None, "x")]
+    table = network_table(spark.createDataFrame(rows, "cidr string, vpc_id string"), F.concat("vpc_id", F.lit(" "), "cidr"))
+    texts = [f"10.{rng.randint(0, 4)}.{rng.choice([0, 64, 130])}.{rng.randint(0, 9)}" for _ in range(200)] + ["11.0.0.1", "::1"]
+    addresses = spark.createDataFrame([(t,) for t in texts], "a string").withColumn("n", ipv4_to_long("a"))
+
+    def expected(text):
+        nets = [(ipaddress.ip_network(c, strict=False), c) for c in ranges]
+        held = [(-n.prefixlen, f"a {c}") for n, c in nets if ipaddress.ip_address(text) in n]
+        return min(held)[1] if held else None
+
+    for bound in (1000, 1):
+        got = with_longest_match(addresses, "n", table, "found", max_broadcast_rows=bound).select("a", "found").distinct().collect()
+        assert {(r["a"], r["found"]) for r in got} == {(t, expected(t)) for t in texts}
+    assert outside_networks(addresses.where("n is not null"), "n", table.where("prefix_length > 8")).count() == sum(
+        not any(ipaddress.ip_address(t) in ipaddress.ip_network(c, strict=False) for c in ranges if not c.endswith(("/0", "/8")))
+        for t in texts[:-1])
+
+
+def test_new_destinations_are_reported_once(spark, sf0001):
+    from netspend.plans.traffic import load_hourly_flows
+    hourly = load_hourly_flows(spark, sf0001).cache()
+    days = [r[0] for r in hourly.select("flow_date").distinct().orderBy("flow_date").collect()]
+    index, found = destinations.first_seen(hourly.where(F.col("flow_date") == days[0])), []
+    for first, last in ((1, 9), (10, len(days) - 1)):
+        batch = hourly.where(F.col("flow_date").between(days[first], days[last]))
+        found += destinations.new_destinations(batch, index).collect()
+        index = destinations.first_seen(batch, index).checkpoint()
+    whole = destinations.new_destinations(hourly).collect()
+    assert sorted(map(str, found)) == sorted(map(str, whole)) and len({r["destination_ip"] for r in whole}) == len(
+        {(r["destination_ip"], r["first_date"]) for r in whole})
