@@ -40,6 +40,14 @@ def detection_summary(scored: DataFrame) -> DataFrame:
                                            F.col("anomalies_found") / F.col("rows_scored")))
 
 
+def anomaly_rates(scored: DataFrame, contamination: float) -> DataFrame:
+    """Rows scored and anomalies found per date, their rate, and its drift from ``contamination``."""
+    rate = F.col("anomalies_found") / F.col("rows_scored")
+    return scored.groupBy("usage_date").agg(
+        F.count(F.lit(1)).alias("rows_scored"), F.count(F.when(F.col("is_anomaly") == 1, 1)).alias("anomalies_found")).select(
+        "*", rate.alias("anomaly_rate"), (rate - contamination).alias("rate_drift"))
+
+
 def filter_anomalies(scored: DataFrame) -> DataFrame:
     """Rows labelled anomalous (``is_anomaly = 1``)."""
     return scored.filter(F.col("is_anomaly") == 1)

@@ -4,12 +4,18 @@ Fitting is two aggregates: exact sums (as decimals) for the mean and
 population deviation of the scaled columns, and the distinct values of the
 category columns. Only those statistics reach the driver; the fitted
 preprocessor is a small table (one row per feature) that is stored apart
-from the data and reloaded for scoring. Applying it is a single ``select`` of
-built-in expressions, so transforming needs no shuffle and no Python.
+from the data and reloaded for scoring. Applying it needs no shuffle and no Python.
+
+A row's features are held by position: ``f_numbers`` has the values of the scaled
+features, which come first, and ``f_ones`` the positions of the encoded features that
+are 1. So thousands of categories make no wider table, and their names, which
+may differ in case only or hold any sign, stay in the preprocessor.
 """
 
 from __future__ import annotations
 
+import hashlib
+import json
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,13 +23,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from netspend.functions.parsing import exact_sum
-from netspend.operators.joins import broadcast_if_small
+from netspend.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small
 from netspend.operators.windows import with_calendar_features
 
 SCALED_COLUMNS = ("daily_egress_cost_usd", "daily_egress_usage_amount")
 CATEGORY_COLUMNS = ("service_code", "region", "usage_type", "day_of_week", "month")
 INTEGER_CATEGORIES = ("day_of_week", "month")
 FEATURE_PREFIX = "f_"
+FEATURE_COLUMNS = ("f_numbers", "f_ones")
+#: Every category is a feature of the model, whose names are held in memory.
+MOST_CATEGORIES = 1_000_000
 
 PREPROCESSOR_SCHEMA = T.StructType([
     T.StructField("position", T.IntegerType()), T.StructField("feature_name", T.StringType()),
@@ -72,7 +81,10 @@ class Preprocessor:
             F.struct(F.lit(i).alias("i"), F.col(c).cast("string").alias("v")) for i, c in enumerate(CATEGORY_COLUMNS)
         ])).alias("kv")).select("kv.i", "kv.v").distinct()
         found: dict[int, list] = {i: [] for i in range(len(CATEGORY_COLUMNS))}
-        for r in stacked.collect():
+        values = stacked.limit(MOST_CATEGORIES + 1).collect()
+        if len(values) > MOST_CATEGORIES:
+            raise ValueError(f"more than {MOST_CATEGORIES} categories: is an identifier among the category columns?")
+        for r in values:
             found[r["i"]].append(r["v"])
         categories = []
         for i, c in enumerate(CATEGORY_COLUMNS):
@@ -126,22 +138,25 @@ class Preprocessor:
             cols.append(expr.cast("double").alias(FEATURE_PREFIX + c))
         return cols
 
-    def encoded_columns(self) -> list[Column]:
-        cols = []
-        for c, vals in self.categories:
-            for v in vals:
-                hit = F.col(c).isNull() if v is None else F.coalesce(F.col(c) == F.lit(v), F.lit(False))
-                cols.append(hit.cast("double").alias(f"{FEATURE_PREFIX}{c}_{_value_text(v)}"))
-        return cols
+    def feature_set(self) -> str:
+        """Digest of the feature names in order, by which a model tells its features."""
+        return hashlib.sha256(json.dumps(self.feature_names()).encode()).hexdigest()
 
     def transform(self, costs: DataFrame) -> DataFrame:
-        """Input columns plus every feature column (``f_`` prefix), numeric first.
+        """Input columns plus the features by position (``f_numbers``, ``f_ones``).
 
-        Values not seen in fitting encode as all zeros.
+        Values not seen in fitting have no position, so all features of their column are 0.
         """
-        df = with_calendar_features(costs)
-        keep = [F.col(c) for c in costs.columns]
-        return df.select(*keep, *self.scaled_columns(), *self.encoded_columns())
+        df, spark, position = with_calendar_features(costs), costs.sparkSession, len(self.scaled)
+        for c, vals in self.categories:
+            rows = [(None if v is None else str(v), position + i) for i, v in enumerate(vals)]
+            position += len(vals)
+            side = spark.createDataFrame(rows, f"_value string, _at_{c} int")
+            side = F.broadcast(side) if len(rows) <= BROADCAST_MAX_ROWS else side
+            df = df.join(side, F.col(c).cast("string").eqNullSafe(F.col("_value")), "left").drop("_value")
+        ones = F.array(*[F.col(f"_at_{c}") for c, _ in self.categories]).cast("array<int>")
+        return df.select(*costs.columns, F.array(*self.scaled_columns()).alias("f_numbers"), F.array_compact(ones).alias(
+            "f_ones", metadata={"feature_set": self.feature_set()}))
 
     def category_table(self, spark: SparkSession) -> DataFrame:
         return self.to_frame(spark).filter(F.col("kind") == "category").select(
@@ -166,3 +181,10 @@ def select_numeric(df: DataFrame, exclude: tuple[str, ...] = ()) -> DataFrame:
     if not cols:
         raise ValueError("no numeric columns to use")
     return df.select(*cols)
+
+
+def with_numeric_features(df: DataFrame, exclude: tuple[str, ...] = ()) -> DataFrame:
+    """``df`` with its numeric columns (minus ``exclude``) as features by position,
+    for a forest over any table."""
+    numbers = F.array(*[F.col(c).cast("double") for c in select_numeric(df, exclude).columns])
+    return df.withColumns({"f_numbers": numbers, "f_ones": F.array().cast("array<int>")})

@@ -5,12 +5,11 @@ MLlib has no isolation forest, so it is built from DataFrame operations:
 * **Sampling.** Every training row gets a seeded hash. The ``trees * m`` rows
   with the smallest hashes form a pool (``orderBy().limit()``: a per-task
   top-k and a bounded merge), so the pool is a uniform sample whose size does
-  not grow with the input. Each tree then takes the ``m`` pool rows with the
-  smallest per-tree hash (a window group limit, trimmed before the shuffle).
-* **Growing.** ``groupBy("tree_id").applyInPandas`` grows the trees in
+  not grow with the input. Each tree draws its ``m`` rows from the pool.
+* **Growing.** ``mapInPandas`` over the tree numbers grows the trees in
   parallel, each from its ``m <= 256`` rows, to depth ``ceil(log2 m)``.
   The model has at most ``trees * (2m - 1)`` nodes whatever the input size.
-* **Scoring.** ``mapInPandas`` with the broadcast node arrays walks all rows
+* **Scoring.** ``mapInPandas`` with the broadcast node arrays walks the rows
   of an Arrow batch through every tree at once with NumPy; no shuffle.
 * **Calibration.** The offset is the exact ``contamination`` quantile of the
   training scores (:func:`netspend.operators.quantiles.exact_quantiles`).
@@ -51,6 +50,20 @@ NODE_SCHEMA = T.StructType([
 ])
 
 
+#: Feature values that are laid out at once.
+DENSE_VALUES = 4_000_000
+
+
+def dense_rows(rows: pd.DataFrame, n_features: int) -> np.ndarray:
+    """A matrix of the features held by position in ``f_numbers`` and ``f_ones``; NULLs are NaN."""
+    x = np.zeros((len(rows), n_features))
+    numbers = np.array(rows["f_numbers"].tolist(), dtype=float).reshape(len(rows), -1)
+    x[:, :numbers.shape[1]] = numbers
+    ones = rows["f_ones"].tolist()
+    x[np.repeat(np.arange(len(rows)), [len(o) for o in ones]), np.concatenate([np.zeros(0, int), *ones]).astype(int)] = 1.0
+    return x
+
+
 def average_path_length(k: int | np.ndarray):
     """c(k): expected path length of an unsuccessful search in a BST of k points."""
     k = np.asarray(k, dtype=float)
@@ -87,6 +100,10 @@ def grow_tree(x: np.ndarray, max_depth: int, rng: np.random.Generator) -> list[t
     return [tuple(n) for n in nodes]
 
 
+def _feature_set(matrix: DataFrame) -> str | None:
+    return matrix.schema["f_ones"].metadata.get("feature_set")
+
+
 @dataclass
 class IsolationForest:
     """A fitted forest: ordered features, node table and parameters."""
@@ -100,31 +117,34 @@ class IsolationForest:
     contamination: float
     offset: float | None = None
     training_rows: int = 0
+    feature_set: str | None = None
 
     # -- fitting ---------------------------------------------------------
     @classmethod
     def fit(cls, matrix: DataFrame, features: list[str], n_estimators: int = 100, contamination: float = 0.01,
             seed: int = 42) -> "IsolationForest":
-        train = matrix.dropna(subset=features)
+        """Grow a forest on the features of ``matrix`` (``f_numbers``, ``f_ones``), whose names by
+        position are ``features``. Rows with a NULL feature are not used."""
+        train = matrix.where(F.forall("f_numbers", lambda v: v.isNotNull()))
         n = train.count()
         if n < 2:
             raise ValueError(f"an isolation forest needs at least two training rows, got {n}")
         m = min(MAX_SAMPLE, n)
         depth = math.ceil(math.log2(m))
         # Hashing whole rows, keys included, draws rows of equal features independently.
-        hashed = train.withColumn("_h", F.xxhash64(F.lit(seed), *train.columns)).select("_h", *features)
+        hashed = train.withColumn("_h", F.xxhash64(F.lit(seed), *train.columns)).select("_h", "f_numbers", "f_ones")
         # The pool: a uniform sample of at most trees * m rows, whatever n is.
-        pool = hashed.orderBy("_h", *features).limit(n_estimators * m).toPandas()
-        pool = pool.sort_values(["_h", *features], kind="mergesort").reset_index(drop=True)
-        shared = matrix.sparkSession.sparkContext.broadcast(pool[features].to_numpy(dtype=float))
+        pool = hashed.orderBy("_h", "f_numbers", "f_ones").limit(n_estimators * m).drop("_h").toPandas()
+        shared = matrix.sparkSession.sparkContext.broadcast(pool)
+        n_features = len(features)
 
         def grow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            x_pool = shared.value
+            sampled = shared.value
             for batch in batches:
                 for tree_id in batch["id"].tolist():
                     rng = np.random.default_rng([seed, int(tree_id)])
-                    pick = np.sort(rng.choice(len(x_pool), size=m, replace=False))
-                    rows = grow_tree(x_pool[pick], depth, rng)
+                    pick = np.sort(rng.choice(len(sampled), size=m, replace=False))
+                    rows = grow_tree(dense_rows(sampled.iloc[pick], n_features), depth, rng)
                     out = pd.DataFrame(rows, columns=["node_id", "feature", "threshold", "left", "right", "size",
                                                       "depth"])
                     out.insert(0, "tree_id", int(tree_id))
@@ -134,14 +154,13 @@ class IsolationForest:
         trees = spark.range(n_estimators).repartition(min(n_estimators, spark.sparkContext.defaultParallelism))
         nodes = trees.mapInPandas(grow, NODE_SCHEMA).toPandas()
         nodes = nodes.sort_values(["tree_id", "node_id"]).reset_index(drop=True)
-        forest = cls(list(features), nodes, n_estimators, m, depth, seed, contamination, None, n)
-        return forest
+        return cls(list(features), nodes, n_estimators, m, depth, seed, contamination, None, n, _feature_set(matrix))
 
     def calibrate(self, matrix: DataFrame) -> DataFrame:
         """Set ``offset`` to the ``contamination`` quantile of the raw training
         scores; returns the scored training rows (stored once, since the
         quantile and later counts read them several times)."""
-        scored = self.raw_scores(matrix.select(*self.features).dropna()).checkpoint(eager=True)
+        scored = self.raw_scores(matrix.select("f_numbers", "f_ones")).checkpoint(eager=True)
         self.calibrate_from(scored)
         return scored
 
@@ -172,7 +191,7 @@ class IsolationForest:
         cached = getattr(self, "_model_broadcast", None)
         if cached is not None and cached[0] is spark.sparkContext:
             return cached[1]
-        value = (self._arrays(), list(self.features), float(average_path_length(self.sample_size)), self.max_depth)
+        value = (self._arrays(), len(self.features), float(average_path_length(self.sample_size)), self.max_depth)
         bc = spark.sparkContext.broadcast(value)
         self._model_broadcast = (spark.sparkContext, bc)
         return bc
@@ -182,9 +201,10 @@ class IsolationForest:
         model = self._broadcast(df.sparkSession)
 
         def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            trees, feats, norm, depth = model.value
-            for pdf in batches:
-                x = pdf[feats].to_numpy(dtype=float)
+            trees, n_features, norm, depth = model.value
+            at_once = max(1, DENSE_VALUES // n_features)
+            for pdf in (batch.iloc[i:i + at_once] for batch in batches for i in range(0, len(batch), at_once)):
+                x = dense_rows(pdf, n_features)
                 ok = ~np.isnan(x).any(axis=1)
                 xs = np.where(np.isnan(x), 0.0, x)
                 rows = np.arange(len(xs))
@@ -200,9 +220,7 @@ class IsolationForest:
                         node = np.where(leaf, node, np.where(go_left, left[node], right[node]))
                     total += leaf_len[node]
                 raw = -np.power(2.0, -(total / len(trees)) / norm)
-                pdf = pdf.copy()
-                pdf["raw_score"] = np.where(ok, raw, np.nan)
-                yield pdf
+                yield pdf.assign(raw_score=np.where(ok, raw, np.nan))
 
         schema = T.StructType(list(df.schema.fields) + [T.StructField("raw_score", T.DoubleType())])
         return df.mapInPandas(score, schema)
@@ -212,18 +230,17 @@ class IsolationForest:
         (1 when below 0; NULL scores are not anomalies)."""
         if self.offset is None:
             raise ValueError("the forest is not calibrated")
-        present = [c for c in matrix.columns if c.startswith("f_")]
-        if present != self.features:
-            raise ValueError("the feature columns do not match the model's feature list")
+        if _feature_set(matrix) != self.feature_set:
+            raise ValueError("the features do not match the model's feature list")
         return self.label(self.raw_scores(matrix))
 
     # -- storage ---------------------------------------------------------
     def save(self, spark: SparkSession, path: str) -> None:
         spark.createDataFrame(self.nodes, NODE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{path}/nodes")
         params = [(json.dumps(self.features), self.n_estimators, self.sample_size, self.max_depth, self.seed,
-                   self.contamination, self.offset, self.training_rows)]
+                   self.contamination, self.offset, self.training_rows, self.feature_set)]
         spark.createDataFrame(params, "features string, n_estimators int, sample_size int, max_depth int, seed long, "
-                                      "contamination double, offset double, training_rows long") \
+                                      "contamination double, offset double, training_rows long, feature_set string") \
             .coalesce(1).write.mode("overwrite").parquet(f"{path}/params")
 
     @classmethod
@@ -231,7 +248,7 @@ class IsolationForest:
         p = spark.read.parquet(f"{path}/params").first()
         nodes = spark.read.parquet(f"{path}/nodes").toPandas().sort_values(["tree_id", "node_id"])
         return cls(json.loads(p["features"]), nodes.reset_index(drop=True), p["n_estimators"], p["sample_size"],
-                   p["max_depth"], p["seed"], p["contamination"], p["offset"], p["training_rows"])
+                   p["max_depth"], p["seed"], p["contamination"], p["offset"], p["training_rows"], p["feature_set"])
 
     def summary(self, spark: SparkSession, flagged_rows: int) -> DataFrame:
         row = [("success", len(self.features), self.n_estimators, self.training_rows, self.offset, flagged_rows)]

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netspend.operators import detection, quantiles, windows
-from netspend.operators.features import Preprocessor
+from netspend.operators.features import SCALED_COLUMNS, Preprocessor
 from netspend.operators.forest import IsolationForest
 from netspend.plans.billing import load_daily_costs
 from netspend.plans.sqltext import daily_costs_cte
@@ -251,7 +251,7 @@ def run_forest_training_job(spark: SparkSession, root: str, n_estimators: int =
     row (as JSON); returns the summary."""
     checkpoint_root(spark)
     matrix = spark.read.parquet(f"{root}/features")
-    features = [c for c in matrix.columns if c.startswith("f_")]
+    features = Preprocessor.load(spark, f"{root}/model/preprocessor").feature_names()
     forest = IsolationForest.fit(matrix, features, n_estimators, contamination, seed)
     raw = forest.raw_scores(matrix).checkpoint(eager=True)
     forest.calibrate_from(raw)
@@ -286,6 +286,34 @@ def detection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return detection.detection_summary(score_daily_costs(spark, tables_dir))
 
 
+def run_detector_sensitivity(spark: SparkSession, costs: DataFrame, report_path: str, test_days: int = 7,
+                             spike_factors: tuple[int, ...] = (1, 5, 20)) -> DataFrame:
+    """Fit the detector without the latest ``test_days`` dates, then score their rows as they
+    are and with costs and usage multiplied; the counts are stored as JSON and returned."""
+    costs = costs.where("usage_date is not null").checkpoint(eager=True)
+    dates = costs.select("usage_date").distinct().orderBy(F.desc("usage_date")).limit(test_days)
+    first = F.lit(dates.agg(F.min("usage_date")).first()[0])
+    training, test = costs.where(F.col("usage_date") < first), costs.where(F.col("usage_date") >= first)
+    prep, forest, _, _ = fit_model(training)
+    spiked = test.withColumn("spike_factor", F.explode(F.array(*map(F.lit, spike_factors)))).withColumns(
+        {c: F.col(c) * F.col("spike_factor") for c in SCALED_COLUMNS})
+    report = forest.score(prep.transform(spiked)).groupBy("spike_factor").agg(
+        F.lit(training.count()).cast("long").alias("training_rows"), F.count("*").alias("test_rows"),
+        F.sum("is_anomaly").alias("flagged_rows"), F.avg("is_anomaly").alias("flagged_share"))
+    report.coalesce(1).write.mode("overwrite").json(report_path)
+    return spark.read.schema(report.schema).json(report_path)
+
+
+def detector_sensitivity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many rows of the last seven days the detector flags, with and without planted spikes."""
+    return run_detector_sensitivity(spark, load_daily_costs(spark, tables_dir), new_work_dir(spark, "detector-sensitivity"))
+
+
+def anomaly_rate_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily share of flagged daily-cost rows and its distance from the calibrated share."""
+    return detection.anomaly_rates(score_daily_costs(spark, tables_dir), CONTAMINATION)
+
+
 def run_hourly_detection(spark: SparkSession, root: str, run_time: dt.datetime) -> DataFrame:
     """Score the latest feature snapshot with the stored model and store the
     anomaly events once, before anything routes them; returns the events.

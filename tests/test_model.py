@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from netspend.operators import quantiles, windows
-from netspend.operators.features import Preprocessor
+from netspend.operators.features import Preprocessor, with_numeric_features
 from netspend.operators.forest import IsolationForest, average_path_length
 from netspend.plans import model as plans
 from tests.compare import assert_matches_sql
@@ -70,11 +70,11 @@ def test_standardize_and_unseen_categories(spark):
                                      "resource_id string, daily_egress_cost_usd double, daily_egress_usage_amount double")
     prep = Preprocessor.fit(df)
     out = prep.transform(df).orderBy("daily_egress_cost_usd").collect()
-    assert [round(r["f_daily_egress_cost_usd"], 6) for r in out] == [-1.224745, 0.0, 1.224745]
-    assert [r["f_daily_egress_usage_amount"] for r in out] == [0.0, 0.0, 0.0]
+    assert [round(r["f_numbers"][0], 6) for r in out] == [-1.224745, 0.0, 1.224745]
+    assert [r["f_numbers"][1] for r in out] == [0.0, 0.0, 0.0] and out[0]["f_ones"] == [2, 3, 4, 5, 6]
     other = df.withColumn("service_code", F.lit("unseen"))
     enc = prep.transform(other).first()
-    assert enc["f_service_code_s"] == 0.0
+    assert enc["f_ones"] == [3, 4, 5, 6]
 
 
 def test_average_path_length():
@@ -87,7 +87,8 @@ def _planted(spark, n=3000, seed=3):
     x = rng.normal(0, 1, size=(n, 3))
     x[:5] = 12.0
     rows = [(i, *map(float, r)) for i, r in enumerate(x)]
-    return spark.createDataFrame(rows, "row_id long, f_a double, f_b double, f_c double")
+    df = spark.createDataFrame(rows, "row_id long, f_a double, f_b double, f_c double")
+    return with_numeric_features(df, exclude=("row_id",))
 
 
 def test_forest_seeded_calibrated_and_planted_extremes(spark, scratch):
@@ -97,7 +98,7 @@ def test_forest_seeded_calibrated_and_planted_extremes(spark, scratch):
     f2 = IsolationForest.fit(df, feats, n_estimators=50, seed=42)
     assert f1.nodes.equals(f2.nodes)
     f1.calibrate(df)
-    scored = f1.score(df.select(*feats, "row_id"))
+    scored = f1.score(df)
     rows = scored.orderBy("anomaly_score").limit(5).collect()
     assert sorted(r["row_id"] for r in rows) == [0, 1, 2, 3, 4]
     rate = scored.agg(F.avg("is_anomaly")).first()[0]
@@ -105,15 +106,15 @@ def test_forest_seeded_calibrated_and_planted_extremes(spark, scratch):
     f1.save(spark, f"{scratch}/forest")
     loaded = IsolationForest.load(spark, f"{scratch}/forest")
     a = {r["row_id"]: r["anomaly_score"] for r in scored.collect()}
-    b = {r["row_id"]: r["anomaly_score"] for r in loaded.score(df.select(*feats, "row_id")).collect()}
+    b = {r["row_id"]: r["anomaly_score"] for r in loaded.score(df).collect()}
     assert a == b
 
 
 def test_forest_rejects_tiny_input_and_null_features(spark):
-    one = spark.createDataFrame([(1.0,)], "f_a double")
+    one = with_numeric_features(spark.createDataFrame([(1.0,)], "f_a double"))
     with pytest.raises(ValueError):
         IsolationForest.fit(one, ["f_a"])
-    df = spark.createDataFrame([(float(i),) for i in range(50)] + [(None,)], "f_a double")
+    df = with_numeric_features(spark.createDataFrame([(float(i),) for i in range(50)] + [(None,)], "f_a double"))
     forest = IsolationForest.fit(df, ["f_a"], n_estimators=10)
     forest.calibrate(df)
     nulls = forest.score(df).filter(F.col("f_a").isNull()).first()
@@ -144,3 +145,38 @@ def test_missing_snapshot_gives_no_events(spark, scratch):
     import datetime as dt
     out = plans.run_hourly_detection(spark, f"{scratch}/nothing", dt.datetime(2026, 4, 1))
     assert out.count() == 0
+
+
+def test_training_with_many_and_similar_categories(spark, scratch):
+    """Names that differ in case only or hold a dot, and 5,000 of them."""
+    import datetime as dt
+    names = ["AmazonEC2", "amazonec2", "x.y", "x`y", None, *(f"service {i}" for i in range(5000))]
+    rows = [(dt.date(2026, 3, 1 + i % 9), n, "t", "r", "x", float(i % 7), 1.0) for i, n in enumerate(names)]
+    df = spark.createDataFrame(rows, "usage_date date, service_code string, usage_type string, region string, "
+                                     "resource_id string, daily_egress_cost_usd double, daily_egress_usage_amount double")
+    prep, forest, labelled, _ = plans.fit_model(df, n_estimators=5)
+    assert len(prep.feature_names()) == len(names) + 2 + 2 + 7 + 1
+    assert labelled.where("anomaly_score is not null").count() == len(names)
+    prep.save(spark, f"{scratch}/prep")
+    loaded = Preprocessor.load(spark, f"{scratch}/prep")
+    first = {r["service_code"]: prep.feature_names()[r["f_ones"][0]] for r in loaded.transform(df.limit(5)).collect()}
+    assert first == {n: f"f_service_code_{'null' if n is None else n}" for n in names[:5]}
+    with pytest.raises(ValueError):
+        forest.score(Preprocessor.fit(df.limit(5)).transform(df))
+
+
+def test_detector_sensitivity(spark, sf001):
+    rows = {r["spike_factor"]: r for r in plans.detector_sensitivity_job(spark, sf001).collect()}
+    dated = plans.load_daily_costs(spark, sf001).where("usage_date is not null")
+    last = sorted(r[0] for r in dated.select("usage_date").distinct().collect())[-7]
+    assert sorted(rows) == [1, 5, 20] and rows[20]["flagged_rows"] > rows[1]["flagged_rows"]
+    for r in rows.values():
+        assert (r["training_rows"], r["test_rows"]) == (dated.where(F.col("usage_date") < last).count(),
+                                                        dated.where(F.col("usage_date") >= last).count())
+        assert r["flagged_share"] == r["flagged_rows"] / r["test_rows"]
+
+
+def test_anomaly_rates_add_up(spark, sf001):
+    daily = plans.anomaly_rate_trend(spark, sf001).agg(F.sum("rows_scored"), F.sum("anomalies_found")).first()
+    total = plans.detection_summary(spark, sf001).first()
+    assert tuple(daily) == (total["rows_scored"], total["anomalies_found"])
