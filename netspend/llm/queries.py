@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from netspend.llm import (
     exact_dedup, language_model, near_dedup, neighbours, packing, passages, secret_examples, secrets, segmentations,
-    token_counts, token_files, toxicity,
+    token_files, toxicity,
 )
 from netspend.llm.common import load
 from netspend.session import new_work_dir
@@ -97,18 +97,6 @@ def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) ->
     return passages.drop_repeated_passages(load(spark, tables_dir, "documents"))
 
 
-def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Token totals of the corpus after two batches: all documents are added,
-    then those that exact deduplication drops are deleted."""
-    docs, store = load(spark, tables_dir, "documents"), new_work_dir(spark, "token-counts")
-    tokenizer, version = vocabulary_file("byte_bpe_50k.json"), "byte_bpe_50k"
-    dropped = exact_dedup.mark_copies(docs.select("doc_id", "text")).where("not kept").select("doc_id")
-    token_counts.create_store(spark, store)
-    token_counts.apply_changes(store, 1, docs, dropped.limit(0), tokenizer, version)
-    token_counts.apply_changes(store, 2, docs.limit(0), dropped, tokenizer, version)
-    return token_counts.totals(spark, store)
-
-
 def sampled_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two different segmentations of every document, as subword regularisation uses them."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:

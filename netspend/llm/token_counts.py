@@ -66,7 +66,8 @@ def apply_changes(store: str, batch: int, upserts: DataFrame, deletes: DataFrame
                   version: str) -> bool:
     """Commit one batch: ``upserts`` (``doc_id``, ``text``, ``source``, ``lang``)
     are new or revised documents, ``deletes`` (``doc_id``) go. Batches come in
-    ascending order. Returns False if the batch was committed before.
+    ascending order. Returns False if the batch was committed before. Counts by
+    another tokenizer ``version`` stay as they are, also those of deleted documents.
 
     NULL texts count 0 tokens; NULL sources and languages are groups of their
     own. Rows without doc_id are left out, as are deletes of unknown documents.
@@ -84,11 +85,13 @@ def apply_changes(store: str, batch: int, upserts: DataFrame, deletes: DataFrame
         F.min(F.struct(*KEYS, "tokens")).alias("x")).select("doc_id", "x.*")
     gone = deletes.select("doc_id").where("doc_id is not null").distinct().join(
         upserts.select("doc_id"), "doc_id", "left_anti").select(
-        "doc_id", *[F.lit(None).cast("string").alias(k) for k in KEYS], F.lit(None).cast("long").alias("tokens"))
+        "doc_id", *[F.lit(None).cast("string").alias(k) for k in KEYS[:2]], F.lit(version).alias("tokenizer"),
+        F.lit(None).cast("long").alias("tokens"))
     append(new.unionByName(gone), "entries")
     entries = spark.read.schema(SCHEMAS["entries"]).parquet(f"{store}/entries")
     now = entries.where((F.col("batch") == batch) & (F.col("attempt") == attempt))
-    old = _read(spark, store, "entries").join(now.select("doc_id"), "doc_id", "left_semi").groupBy("doc_id").agg(
+    counted = ["doc_id", "tokenizer"]
+    old = _read(spark, store, "entries").join(now.select(*counted), counted, "left_semi").groupBy(*counted).agg(
         F.max_by(F.struct(*KEYS, "tokens"), "batch").alias("x")).select("x.*")
     signed = now.select(*KEYS, "tokens", F.lit(1).alias("sign")).unionByName(old.withColumn("sign", F.lit(-1)))
     append(signed.where("tokens is not null").groupBy(*KEYS).agg(

@@ -16,14 +16,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from netspend.llm.common import slices
 
-#: Bounds of the sample that the model is fitted on: labelled documents, and characters in one.
-SAMPLE_DOCUMENTS = 8_000
-SAMPLE_CHARS = 20_000
+#: Bounds of the sample that the model is fitted on: labelled documents, and characters in all of them.
+SAMPLE_DOCUMENTS, SAMPLE_CHARS = 8_000, 40_000_000
 #: Words and word beginnings in the model, and in how many documents each occurs at least.
 FEATURES = 4_000
 MIN_DOCUMENTS = 5
@@ -62,12 +61,15 @@ class ToxicityModel:
 
 def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit to ``labels`` (``doc_id``, ``toxic`` 0 or 1) of ``docs`` (``doc_id``,
-    ``text``). A fixed pseudo-random sample of bounded size is used. Rows
-    with a NULL are left out. Without any toxic example every score is near 0."""
-    chosen = labels.select("doc_id", "toxic").dropna().orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
-    sample = docs.select("doc_id", "text").where(F.length("text") <= SAMPLE_CHARS).join(
-        F.broadcast(chosen), "doc_id").select("text", F.col("toxic").cast("double").alias("toxic"))
-    rows = sample.toArrow()
+    ``text``). A fixed pseudo-random sample of whole documents is used, short and
+    long ones alike; it ends early where their texts exceed the bound. Rows with a NULL are
+    left out; each row that repeats a doc_id counts. Without any toxic example every score is near 0."""
+    order = [F.xxhash64("doc_id"), "doc_id"]
+    chosen = labels.select("doc_id", "toxic").dropna().orderBy(*order).limit(SAMPLE_DOCUMENTS)
+    before = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    sample = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id").withColumn(
+        "before", F.coalesce(F.sum(F.length("text")).over(before), F.lit(0))).where(F.col("before") < SAMPLE_CHARS)
+    rows = sample.select("text", F.col("toxic").cast("double").alias("toxic")).toArrow()
     return _fit(rows["text"], rows["toxic"].to_numpy())
 
 
