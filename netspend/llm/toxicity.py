@@ -31,6 +31,8 @@ STEPS = 200
 #: Sentences that a step of the fit looks at together.
 BLOCK_SENTENCES = 50_000
 CACHED_WORDS = 300_000
+#: Text that is judged at once.
+TEXT_BYTES = 1 << 20
 
 SENTENCE = re.compile(r"[^.!?\n]+")
 WORD = re.compile(r"[^\W\d_]+")
@@ -179,7 +181,7 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weight, bias = shared.value.word_weights().__getitem__, shared.value.bias
-        for batch in slices(batches, 1):
+        for batch in slices(batches, 1, TEXT_BYTES):
             scores, offending = _judge(batch.column(1), weight, bias)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64()),
                                               pa.array(offending, spans)], ["doc_id", "score", "offending"])
@@ -195,7 +197,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weight, bias = shared.value.word_weights().__getitem__, shared.value.bias
-        for batch in slices(batches, text):
+        for batch in slices(batches, text, TEXT_BYTES):
             scores, _ = _judge(batch.column(text), weight, bias)
             yield batch.filter(pa.array(np.array(scores) < threshold))
 
