@@ -13,13 +13,24 @@ Work is linear in items plus k per incident.
 
 from __future__ import annotations
 
+import json
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from netspend.functions.parsing import SECONDS_PER_DAY, utc_date
 from netspend.operators.joins import broadcast_if_small
 
 
+# Functions of this module run inside Python workers; pickling them by value
+# means executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def with_resource_parts(incidents: DataFrame) -> DataFrame:
     """Add bucket_name, resource_name, resource_type and lookup_name.
 
@@ -157,11 +168,17 @@ def context_bounds(t: Column, lookback_seconds: int = 86400, days_before: int =
                     F.date_format(day, "yyyy-MM-dd").alias("day_text"))
 
 
-def details_json(col: Column) -> Column:
-    """A JSON object re-rendered indented, one top-level field per line (NULL
-    fields kept, nested values as compact JSON); other text as given."""
-    fields = F.from_json(col, "map<string,variant>")
-    return F.coalesce(F.to_json(fields, {"pretty": "true"}), col)
+@F.pandas_udf(StringType())
+def details_json(texts: pd.Series) -> pd.Series:
+    """A JSON object re-rendered indented, nested values too; other text as given.
+    Spark indents only what has a declared type, and details may have any fields."""
+    def indented(text: str | None) -> str | None:
+        try:
+            value = json.loads(text) if text else None
+        except ValueError:
+            return text
+        return json.dumps(value, indent=2, separators=(",", " : "), ensure_ascii=False) if isinstance(value, dict) else text
+    return texts.map(indented)
 
 
 def audit_context(incidents: DataFrame, audit: DataFrame, k: int = 5, lookback_seconds: int = 86400) -> DataFrame:
@@ -324,7 +341,7 @@ def render_prompts(incidents: DataFrame, context_text: DataFrame, template: str
     """Fill the template per incident with type, resource, cost, details and context.
 
     Defaults: type 'EgressCostSpike', resource and cost 'N/A', details '{}'.
-    Details are re-rendered as indented JSON through the VARIANT type.
+    Details are re-rendered as indented JSON.
     """
     values = {
         "anomaly_type": F.coalesce(F.col("anomaly_type"), F.lit("EgressCostSpike")),

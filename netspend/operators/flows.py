@@ -76,6 +76,16 @@ def hourly_egress_flows(flows: DataFrame, require_private_source: bool = False,
     return _hourly(egress_flow_records(flows, require_private_source, private_cidrs))
 
 
+def outbound_records(flows: DataFrame) -> DataFrame:
+    """Outbound flow records in the columns of the hourly rows. Reports over fewer keys sum
+    these at once, instead of summing by all nine keys first."""
+    return egress_flow_records(flows).select(
+        "flow_date", "flow_hour", F.col("srcaddr").alias("source_ip"), F.col("dstaddr").alias("destination_ip"),
+        F.col("dstport").alias("destination_port"), "protocol", "vpc_id", "instance_id",
+        F.col("interface_id").alias("network_interface_id"), F.col("bytes").alias("total_egress_bytes"),
+        F.col("packets").alias("total_egress_packets"), F.lit(1).cast("long").alias("flow_count"))
+
+
 def with_run_time(df: DataFrame, run_time: dt.datetime) -> DataFrame:
     """Stamp rows with the run's start, truncated to the second."""
     return df.withColumn("processing_timestamp",

@@ -51,7 +51,7 @@ def with_daily_traffic(costs: DataFrame, hourly: DataFrame) -> DataFrame:
                   F.sum("total_egress_packets").alias("day_egress_packets"),
                   F.sum("flow_count").alias("day_flow_count")))
     joined = costs.select(*DAILY_COST_COLUMNS).join(
-        daily, costs["usage_date"] == daily["flow_date"], "left")
+        F.broadcast(daily), costs["usage_date"] == daily["flow_date"], "left")
     return joined.select(*DAILY_COST_COLUMNS, "day_egress_bytes", "day_egress_packets", "day_flow_count")
 
 

@@ -23,6 +23,11 @@ def load_hourly_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flows.hourly_egress_flows(read_table(spark, tables_dir, "flow_records"))
 
 
+def load_outbound_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outbound records of ``flow_records``, for reports that sum over fewer keys than the hourly flows."""
+    return flows.outbound_records(read_table(spark, tables_dir, "flow_records"))
+
+
 def newest_flow_time(records: DataFrame) -> dt.datetime:
     """End time of the newest flow record, the default run time of the flow job."""
     value = records.agg(F.max("end")).first()[0]
@@ -86,7 +91,7 @@ FROM n"""
 
 def hourly_bytes_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outbound bytes per hour."""
-    return reports.hourly_bytes_trend(load_hourly_flows(spark, tables_dir))
+    return reports.hourly_bytes_trend(load_outbound_records(spark, tables_dir))
 
 
 HOURLY_BYTES_TREND_SQL = f"""
@@ -98,7 +103,7 @@ FROM hourly GROUP BY flow_date, flow_hour"""
 
 def top_destinations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten destinations receiving the most outbound bytes."""
-    return reports.top_destinations(load_hourly_flows(spark, tables_dir))
+    return reports.top_destinations(load_outbound_records(spark, tables_dir))
 
 
 TOP_DESTINATIONS_SQL = f"""
@@ -111,7 +116,7 @@ FROM t ORDER BY total_egress_bytes DESC, destination_ip LIMIT 10"""
 
 def traffic_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outbound traffic profile per source address."""
-    return reports.traffic_by_source(load_hourly_flows(spark, tables_dir))
+    return reports.traffic_by_source(load_outbound_records(spark, tables_dir))
 
 
 def _traffic_sql(keys: str, distinct: str = "") -> str:
@@ -130,7 +135,7 @@ TRAFFIC_BY_SOURCE_SQL = _traffic_sql("source_ip", "destination_ip") .replace(
 
 def traffic_by_destination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outbound traffic profile per destination address."""
-    return reports.traffic_by_destination(load_hourly_flows(spark, tables_dir))
+    return reports.traffic_by_destination(load_outbound_records(spark, tables_dir))
 
 
 TRAFFIC_BY_DESTINATION_SQL = _traffic_sql("destination_ip", "source_ip").replace(
@@ -139,7 +144,7 @@ TRAFFIC_BY_DESTINATION_SQL = _traffic_sql("destination_ip", "source_ip").replace
 
 def traffic_by_port(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outbound traffic profile per destination port and protocol."""
-    return reports.traffic_by_port(load_hourly_flows(spark, tables_dir))
+    return reports.traffic_by_port(load_outbound_records(spark, tables_dir))
 
 
 TRAFFIC_BY_PORT_SQL = _traffic_sql("destination_port, protocol")
@@ -229,7 +234,7 @@ FROM daily d LEFT JOIN hourly h ON d.usage_date = h.flow_date"""
 def daily_traffic_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each daily cost row with that day's total outbound bytes, packets and records."""
     return joins.with_daily_traffic(load_daily_costs(spark, tables_dir),
-                                    load_hourly_flows(spark, tables_dir))
+                                    load_outbound_records(spark, tables_dir))
 
 
 DAILY_TRAFFIC_FEATURES_SQL = f"""
@@ -244,7 +249,7 @@ FROM daily d LEFT JOIN t ON d.usage_date = t.flow_date"""
 def instance_cost_and_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per instance and day, egress cost beside outbound bytes."""
     return joins.instance_cost_and_traffic(load_daily_costs(spark, tables_dir),
-                                           load_hourly_flows(spark, tables_dir))
+                                           load_outbound_records(spark, tables_dir))
 
 
 INSTANCE_COST_AND_TRAFFIC_SQL = f"""

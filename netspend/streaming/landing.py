@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from netspend.sources.schemas import FLOW_RECORDS
@@ -29,6 +30,19 @@ def _landed(spark: SparkSession, target: str, batch_id: int) -> bool:
     return found is not None and len(found) > 0
 
 
+def _day_of(spark: SparkSession, target: str, batch_id: int, today: str) -> str:
+    """The day folder of a batch. It is noted before the batch is written, so that a batch
+    which broke off is written to the same place again, also after midnight."""
+    path = f"{target}/_days/batch-{batch_id}"
+    try:
+        noted = spark.read.schema("day string").json(path).first()
+    except AnalysisException:
+        noted = None  # a new batch
+    if noted is None:
+        spark.createDataFrame([(today,)], "day string").coalesce(1).write.mode("overwrite").json(path)
+    return noted["day"] if noted else today
+
+
 def land_flow_stream(spark: SparkSession, source_dir: str, target: str, checkpoint: str,
                      file_glob: str | None = None, processing_time: str | None = LANDING_INTERVAL,
                      clock: Callable[[], dt.datetime] = lambda: dt.datetime.now(dt.timezone.utc)):
@@ -40,7 +54,7 @@ def land_flow_stream(spark: SparkSession, source_dir: str, target: str, checkpoi
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         if _landed(spark, target, batch_id):
             return
-        day = clock().strftime("%Y/%m/%d")
+        day = _day_of(spark, target, batch_id, clock().strftime("%Y/%m/%d"))
         batch.write.mode("overwrite").option("compression", "gzip").json(f"{target}/{day}/batch-{batch_id}")
 
     return run_available(stream, on_batch, checkpoint, processing_time)

@@ -54,6 +54,9 @@ def test_context_bounds_and_details(spark):
     assert r["b"]["day_text"] == "2026-03-10" and r["b"]["first_cost_day"] == dt.date(2026, 3, 8)
     assert r["b"]["lookback_start"] == dt.datetime(2026, 3, 9, 5, 0)
     assert r["j"] == '{\n  "a" : 1,\n  "b" : null\n}'
+    texts = spark.createDataFrame([('{"a": {"b": [1, "é"]}}',), ("not {json",), ("[1]",), (None,)], "d string")
+    got = [r[0] for r in texts.select(context.details_json(F.col("d"))).collect()]
+    assert got == ['{\n  "a" : {\n    "b" : [\n      1,\n      "é"\n    ]\n  }\n}', "not {json", "[1]", None]
 
 
 def test_detect_anomalies_composes_detection(spark):

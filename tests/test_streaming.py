@@ -2,6 +2,7 @@
 and restarts add nothing."""
 
 import datetime as dt
+import pathlib
 
 from pyspark.sql import functions as F
 
@@ -71,6 +72,20 @@ def test_landing_keeps_every_record_once_across_restarts(spark, sf0001, scratch)
     assert all(p.endswith(".gz") for p in out.inputFiles())
 
 
+def test_broken_landing_is_replayed_into_its_own_day(spark, sf0001, scratch):
+    recs = read_table(spark, sf0001, "flow_records")
+    _split(recs, f"{scratch}/src", 1)
+    for checkpoint, now in (("a", dt.datetime(2026, 3, 9, 23, 59)), ("b", dt.datetime(2026, 3, 10, 0, 1))):
+        landing.land_flow_stream(spark, f"{scratch}/src", f"{scratch}/landed", f"{scratch}/{checkpoint}",
+                                 processing_time=None, clock=lambda: now)
+        # as if the commit had broken off: records are there, the mark of success is not
+        marks = [p for p in pathlib.Path(f"{scratch}/landed/2026").rglob("*_SUCCESS*")]
+        assert marks
+        for mark in marks:
+            mark.unlink()
+    assert landing.read_landed(spark, f"{scratch}/landed").count() == recs.count()
+
+
 def _with_closing_flow(spark, recs, folder, delay_days):
     # Made up for the test: an accepted record far after the data, to move the watermark.
     last = recs.agg(F.max("start")).first()[0]
