@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +25,15 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_memory() -> None:
+    """Give memory that is free again back to the system: worker processes live on
+    and would keep it from the tasks after this one."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None) if sys.platform == "linux" else None
+    if trim:
+        trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], text: int, max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that column number ``text`` holds about ``max_bytes``
     in each; one longer text makes a slice of its own."""

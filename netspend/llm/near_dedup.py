@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from netspend.llm.common import runs, slices, stored
+from netspend.llm.common import free_memory, runs, slices, stored
 from netspend.llm.components import components
 
 WORDS = 5
@@ -119,6 +119,7 @@ def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
             pa.array([row.tobytes() for row in sketches], pa.binary()),
         ], ["doc_id", "n_shingles", "set_id", "sketch"])
+    free_memory()
 
 
 def _slot(doc_id: str = "doc_id") -> Column:
@@ -142,6 +143,7 @@ def _sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
             flat, counts = shingle_hashes(batch.column(1))
             found = [np.unique(flat[e - c:e]).tobytes() for c, e in zip(counts, np.cumsum(counts))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["doc_id", "shingles"])
+        free_memory()
 
     return docs.select("doc_id", "text", _slot().alias("slot")).mapInArrow(sets, "doc_id long, shingles binary")
 
@@ -205,6 +207,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = table["shingles"]
         for others, least in connected(ids, [np.frombuffer(shingles[int(i)].as_py(), np.uint64) for i in first]):
             yield pa.RecordBatch.from_arrays([pa.array(others), pa.array(np.full(len(others), least))], ["a", "b"])
+    free_memory()
 
 
 def _links(members: DataFrame, texts: DataFrame, docs: DataFrame) -> DataFrame:

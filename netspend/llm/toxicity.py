@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from netspend.llm.common import slices
+from netspend.llm.common import free_memory, slices
 
 #: Bounds of the sample that the model is fitted on: labelled documents, and characters in all of them.
 SAMPLE_DOCUMENTS, SAMPLE_CHARS = 8_000, 40_000_000
@@ -185,6 +185,8 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             scores, offending = _judge(batch.column(1), weight, bias)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64()),
                                               pa.array(offending, spans)], ["doc_id", "score", "offending"])
+        del weight
+        free_memory()
 
     return docs.select("doc_id", "text").mapInArrow(
         scored, "doc_id long, score double, offending array<struct<start: long, end: long, score: double>>")
@@ -200,5 +202,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
         for batch in slices(batches, text, TEXT_BYTES):
             scores, _ = _judge(batch.column(text), weight, bias)
             yield batch.filter(pa.array(np.array(scores) < threshold))
+        del weight
+        free_memory()
 
     return docs.mapInArrow(clean, docs.schema)
