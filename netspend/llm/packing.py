@@ -25,17 +25,19 @@ from pyspark.sql import functions as F
 from netspend.llm.common import slices, stored
 from netspend.llm.tokens import encoder, with_end
 
+#: Text that is encoded at once. Less takes less memory and more time.
+TEXT_BYTES = 4 << 20
 PIECES = "doc_id long, piece int, start long, length int, ids_crc32 long, part int, rank_in_part long"
 
 
-def pieces(docs: DataFrame, tokenizer_json: str, end_id: int, capacity: int) -> DataFrame:
+def pieces(docs: DataFrame, tokenizer_json: str, end_id: int, capacity: int, text_bytes: int = TEXT_BYTES) -> DataFrame:
     """Encode ``docs`` (``doc_id``, ``text``), close each with ``end_id`` and
     cut those over ``capacity`` tokens; then only the first piece is shorter."""
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(capacity + 1, np.int64)
-        for batch in slices(batches, 1, 4 << 20):
+        for batch in slices(batches, 1, text_bytes):
             ids, bounds = with_end(*encoder(shared.value).encode(batch.column(1)), end_id)
             ids, sizes = ids.astype("<u4", copy=False), np.diff(bounds)
             n = -(-sizes // capacity)
@@ -92,14 +94,14 @@ def match(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, in
     return places
 
 
-def pack(docs: DataFrame, tokenizer_json: str, end_id: int, capacity: int) -> DataFrame:
+def pack(docs: DataFrame, tokenizer_json: str, end_id: int, capacity: int, text_bytes: int = TEXT_BYTES) -> DataFrame:
     """The place of every piece of ``docs``: ``doc_id``, ``piece``, ``start`` in
     the document's ids, ``length``, ``ids_crc32``, ``sequence_id`` and ``offset``.
 
     NULL and empty texts have only the closing id. Rows without doc_id and
     rows that repeat one are packed like others. No rows give no sequences.
     """
-    cut = stored(pieces(docs, tokenizer_json, end_id, capacity), "pieces")
+    cut = stored(pieces(docs, tokenizer_json, end_id, capacity, text_bytes), "pieces")
     parts = stored(cut.groupBy("length", "part").agg(F.count("*").alias("n")), "piece-counts")
     earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     before = parts.select("length", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))

@@ -76,9 +76,9 @@ def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_files.token_index(spark, path)
 
 
-def pack_documents(docs: DataFrame) -> DataFrame:
+def pack_documents(docs: DataFrame, text_bytes: int = packing.TEXT_BYTES) -> DataFrame:
     """Sequences of 1,024 tokens, with documents closed by id 2."""
-    return packing.pack(docs, vocabulary_file("byte_bpe_50k.json"), end_id=2, capacity=1024)
+    return packing.pack(docs, vocabulary_file("byte_bpe_50k.json"), end_id=2, capacity=1024, text_bytes=text_bytes)
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
