@@ -35,8 +35,9 @@ def secret_values(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every document's tokens in the training sequences."""
-    return queries.pack_documents(docs)
+    """The place of every document's tokens in the training sequences. Executors
+    still hold memory of the earlier stages, so less text is encoded at once."""
+    return queries.pack_documents(docs, text_bytes=2 << 20)
 
 
 STAGES = [
