@@ -9,8 +9,9 @@ Nodes that have become small are compared exhaustively: first on sketches of the
 sets, which travel to every node, then, for documents whose sketches agree, on
 the full sets. Groups that several trees find are compared in full only once.
 
-Documents of equal sets are joined beforehand. A large node that no longer
-shrinks holds documents that are nearly all alike: it is compared in blocks with
+Documents of equal sets are joined beforehand. Large nodes branch by functions that
+their path hasn't used, so documents that only share a template part again. A large
+node whose documents are nearly all alike can't shrink: it is compared in blocks with
 one common document, and what stays unconnected with every block.
 """
 
@@ -37,10 +38,12 @@ FUNCTIONS = 32
 ALIKE = 11
 #: Size of a small node, and of a block of a dense one, in shingles (8 bytes each) and in documents.
 NODE_SHINGLES, NODE_DOCUMENTS = 2_000_000, 4000
-#: Bits of the map that tells which sets are compared (2 MB), and those that Spark's bitmap functions hold in one value.
-SLOTS, PART = 1 << 24, 1 << 15
-#: A child with more than this share of a large parent's shingles is not branched further.
-DENSE = 0.7
+#: Bits for each document of the map that tells which sets are compared, the most bits it
+#: has (16 MB), and those that Spark's bitmap functions hold in one value.
+SLOTS_EACH, MOST_SLOTS, PART = 16, 1 << 27, 1 << 15
+#: Documents are close if they agree on this share of the functions their node has not used;
+#: a large node is not branched further if this share of it is close to its first document.
+CLOSE, DENSE = 0.625, 0.8
 #: Text that is hashed at once; the arrays for it take some 35 times as much.
 TEXT_BYTES = 1 << 20
 #: Unconnected documents of a dense node that are compared with its blocks at once.
@@ -122,16 +125,14 @@ def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     free_memory()
 
 
-def _slot(doc_id: str = "doc_id") -> Column:
-    return F.pmod(F.xxhash64(doc_id), F.lit(SLOTS))
-
-
 def _sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The shingle sets of the documents in ``ids`` and of a few others. The ids go
-    to all tasks as bits of a map of fixed size, so that no text is shuffled."""
-    parts = ids.select(_slot().alias("slot")).groupBy(F.expr(f"slot div {PART}").alias("part")).agg(
+    to all tasks as bits of a map, so that no text is shuffled."""
+    slots = min(MOST_SLOTS, max(PART, 1 << (SLOTS_EACH * ids.count()).bit_length()))
+    slot_of = F.pmod(F.xxhash64("doc_id"), F.lit(slots)).alias("slot")
+    parts = ids.select(slot_of).groupBy(F.expr(f"slot div {PART}").alias("part")).agg(
         F.bitmap_construct_agg(F.col("slot") % PART).alias("bits")).collect()
-    bits = np.zeros((SLOTS // PART, PART // 8), np.uint8)
+    bits = np.zeros((slots // PART, PART // 8), np.uint8)
     for part in parts:
         bits[part["part"]] = np.frombuffer(part["bits"], np.uint8)
     shared = docs.sparkSession.sparkContext.broadcast(bits.ravel())
@@ -145,7 +146,7 @@ def _sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["doc_id", "shingles"])
         free_memory()
 
-    return docs.select("doc_id", "text", _slot().alias("slot")).mapInArrow(sets, "doc_id long, shingles binary")
+    return docs.select("doc_id", "text", slot_of).mapInArrow(sets, "doc_id long, shingles binary")
 
 
 def groups(sketches: np.ndarray, confirm: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[np.ndarray]:
@@ -219,26 +220,42 @@ def _links(members: DataFrame, texts: DataFrame, docs: DataFrame) -> DataFrame:
         "node").mapInArrow(_compare, "a long, b long")
 
 
+def _dense(rows: DataFrame) -> DataFrame:
+    """Of the large nodes in ``rows``, those whose documents are nearly all close to the first one."""
+    first = rows.where("doc_id = pivot").select("node", F.col("sketch").alias("common")).dropDuplicates(["node"])
+    agreed = F.expr(f"size(filter(sequence(0, {FUNCTIONS - 1}), "
+                    "k -> substring(sketch, 4 * k + 1, 4) = substring(common, 4 * k + 1, 4)))")
+    n_used = F.bit_count("used")
+    close = agreed - n_used >= CLOSE * (FUNCTIONS - n_used)
+    return rows.join(first, "node").groupBy("node").agg(F.avg(close.cast("int")).alias("share")).where(
+        F.col("share") >= DENSE).select("node")
+
+
 def _leaves(texts: DataFrame) -> DataFrame:
     """Nodes at which branching ends: (node, doc_id, blocks, pivot).
     blocks is over 1 for large nodes of documents that are nearly all alike."""
-    chosen = F.expr("substring(sketch, 4 * k + 1, 4)")
+    chosen, sketches = F.expr("substring(sketch, 4 * k + 1, 4)"), texts.select("doc_id", "sketch")
+    used = F.expr("shiftleft(1L, k)")
     level = texts.select("doc_id", "n_shingles", "sketch", F.explode(F.sequence(F.lit(0), F.lit(ROOTS - 1))).alias(
-        "k")).select("doc_id", "n_shingles", F.xxhash64("k", chosen).alias("node"), F.lit(None).cast("long").alias("above"))
+        "k")).select("doc_id", "n_shingles", F.xxhash64("k", chosen).alias("node"), used.alias("used"))
+    unused = f"filter(sequence(0, {FUNCTIONS - 1}), k -> shiftright(used, k) % 2 = 0)"
+    choice = F.expr(f"slice(array_sort(transform({unused}, k -> struct(xxhash64(node, k) AS h, k))), 1, {BRANCHES}).k")
     ended = []
     while True:
         sizes = level.groupBy("node").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"),
                                           F.min("doc_id").alias("pivot")).where("n > 1")
         level = stored(level.join(sizes, "node"), "nodes")
-        end = ((F.col("size") <= NODE_SHINGLES) & (F.col("n") <= NODE_DOCUMENTS)) | (F.col("n") == 2) | F.coalesce(
-            F.col("size") > DENSE * F.col("above"), F.lit(False))
+        end = ((F.col("size") <= NODE_SHINGLES) & (F.col("n") <= NODE_DOCUMENTS)) | (F.col("n") == 2) | (
+            F.bit_count("used") == FUNCTIONS)
         ended.append(level.where(end))
         large = level.where(~end)
         if large.isEmpty():
             break
-        choice = F.explode(F.array(*[F.pmod(F.xxhash64("node", F.lit(k)), F.lit(FUNCTIONS)) for k in range(BRANCHES)]))
-        level = large.join(texts.select("doc_id", "sketch"), "doc_id").withColumn("k", choice).select(
-            "doc_id", "n_shingles", F.xxhash64("node", "k", chosen).alias("node"), F.col("size").alias("above"))
+        large = stored(large.join(sketches, "doc_id"), "large-nodes")
+        dense = stored(_dense(large), "dense")
+        ended.append(large.join(dense, "node", "left_semi").select(*level.columns))
+        level = large.join(dense, "node", "left_anti").withColumn("k", F.explode(choice)).select(
+            "doc_id", "n_shingles", F.xxhash64("node", "k", chosen).alias("node"), F.col("used").bitwiseOR(used).alias("used"))
     out = ended[0]
     for more in ended[1:]:
         out = out.unionByName(more)
