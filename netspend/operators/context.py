@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from netspend.functions.parsing import SECONDS_PER_DAY, utc_date
+from netspend.functions.parsing import SECONDS_PER_DAY, exact_sum, parse_number, usage_date, utc_date
 from netspend.operators.joins import broadcast_if_small
 
 
@@ -219,6 +219,24 @@ def cost_context_by_service(incidents: DataFrame, snapshot: DataFrame, days_befo
     return _one_row_per_incident(incidents, wanted.join(costs, "cost_date")).select("anomaly_id", *cols)
 
 
+def cost_context_by_resource(incidents: DataFrame, day_totals: DataFrame, cost_lines: DataFrame) -> DataFrame:
+    """The daily cost of the incident's resource beside the total, for the days of :func:`cost_context`.
+
+    Names are split on both sides, so a bare id and the full name of a resource match. Only lines of resources with
+    incidents are summed, and they are summed before the join.
+    """
+    names = with_resource_parts(incidents).select("anomaly_id", "lookup_name")
+    wanted = broadcast_if_small(names.select("lookup_name").where("lookup_name is not null").distinct())
+    lines = with_resource_parts(cost_lines.select(
+        F.col("line_item_resource_id").alias("resource_id"), usage_date("line_item_usage_start_date").alias("cost_date"),
+        parse_number("line_item_blended_cost").alias("cost")))
+    costs = lines.join(wanted, "lookup_name", "left_semi").groupBy("lookup_name", "cost_date").agg(
+        exact_sum("cost").alias("resource_cost_usd"))
+    days = cost_context(incidents, day_totals).withColumnRenamed("blended_cost_usd", "total_cost_usd")
+    return days.join(names, "anomaly_id").join(costs, ["lookup_name", "cost_date"], "left").select(
+        "anomaly_id", "cost_date", "resource_cost_usd", "total_cost_usd")
+
+
 FLOW_TIE_ORDER = ("flow_hour", "destination_ip", "destination_port", "source_ip", "protocol", "vpc_id",
                   "network_interface_id")
 

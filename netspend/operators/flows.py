@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from netspend.functions.network import PRIVATE_CIDRS, in_cidrs, ipv4_to_long, is_private_ipv4, is_public_ipv4
@@ -172,3 +172,18 @@ def unattributed_interfaces(hourly: DataFrame, interfaces: DataFrame) -> DataFra
     return (missing.groupBy("network_interface_id")
             .agg(F.count(F.lit(1)).alias("hourly_rows"), F.sum("total_egress_bytes").alias("total_egress_bytes"),
                  F.sum("flow_count").alias("flow_count")))
+
+
+def sustained_transfers(outbound: DataFrame) -> DataFrame:
+    """Runs of consecutive hours in which an interface sent data to the same destination.
+
+    ``outbound`` may be hourly flows or single records. A pair has one row for each hour before its hours are put in
+    order, so even the busiest pair is a small group.
+    """
+    pair = ["network_interface_id", "destination_ip"]
+    hour = (F.unix_date("flow_date").cast("long") * 24 + F.col("flow_hour")).alias("hour")
+    hours = outbound.groupBy(*pair, hour).agg(F.sum("total_egress_bytes").alias("bytes"), F.sum("flow_count").alias("flows"))
+    run = F.col("hour") - F.row_number().over(Window.partitionBy(*pair).orderBy("hour"))
+    return hours.withColumn("run", run).groupBy(*pair, "run").agg(
+        F.timestamp_seconds(F.min("hour") * 3600).alias("run_start"), F.count(F.lit(1)).alias("run_hours"),
+        F.sum("bytes").alias("total_egress_bytes"), F.sum("flows").alias("flow_count")).drop("run")

@@ -109,6 +109,24 @@ SELECT i.anomaly_id, d.* FROM incidents i LEFT JOIN d
   ON d.cost_date BETWEEN CAST(i.event_time AT TIME ZONE 'UTC' AS DATE) - 2 AND CAST(i.event_time AT TIME ZONE 'UTC' AS DATE)"""
 
 
+def cost_context_by_resource(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily cost of each incident's own resource beside the total, to tell its spike from an account-wide one."""
+    return context.cost_context_by_resource(_t(spark, tables_dir, "incidents"), _day_totals(spark, tables_dir),
+                                            _t(spark, tables_dir, "cost_lines"))
+
+
+def _lookup_name_sql(col: str) -> str:
+    return f"CASE WHEN contains({col}, ':::') THEN string_split({col}, ':::')[-1] ELSE string_split({col}, '/')[-1] END"
+
+
+COST_CONTEXT_BY_RESOURCE_SQL = f"""
+WITH c AS ({COST_CONTEXT_SQL}),
+r AS (SELECT {usage_date_sql('line_item_usage_start_date')} AS cost_date, {_lookup_name_sql('line_item_resource_id')} AS name,
+             {money_sum_sql('TRY_CAST(line_item_blended_cost AS DOUBLE)')} AS cost FROM cost_lines GROUP BY 1, 2)
+SELECT c.anomaly_id, c.cost_date, r.cost AS resource_cost_usd, c.blended_cost_usd AS total_cost_usd
+FROM c JOIN incidents i USING (anomaly_id) LEFT JOIN r ON r.cost_date = c.cost_date AND r.name = {_lookup_name_sql('i.resource_id')}"""
+
+
 def incident_case_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incidents on one resource that follow each other within a day, merged into one case."""
     return context.incident_cases(_t(spark, tables_dir, "incidents"))

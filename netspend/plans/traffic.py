@@ -278,3 +278,18 @@ SELECT network_interface_id, COUNT(*) AS hourly_rows, CAST(SUM(total_egress_byte
        CAST(SUM(flow_count) AS BIGINT) AS flow_count
 FROM hourly h WHERE NOT EXISTS (SELECT 1 FROM interfaces i WHERE i.interface_id = h.network_interface_id)
 GROUP BY network_interface_id"""
+
+
+def sustained_transfer_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transfers that go on hour after hour between an interface and a destination, as a retrieval loop causes."""
+    return flows.sustained_transfers(load_outbound_records(spark, tables_dir))
+
+
+SUSTAINED_TRANSFER_JOB_SQL = f"""
+WITH {hourly_cte()},
+h AS (SELECT network_interface_id, destination_ip, date_diff('day', DATE '1970-01-01', flow_date) * 24 + flow_hour AS hour,
+             SUM(total_egress_bytes) AS bytes, SUM(flow_count) AS flows FROM hourly GROUP BY 1, 2, 3),
+r AS (SELECT *, hour - ROW_NUMBER() OVER (PARTITION BY network_interface_id, destination_ip ORDER BY hour) AS run FROM h)
+SELECT network_interface_id, destination_ip, make_timestamp(CAST(MIN(hour) * 3600000000 AS BIGINT)) AS run_start,
+       COUNT(*) AS run_hours, CAST(SUM(bytes) AS BIGINT) AS total_egress_bytes, CAST(SUM(flows) AS BIGINT) AS flow_count
+FROM r GROUP BY network_interface_id, destination_ip, run"""

@@ -10,7 +10,8 @@ from netspend.sources.schemas import COST_LINES, FLOW_RECORDS
 from tests.compare import assert_matches_sql
 
 
-@pytest.mark.parametrize("name", ["gateway_cost_attribution_job", "change_cost_impact_job"])
+@pytest.mark.parametrize("name", [
+    "gateway_cost_attribution_job", "change_cost_impact_job", "flow_cost_attribution", "application_chargeback_job"])
 def test_query_matches_reference_sql(spark, sf001, odd_dir, name):
     for folder in (sf001, odd_dir):
         assert assert_matches_sql(getattr(plans, name)(spark, folder), folder, getattr(plans, name.upper() + "_SQL")) > 0
@@ -42,3 +43,15 @@ def test_cost_around_a_change(spark):
         spark.createDataFrame(costs, "usage_date date, resource_id string, daily_egress_cost_usd double")).collect()
     assert {r["change_id"]: tuple(r)[4:] for r in got} == {
         1: (7.0, 21.0, 14.0), 2: (7.0, 21.0, 14.0), 3: (None,) * 3, 4: (None,) * 3, 5: (6.0, None, -6.0), 6: (None, 7.0, 7.0)}
+
+
+def test_untagged_costs_are_shared_out(spark):
+    lines = [{"line_item_usage_account_id": a, "resource_tags_user_application": t, "line_item_unblended_cost": c,
+              "line_item_usage_type": "DataTransfer-Out-Bytes", "line_item_usage_start_date": "2026-03-01 05:00:00"}
+             for a, t, c in [("1", "a", "10"), ("1", " A ", "20"), ("1", "b", "10"), ("1", None, "5"), ("1", " ", "3"),
+                             ("2", None, "7"), ("3", "a", "-1"), ("3", None, "4"), ("4", "a", "x")]]
+    got = attribution.application_charges(
+        spark.createDataFrame([dict.fromkeys(COST_LINES.names) | r for r in lines], COST_LINES)).collect()
+    assert {tuple(r)[1:] for r in got} == {
+        ("1", "a", 30.0, 6.0, 36.0), ("1", "b", 10.0, 2.0, 12.0), ("2", None, 0.0, 7.0, 7.0),
+        ("3", "a", -1.0, 0.0, -1.0), ("3", None, 0.0, 4.0, 4.0), ("4", "a", 0.0, 0.0, 0.0)}
