@@ -293,3 +293,28 @@ r AS (SELECT *, hour - ROW_NUMBER() OVER (PARTITION BY network_interface_id, des
 SELECT network_interface_id, destination_ip, make_timestamp(CAST(MIN(hour) * 3600000000 AS BIGINT)) AS run_start,
        COUNT(*) AS run_hours, CAST(SUM(bytes) AS BIGINT) AS total_egress_bytes, CAST(SUM(flows) AS BIGINT) AS flow_count
 FROM r GROUP BY network_interface_id, destination_ip, run"""
+
+
+def egress_hotspot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Networks, from single hosts to all addresses, that receive at least a hundredth of the outbound bytes."""
+    return destinations.traffic_hotspots(load_outbound_records(spark, tables_dir))
+
+
+def _hotspot_level_sql(bits: int, longer: int | None) -> str:
+    """CTEs of one prefix length: its hotspots, and the addresses that are in none so far."""
+    network, rest = f"address - address % {1 << 32 - bits}", f"rest{longer}" if longer else "sent"
+    least = "WHERE own * 100 >= (SELECT SUM(bytes) FROM sent)" if bits else ""
+    return f"""
+hot{bits} AS (SELECT * FROM (
+  SELECT {network} AS network, {bits} AS bits, COALESCE(SUM(r.bytes), 0) AS own, SUM(s.bytes) AS whole, COUNT(r.address) AS n
+  FROM sent s LEFT JOIN {rest} r USING (address) GROUP BY 1) {least}),
+rest{bits} AS (SELECT * FROM {rest} WHERE {network} NOT IN (SELECT network FROM hot{bits}))"""
+
+
+EGRESS_HOTSPOT_JOB_SQL = f"""
+WITH {hourly_cte()},
+sent AS (SELECT {ipv4_sql('destination_ip')} AS address, SUM(total_egress_bytes) AS bytes FROM hourly GROUP BY 1),
+{",".join(_hotspot_level_sql(*level) for level in [(32, None), (24, 32), (16, 24), (8, 16), (0, 8)])}
+SELECT concat_ws('.', network // 16777216, network // 65536 % 256, network // 256 % 256, network % 256) || '/' || bits AS cidr,
+       CAST(own AS BIGINT) AS own_bytes, CAST(whole AS BIGINT) AS all_bytes, n AS own_destinations
+FROM (FROM hot32 UNION ALL FROM hot24 UNION ALL FROM hot16 UNION ALL FROM hot8 UNION ALL FROM hot0)"""

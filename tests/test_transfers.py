@@ -4,12 +4,13 @@ import datetime as dt
 
 import pytest
 
-from netspend.operators import flows
+from netspend.operators import destinations, flows
 from netspend.plans import incidents, traffic
 from tests.compare import assert_matches_sql
 
 
-@pytest.mark.parametrize("module, name", [(traffic, "sustained_transfer_job"), (incidents, "cost_context_by_resource")])
+@pytest.mark.parametrize("module, name", [
+    (traffic, "sustained_transfer_job"), (traffic, "egress_hotspot_job"), (incidents, "cost_context_by_resource")])
 def test_query_matches_reference_sql(spark, sf001, odd_dir, module, name):
     for folder in (sf001, odd_dir):
         assert assert_matches_sql(getattr(module, name)(spark, folder), folder, getattr(module, name.upper() + "_SQL")) > 0
@@ -25,3 +26,12 @@ def test_runs_cross_midnight_and_end_at_gaps(spark):
               "total_egress_bytes long, flow_count long")).selectExpr("network_interface_id", "hour(run_start)", "run_hours",
                                                                       "total_egress_bytes", "flow_count").collect()
     assert {tuple(r) for r in got} == {("e1", 22, 3, 16, 4), ("e1", 2, 1, 5, 1), (None, 22, 1, 5, 1)}
+
+
+def test_hotspots_of_every_size(spark):
+    sent = [("5.5.5.1", 300), ("5.5.5.2", 6), ("5.5.5.3", 6), ("9.1.1.1", 4), ("9.2.1.1", 7), ("7.7.7.7", 677)]
+    rows = spark.createDataFrame(sent, "destination_ip string, total_egress_bytes long")
+    assert {tuple(r) for r in destinations.traffic_hotspots(rows).collect()} == {
+        ("5.5.5.1/32", 300, 300, 1), ("7.7.7.7/32", 677, 677, 1), ("5.5.5.0/24", 12, 312, 2), ("9.0.0.0/8", 11, 11, 2),
+        ("0.0.0.0/0", 0, 1000, 0)}
+    assert destinations.traffic_hotspots(rows.limit(0)).isEmpty()
