@@ -9,8 +9,6 @@ task before the shuffle.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -86,12 +84,6 @@ def outbound_records(flows: DataFrame) -> DataFrame:
         F.col("packets").alias("total_egress_packets"), F.lit(1).cast("long").alias("flow_count"))
 
 
-def with_run_time(df: DataFrame, run_time: dt.datetime) -> DataFrame:
-    """Stamp rows with the run's start, truncated to the second."""
-    return df.withColumn("processing_timestamp",
-                         F.lit(run_time.replace(microsecond=0)).cast("timestamp"))
-
-
 def address_classes(flows: DataFrame) -> DataFrame:
     """Every distinct destination text with its record count, numeric value
     and class: 'private', 'public' or 'invalid' (not well-formed IPv4)."""

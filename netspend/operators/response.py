@@ -219,13 +219,11 @@ OUTBOX_COLUMNS = ["alert_id", "source", "severity", "subject", "message"]
 def append_alerts(spark, alerts: DataFrame, outbox_path: str) -> int:
     """Append alerts whose ``alert_id`` is not yet in the outbox; returns the
     number appended. Reruns over the same alerts add nothing."""
-    from pyspark.errors import AnalysisException
+    from netspend.sources.io import read_if_stored
     new = alerts.select(*OUTBOX_COLUMNS).dropDuplicates(["alert_id"])
-    try:
-        existing = spark.read.parquet(outbox_path).select("alert_id")
-        new = new.join(existing, "alert_id", "left_anti")
-    except AnalysisException:
-        pass
+    existing = read_if_stored(spark, outbox_path)
+    if existing is not None:
+        new = new.join(existing.select("alert_id"), "alert_id", "left_anti")
     # Materialize the new rows before writing into the folder they were
     # compared against, so a recomputation cannot see the appended files.
     from netspend.session import checkpoint_root

@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from netspend.operators import audit
-from netspend.sources.tables import read_table
+from netspend.plans import jobs
+from netspend.session import new_work_dir
+from netspend.sources.tables import read_table, table_path
 
 
 def _changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,9 +59,9 @@ def topic_policy_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def config_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All 18 rule results for every in-scope change (the job's rule table;
-    :func:`netspend.plans.jobs.run_config_audit_job` also stores verdicts)."""
-    return audit.rule_results(_changes(spark, tables_dir))
+    """All 18 rule results for every in-scope change. They are stored in a fresh folder,
+    with the verdicts per policy and plan beside them."""
+    return jobs.run_config_audit_job(spark, table_path(tables_dir, "resource_changes"), new_work_dir(spark, "config-audit"))
 
 
 def policy_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,12 +13,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netspend.operators import billing, reports
+from netspend.operators import billing, forecast, reports
 from netspend.plans import jobs
 from netspend.plans.sqltext import EGRESS_TYPES_SQL, daily_costs_cte, money_sum_sql, usage_date_sql
 from netspend.session import new_work_dir
-from netspend.sources.schemas import DAILY_COST_COLUMNS
-from netspend.sources.tables import read_table
+from netspend.sources.schemas import DAILY_COST_COLUMNS, STAMPED_DAILY_COSTS
+from netspend.sources.tables import read_table, stream_path, table_path
 
 
 def load_daily_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,11 +39,11 @@ def newest_delivery_time(cost_lines: DataFrame) -> dt.datetime:
 def billing_daily_egress_job(spark: SparkSession, tables_dir: str,
                              run_time: dt.datetime | None = None) -> DataFrame:
     """Daily egress cost and usage per date, service, usage type, region and
-    resource, stamped with the run time (the stored job output; the writing
-    job is :func:`netspend.plans.jobs.run_billing_daily_job`)."""
-    lines = read_table(spark, tables_dir, "cost_lines")
-    stamp = run_time or newest_delivery_time(lines)
-    return billing.with_processing_timestamp(billing.daily_egress_costs(lines), stamp)
+    resource, stamped with the run time, as the job stored them in a fresh folder."""
+    root = new_work_dir(spark, "daily-costs")
+    stamp = run_time or newest_delivery_time(read_table(spark, tables_dir, "cost_lines"))
+    jobs.run_billing_daily_job(spark, stream_path(tables_dir, "cost_lines"), f"{root}/table", stamp, f"{root}/checkpoint")
+    return spark.read.schema(STAMPED_DAILY_COSTS).parquet(f"{root}/table").select(*STAMPED_DAILY_COSTS.names)
 
 
 BILLING_DAILY_EGRESS_JOB_SQL = f"""
@@ -189,8 +189,9 @@ SELECT usage_date, daily_cost, CASE WHEN daily_cost > 100.0 THEN 'ALARM' ELSE 'O
 
 
 def cost_alarm_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Days on which the daily cost alarm changes state (first day included)."""
-    return billing.alarm_transitions(billing.daily_cost_alarm(read_table(spark, tables_dir, "cost_lines")))
+    """Days on which the daily cost alarm changes state (first day included), each with
+    a notice in a fresh outbox."""
+    return jobs.run_cost_alarm_job(spark, table_path(tables_dir, "cost_lines"), new_work_dir(spark, "outbox"))
 
 
 COST_ALARM_JOB_SQL = f"""
@@ -246,10 +247,8 @@ ORDER BY usage_date NULLS FIRST, service_code NULLS FIRST, usage_type NULLS FIRS
 def daily_costs_restatement(spark: SparkSession, tables_dir: str,
                             run_time: dt.datetime | None = None) -> DataFrame:
     """Daily egress costs counting each billing line once, in its latest delivery."""
-    lines = read_table(spark, tables_dir, "cost_lines")
-    stamp = run_time or newest_delivery_time(lines)
-    latest = billing.latest_deliveries(lines)
-    return billing.with_processing_timestamp(billing.daily_egress_costs(latest), stamp)
+    stamp = run_time or newest_delivery_time(read_table(spark, tables_dir, "cost_lines"))
+    return jobs.run_daily_costs_restatement(spark, table_path(tables_dir, "cost_lines"), new_work_dir(spark, "daily-costs"), stamp)
 
 
 DAILY_COSTS_RESTATEMENT_SQL = f"""
@@ -262,6 +261,29 @@ SELECT d.*, CAST(date_trunc('second', (SELECT max(report_delivered_at) FROM cost
 FROM daily d"""
 
 
+def cost_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each service's expected daily egress cost in the coming week."""
+    return forecast.weekly_forecast(load_daily_costs(spark, tables_dir))
+
+
+COST_FORECAST_JOB_SQL = f"""
+WITH {daily_costs_cte()},
+span AS (SELECT MIN(usage_date) AS first, MAX(usage_date) AS last FROM daily),
+days AS (SELECT CAST(unnest(generate_series(first, last + INTERVAL 7 DAY, INTERVAL 1 DAY)) AS DATE) AS d, first, last FROM span),
+costs AS (SELECT service_code, usage_date, SUM(daily_egress_cost_usd) AS cost FROM daily WHERE usage_date IS NOT NULL GROUP BY 1, 2),
+grid AS (SELECT s.service_code, d.d, d.d > d.last AS ahead, d.d - d.first AS t, isodow(d.d) AS weekday,
+                CASE WHEN d.d <= d.last THEN COALESCE(c.cost, 0) END AS y
+         FROM (SELECT DISTINCT service_code FROM costs) s CROSS JOIN days d
+         LEFT JOIN costs c ON c.service_code IS NOT DISTINCT FROM s.service_code AND c.usage_date = d.d
+         WHERE d.last - d.first >= 7),
+centred AS (SELECT *, AVG(y) OVER w AS level, AVG(t) FILTER (WHERE NOT ahead) OVER w AS middle
+            FROM grid WINDOW w AS (PARTITION BY service_code, weekday)),
+sloped AS (SELECT *, SUM((t - middle) * (y - level)) FILTER (WHERE NOT ahead) OVER s
+                     / SUM((t - middle) * (t - middle)) FILTER (WHERE NOT ahead) OVER s AS slope
+           FROM centred WINDOW s AS (PARTITION BY service_code))
+SELECT service_code, d AS forecast_date, level + slope * (t - middle) AS forecast_cost_usd FROM sloped WHERE ahead"""
+
+
 def resource_spike_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Resource-days costing at least five times the resource's median day."""
     return reports.resource_spike_days(load_daily_costs(spark, tables_dir))

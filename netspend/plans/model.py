@@ -15,8 +15,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netspend.operators import detection, quantiles, windows
-from netspend.operators.features import SCALED_COLUMNS, Preprocessor
+from netspend.operators import detection, explanation, quantiles, windows
+from netspend.operators.features import PREPROCESSOR_SCHEMA, SCALED_COLUMNS, Preprocessor
 from netspend.operators.forest import IsolationForest
 from netspend.plans.billing import load_daily_costs
 from netspend.plans.sqltext import daily_costs_cte
@@ -72,8 +72,12 @@ FROM daily d, stats"""
 
 
 def preprocessor_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The fitted preprocessor as a table: one row per feature, by position."""
-    return Preprocessor.fit(load_daily_costs(spark, tables_dir)).to_frame(spark)
+    """The preprocessor fitted to the stored daily costs, as a stored table: one row per
+    feature, by position."""
+    root = new_work_dir(spark, "model")
+    io.write_daily_costs(load_daily_costs(spark, tables_dir), f"{root}/daily_costs", mode="overwrite")
+    Preprocessor.fit(io.read_dataset(spark, f"{root}/daily_costs")).save(spark, f"{root}/preprocessor")
+    return spark.read.schema(PREPROCESSOR_SCHEMA).parquet(f"{root}/preprocessor")
 
 
 _CATS = """cal AS (SELECT *, CAST(isodow(usage_date) - 1 AS INTEGER) AS day_of_week, CAST(month(usage_date) AS INTEGER) AS month
@@ -281,6 +285,13 @@ def score_daily_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return labelled.select(*DAILY_COST_COLUMNS, "anomaly_score", "is_anomaly")
 
 
+def anomaly_explanation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every flagged daily-cost row, how much each model input contributed to its score."""
+    checkpoint_root(spark)
+    prep, forest, labelled, _ = fit_model(load_daily_costs(spark, tables_dir).checkpoint(eager=True))
+    return explanation.explain_anomalies(labelled, prep, forest)
+
+
 def detection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows scored and anomalies found when scoring the daily costs."""
     return detection.detection_summary(score_daily_costs(spark, tables_dir))

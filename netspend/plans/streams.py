@@ -16,19 +16,14 @@ from netspend.plans.jobs import run_billing_daily_job, run_flow_hourly_job
 from netspend.plans.traffic import FLOW_HOURLY_EGRESS_JOB_SQL
 from netspend.session import new_work_dir
 from netspend.sources import io
+from netspend.sources.tables import stream_path
 from netspend.streaming import incremental, landing
 
 
-def _table(tables_dir: str, name: str) -> str:
-    """The table's path, a file or a folder of part files. It is written as a
-    pattern because a file stream accepts a single file in no other form."""
-    return f"{tables_dir}/{name}.parque[t]"
-
-
 def incremental_billing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily egress costs built incrementally from the billing files of the folder."""
     root = new_work_dir(spark, "incremental-billing")
-    incremental.run_incremental_billing(spark, _table(tables_dir, "cost_lines"), f"{root}/partials",
+    incremental.run_incremental_billing(spark, stream_path(tables_dir, "cost_lines"), f"{root}/partials",
                                         f"{root}/checkpoint")
     return incremental.read_daily_costs(spark, f"{root}/partials")
 
@@ -41,7 +36,7 @@ INCREMENTAL_BILLING_JOB_SQL = BILLING_DAILY_EGRESS_JOB_SQL.replace(
 def incremental_flow_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly egress flows built incrementally from the flow files of the folder."""
     root = new_work_dir(spark, "incremental-flows")
-    incremental.run_incremental_flows(spark, _table(tables_dir, "flow_records"), f"{root}/partials",
+    incremental.run_incremental_flows(spark, stream_path(tables_dir, "flow_records"), f"{root}/partials",
                                         f"{root}/checkpoint")
     return incremental.read_hourly_flows(spark, f"{root}/partials")
 
@@ -52,7 +47,7 @@ INCREMENTAL_FLOW_JOB_SQL = FLOW_HOURLY_EGRESS_JOB_SQL.split("SELECT h.*")[0] + "
 def flow_landing_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flow records landed as gzip files by the landing stream, read back."""
     root = new_work_dir(spark, "landing")
-    landing.land_flow_stream(spark, _table(tables_dir, "flow_records"), f"{root}/landed", f"{root}/checkpoint",
+    landing.land_flow_stream(spark, stream_path(tables_dir, "flow_records"), f"{root}/landed", f"{root}/checkpoint",
                              processing_time=None)
     return landing.read_landed(spark, f"{root}/landed")
 
@@ -65,9 +60,9 @@ def dataset_schema_registration(spark: SparkSession, tables_dir: str) -> DataFra
     views and list each registered column with its type and partition flag."""
     root = new_work_dir(spark, "registered")
     run_time = dt.datetime(2026, 4, 1)
-    run_billing_daily_job(spark, _table(tables_dir, "cost_lines"), f"{root}/daily_costs", run_time,
+    run_billing_daily_job(spark, stream_path(tables_dir, "cost_lines"), f"{root}/daily_costs", run_time,
                           f"{root}/ck_billing")
-    run_flow_hourly_job(spark, _table(tables_dir, "flow_records"), f"{root}/hourly_flows", run_time, f"{root}/ck_flows")
+    run_flow_hourly_job(spark, stream_path(tables_dir, "flow_records"), f"{root}/hourly_flows", run_time, f"{root}/ck_flows")
     rows = []
     for name in ("daily_costs", "hourly_flows"):
         path = f"{root}/{name}"

@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netspend.operators import destinations, flows, joins, reports
+from netspend.plans import jobs
 from netspend.plans.billing import load_daily_costs
 from netspend.plans.sqltext import daily_costs_cte, hourly_cte, ipv4_sql, private_sql
-from netspend.sources.schemas import DAILY_COST_COLUMNS, HOURLY_FLOW_COLUMNS
-from netspend.sources.tables import read_table
+from netspend.session import new_work_dir
+from netspend.sources.schemas import DAILY_COST_COLUMNS, HOURLY_FLOW_COLUMNS, STAMPED_HOURLY_FLOWS
+from netspend.sources.tables import read_table, stream_path
 
 
 def load_hourly_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,16 +38,13 @@ def newest_flow_time(records: DataFrame) -> dt.datetime:
 
 def flow_hourly_egress_job(spark: SparkSession, tables_dir: str,
                            run_time: dt.datetime | None = None) -> DataFrame:
-    """Hourly outbound traffic per connection key, stamped with the run time
-    (the stored job output; the writing job is
-    :func:`netspend.plans.jobs.run_flow_hourly_job`)."""
-    records = read_table(spark, tables_dir, "flow_records")
-    stamp = run_time or newest_flow_time(records)
-    if stamp.tzinfo is None:
-        stamp_col = F.timestamp_seconds(F.lit(int(stamp.replace(tzinfo=dt.timezone.utc).timestamp())))
-    else:
-        stamp_col = F.timestamp_seconds(F.lit(int(stamp.timestamp())))
-    return flows.hourly_egress_flows(records).withColumn("processing_timestamp", stamp_col)
+    """Hourly outbound traffic per connection key, stamped with the run time (UTC if it
+    names no zone), as the job stored it in a fresh folder."""
+    root = new_work_dir(spark, "hourly-flows")
+    stamp = run_time or newest_flow_time(read_table(spark, tables_dir, "flow_records"))
+    stamp = stamp if stamp.tzinfo else stamp.replace(tzinfo=dt.timezone.utc)
+    jobs.run_flow_hourly_job(spark, stream_path(tables_dir, "flow_records"), f"{root}/table", stamp, f"{root}/checkpoint")
+    return spark.read.schema(STAMPED_HOURLY_FLOWS).parquet(f"{root}/table").select(*STAMPED_HOURLY_FLOWS.names)
 
 
 FLOW_HOURLY_EGRESS_JOB_SQL = f"""

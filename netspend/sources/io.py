@@ -31,12 +31,19 @@ def read_dataset(spark: SparkSession, path: str) -> DataFrame:
         raise ValueError(f"no Parquet data under {path}") from exc
 
 
+def read_if_stored(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """The Parquet table under ``path``, or None when nothing is stored there yet."""
+    try:
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def read_latest_features(spark: SparkSession, path: str) -> DataFrame | None:
     """The stored feature snapshot, or None when there is none yet."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    return read_if_stored(spark, path)
 
 
 def write_daily_costs(df: DataFrame, path: str, mode: str = "append") -> None:

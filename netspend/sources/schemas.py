@@ -98,6 +98,7 @@ DAILY_COSTS = _schema(
     ("resource_id", S), ("daily_egress_cost_usd", D), ("daily_egress_usage_amount", D),
 )
 DAILY_COST_COLUMNS = [f.name for f in DAILY_COSTS.fields]
+STAMPED_DAILY_COSTS = T.StructType([*DAILY_COSTS.fields, T.StructField("processing_timestamp", T.TimestampType())])
 
 HOURLY_FLOW_KEYS = ["flow_date", "flow_hour", "source_ip", "destination_ip", "destination_port",
                     "protocol", "vpc_id", "instance_id", "network_interface_id"]
@@ -108,3 +109,4 @@ HOURLY_FLOWS = _schema(
     ("flow_count", L),
 )
 HOURLY_FLOW_COLUMNS = [f.name for f in HOURLY_FLOWS.fields]
+STAMPED_HOURLY_FLOWS = T.StructType([*HOURLY_FLOWS.fields, T.StructField("processing_timestamp", T.TimestampType())])

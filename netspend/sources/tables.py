@@ -47,6 +47,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_source(spark, table_path(folder, name), TABLES[name])
 
 
+def stream_path(folder: str, name: str) -> str:
+    """The path of a table, a file or a folder of part files, for a file stream. It is written
+    as a pattern because a file stream accepts a single file in no other form."""
+    return f"{folder}/{name}.parque[t]"
+
+
 def read_billing(spark: SparkSession, source: str) -> DataFrame:
     """Billing line items from a catalog table or a Parquet path."""
     from netspend.sources.schemas import COST_LINES

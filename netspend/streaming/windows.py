@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +24,7 @@ from netspend.operators.features import Preprocessor
 from netspend.operators.flows import accepted_flows
 from netspend.functions.network import is_public_ipv4
 from netspend.operators.forest import IsolationForest
+from netspend.sources.io import read_if_stored
 from netspend.sources.schemas import COST_LINES, DAILY_COST_COLUMNS, FLOW_RECORDS
 from netspend.streaming.incremental import file_stream, run_available, state_partitions
 
@@ -93,13 +93,11 @@ def run_stream_cost_alarm(spark: SparkSession, source_dir: str, root: str, check
         spark_ = batch.sparkSession
         batch = batch.persist()
         state = batch.withColumn("state", F.when(F.col("daily_cost") > F.lit(threshold), "ALARM").otherwise("OK"))
-        try:
-            stored = spark_.read.parquet(f"{root}/state").filter(F.col("batch_id") < batch_id)
-            last = stored.orderBy(F.col("usage_date").desc()).limit(1).select("usage_date", "daily_cost", "state")
-        except AnalysisException:
-            last = None  # no state stored yet
+        stored = read_if_stored(spark_, f"{root}/state")
         seq = state.withColumn("_new", F.lit(True))
-        if last is not None:
+        if stored is not None:
+            last = (stored.filter(F.col("batch_id") < batch_id).orderBy(F.col("usage_date").desc()).limit(1)
+                    .select("usage_date", "daily_cost", "state"))
             seq = seq.unionByName(last.withColumn("_new", F.lit(False)))
         changes = (seq.withColumn("previous_state", F.lag("state").over(Window.orderBy("usage_date")))
                    .filter(F.col("_new") & ~F.col("state").eqNullSafe(F.col("previous_state")))

@@ -2,6 +2,7 @@
 reruns, registration."""
 
 import datetime as dt
+import pathlib
 
 from pyspark.sql import functions as F
 
@@ -26,6 +27,18 @@ def test_billing_job_appends_partitions_and_reads_each_file_once(spark, sf0001,
     assert [r[0] for r in stamps] == [RUN.replace(microsecond=0)]
 
 
+def test_repeated_batch_adds_only_what_is_missing(spark, sf0001, scratch):
+    tgt, ck = f"{scratch}/daily", f"{scratch}/ck"
+    jobs.run_billing_daily_job(spark, sf0001, tgt, RUN, ck, file_glob="cost_lines.parquet")
+    expected = normalized(spark.read.parquet(tgt).collect())
+    # as after a run that ended while it stored its result
+    next(pathlib.Path(tgt).glob("usage_date=2026-*/part-*")).unlink()
+    for name in ("0", ".0.crc"):
+        pathlib.Path(ck, "commits", name).unlink()
+    jobs.run_billing_daily_job(spark, sf0001, tgt, RUN + dt.timedelta(days=1), ck, file_glob="cost_lines.parquet")
+    assert normalized(spark.read.parquet(tgt).collect()) == expected
+
+
 def test_flow_job_layout(spark, sf0001, scratch):
     tgt = f"{scratch}/hourly"
     jobs.run_flow_hourly_job(spark, sf0001, tgt, RUN, f"{scratch}/ck", file_glob="flow_records.parquet")

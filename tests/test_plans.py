@@ -6,6 +6,7 @@ import pytest
 from netspend.plans import audit, billing, incidents, model, traffic
 
 QUERIES = [
+    billing.load_daily_costs, traffic.load_hourly_flows,
     billing.billing_daily_egress_job, billing.cost_breakdown, billing.cost_snapshot, billing.top_spenders,
     billing.daily_costs_restatement, billing.resource_spike_days, traffic.flow_hourly_egress_job,
     traffic.flows_outside_vpc, traffic.flow_resource_attribution, traffic.daily_traffic_features,
@@ -29,9 +30,9 @@ def test_no_python_rows_or_cartesian(spark, sf0001, query):
 
 
 def test_egress_filter_reaches_the_scan(spark, sf0001):
-    plan = _plan(billing.billing_daily_egress_job(spark, sf0001))
+    plan = _plan(billing.load_daily_costs(spark, sf0001))
     assert "PushedFilters: [In(line_item_usage_type" in plan or "In(line_item_usage_type" in plan
-    flows = _plan(traffic.flow_hourly_egress_job(spark, sf0001))
+    flows = _plan(traffic.load_hourly_flows(spark, sf0001))
     assert "EqualTo(action,ACCEPT)" in flows and "GreaterThan(bytes,0)" in flows
 
 
