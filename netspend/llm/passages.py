@@ -1,10 +1,12 @@
-"""Passages that documents share, found as repeated runs of words around sentences.
+"""Passages that documents share, found as repeated runs of consecutive sentences.
 
-Every sentence has two spans: one runs on from its start and one back from its
+Every run of three whole sentences is a span, however short they are. Passages
+may also be cut within a sentence, so every sentence has two spans of words besides: one runs on from its start and one back from its
 end, each over 20 words at least and 5 words (or a short sentence) past the
 sentence itself; one very long sentence is a span by itself. A span may stop
 within a sentence, so a passage that is cut there is found too: whichever way it
-is cut, of 50 shared words no whole sentence is missed. All spans are hashed and
+is cut, of 50 shared words no whole sentence is missed. Where these spans find all
+sentences of a run anyway, the run needs no digest of its own. All spans are hashed and
 joined over the whole corpus. Of equal spans the first stays, and the whole
 sentences in any other one are removed.
 """
@@ -45,7 +47,14 @@ def spans(text: str) -> list[tuple[int, int, bytes]]:
     beyond = np.minimum(sizes, BEYOND)
     onward = starts + np.where(alone, sizes, np.maximum(WORDS, sizes + np.append(beyond[1:], BEYOND)))
     back = ends - np.where(alone, sizes, np.maximum(WORDS, sizes + np.append(BEYOND, beyond[:-1])))
-    begin, end = np.concatenate([starts, back]), np.concatenate([onward, ends])
+    run_starts, run_ends = starts[:-2], ends[2:]
+    # a run is found by its outer sentences' spans, if they lie within it and one of them or a span of the middle one holds that
+    outer = (onward[:-2] <= run_ends) & (back[2:] >= run_starts)
+    middle = ((onward[:-2] >= ends[1:-1]) | (back[2:] <= starts[1:-1])
+              | (onward[1:-1] <= run_ends) | (back[1:-1] >= run_starts))
+    rest = ~(outer & middle)
+    begin = np.concatenate([starts, back, run_starts[rest]])
+    end = np.concatenate([onward, ends, run_ends[rest]])
     inside = (begin >= 0) & (end <= ends[-1])
     begin, end = begin[inside], end[inside]
     first, last = np.searchsorted(starts, begin), np.searchsorted(ends, end, side="right") - 1
@@ -78,7 +87,7 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text`` without repeated passages, and ``removed_sentences``.
 
     The first of equal spans is the one in the smallest doc_id, then the
-    earliest in its text. NULL texts stay NULL and empty ones empty. Rows
+    earliest in its text; a text that repeats itself loses the later ones. NULL texts stay NULL and empty ones empty. Rows
     without doc_id stay as they are; rows that repeat one should repeat its text.
     """
     docs = docs.select("doc_id", "text")

@@ -98,9 +98,13 @@ def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) ->
 
 
 def sampled_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Two different segmentations of every document, as subword regularisation uses them."""
+    """Two different segmentations of every document, as subword regularisation uses them,
+    and whether each spells the document's text again."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
-        return segmentations.sample_segmentations(load(spark, tables_dir, "documents"), file.read(), k=2)
+        model = file.read()
+    samples = segmentations.sample_segmentations(load(spark, tables_dir, "documents"), model, k=2)
+    restored = F.crc32("text") == F.col("text_crc32")
+    return segmentations.decode(samples, model).withColumn("restored", restored).drop("text", "text_crc32")
 
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

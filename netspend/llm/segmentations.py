@@ -14,6 +14,7 @@ word. Further spaces belong to the word they lead to: some pieces hold several.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -21,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 from netspend.llm.common import slices
 
@@ -212,8 +214,9 @@ def spaced_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
 
 def sample_segmentations(docs: DataFrame, model: bytes, k: int, seed: int = 0) -> DataFrame:
     """For each row of ``docs`` (``doc_id``, ``text``), up to k different
-    segmentations: ``sample`` from 1, piece ``ids``, ``log_prob``, and
-    ``log_inclusion``, the log probability of being drawn.
+    segmentations: ``sample`` from 1, piece ``ids``, ``log_prob``,
+    ``log_inclusion``, the log probability of being drawn, and ``text_crc32``,
+    by which a decoded text can be checked.
 
     NULL and empty texts have the empty segmentation alone. Rows that repeat a
     doc_id and text get the same samples; rows without doc_id share one seed.
@@ -229,18 +232,20 @@ def sample_segmentations(docs: DataFrame, model: bytes, k: int, seed: int = 0) -
             rows: list[tuple] = []
             for key, text, a, b in zip(batch.column(0).to_pylist(), texts, bounds, bounds[1:]):
                 random = np.random.Generator(np.random.SFC64([seed, (key or 0) & (2 ** 64 - 1), key is None]))
+                check = zlib.crc32(text.as_buffer() or b"")
                 own = codes[a:b] if text.as_py() else codes[:0]
                 for i, (edges, p, q) in enumerate(lattice.sample(own, k, random)):
-                    rows.append((key, i + 1, _ids(lattice.piece[edges], vocab), p, q))
-            keys, numbers, ids, probs, inclusions = zip(*rows)
+                    rows.append((key, i + 1, _ids(lattice.piece[edges], vocab), p, q, check))
+            keys, numbers, ids, probs, inclusions, checks = zip(*rows)
             ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(keys, pa.int64()), pa.array(numbers, pa.int32()),
                  pa.ListArray.from_arrays(ends, np.concatenate(ids).astype(np.int32)), pa.array(probs, pa.float64()),
-                 pa.array(inclusions, pa.float64())], ["doc_id", "sample", "ids", "log_prob", "log_inclusion"])
+                 pa.array(inclusions, pa.float64()), pa.array(checks, pa.int64())],
+                ["doc_id", "sample", "ids", "log_prob", "log_inclusion", "text_crc32"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        sampled, "doc_id long, sample int, ids array<int>, log_prob double, log_inclusion double")
+        sampled, "doc_id long, sample int, ids array<int>, log_prob double, log_inclusion double, text_crc32 long")
 
 
 def _ids(pieces: np.ndarray, vocab: Vocabulary) -> np.ndarray:
@@ -257,14 +262,14 @@ def _ids(pieces: np.ndarray, vocab: Vocabulary) -> np.ndarray:
 
 
 def decode(rows: DataFrame, model: bytes) -> DataFrame:
-    """``rows`` (``doc_id``, ``sample``, ``ids``) with the ``text`` that the ids spell."""
-    shared = rows.sparkSession.sparkContext.broadcast(model)
+    """``rows`` with the ``text`` that their ``ids`` spell. NULL ids spell an empty text."""
+    rows = rows.drop("text")
+    shared, at = rows.sparkSession.sparkContext.broadcast(model), rows.columns.index("ids")
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = vocabulary(shared.value).model
-        for batch in slices(batches, 2, 4 << 20):
-            texts = [model.decode(ids or []) for ids in batch.column(2).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())],
-                                             ["doc_id", "sample", "text"])
+        for batch in slices(batches, at, 4 << 20):
+            texts = [model.decode(ids or []) for ids in batch.column(at).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
 
-    return rows.select("doc_id", "sample", "ids").mapInArrow(decoded, "doc_id long, sample int, text string")
+    return rows.mapInArrow(decoded, T.StructType([*rows.schema.fields, T.StructField("text", T.StringType())]))
