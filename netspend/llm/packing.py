@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from netspend.llm.common import slices, stored
+from netspend.llm.common import free_memory, slices, stored
 from netspend.llm.tokens import encoder, with_end
 
 #: Text that is encoded at once. Less takes less memory and more time.
@@ -56,6 +56,7 @@ def pieces(docs: DataFrame, tokenizer_json: str, end_id: int, capacity: int, tex
                  pa.array(length, pa.int32()), pa.array(sums, pa.int64()),
                  pa.array(np.full(len(row), TaskContext.get().partitionId()), pa.int32()), pa.array(ranks)],
                 ["doc_id", "piece", "start", "length", "ids_crc32", "part", "rank_in_part"])
+        free_memory()
 
     return docs.select("doc_id", "text").mapInArrow(cut, PIECES)
 
