@@ -24,13 +24,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from netspend.llm.common import slices
+from netspend.llm.common import free_memory, slices
 
 SPACE = "▁"
 #: A piece of rank r in the vocabulary has a probability in proportion to 1 / (r + FLATTEN).
 FLATTEN = 10
 #: Text whose lattices are built at once; they take some 300 times as much.
-TEXT_BYTES = 512 << 10
+TEXT_BYTES = 256 << 10
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -243,6 +243,8 @@ def sample_segmentations(docs: DataFrame, model: bytes, k: int, seed: int = 0) -
                  pa.ListArray.from_arrays(ends, np.concatenate(ids).astype(np.int32)), pa.array(probs, pa.float64()),
                  pa.array(inclusions, pa.float64()), pa.array(checks, pa.int64())],
                 ["doc_id", "sample", "ids", "log_prob", "log_inclusion", "text_crc32"])
+            del lattice, rows, ids
+        free_memory()
 
     return docs.select("doc_id", "text").mapInArrow(
         sampled, "doc_id long, sample int, ids array<int>, log_prob double, log_inclusion double, text_crc32 long")
@@ -268,8 +270,12 @@ def decode(rows: DataFrame, model: bytes) -> DataFrame:
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = vocabulary(shared.value).model
-        for batch in slices(batches, at, 4 << 20):
-            texts = [model.decode(ids or []) for ids in batch.column(at).to_pylist()]
+        for batch in slices(batches, at, 1 << 20):
+            ids = batch.column(at)
+            counts = pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
+            pieces, ends = ids.flatten().to_numpy().tolist(), np.cumsum(counts).tolist()
+            texts = [model.decode(pieces[a:b]) for a, b in zip([0, *ends], ends)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
+        free_memory()
 
     return rows.mapInArrow(decoded, T.StructType([*rows.schema.fields, T.StructField("text", T.StringType())]))
