@@ -9,7 +9,7 @@ from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
 from netspend.functions.network import ipv4_to_long, is_public_ipv4
-from netspend.operators import destinations
+from netspend.operators import destinations, joins
 from netspend.operators.ranges import network_table, outside_networks, with_longest_match
 from netspend.plans import traffic as plans
 from tests.compare import assert_matches_sql
@@ -35,6 +35,20 @@ def test_query_on_odd_tables(spark, odd_dir, name):
     assert_matches_sql(df, odd_dir, getattr(plans, name.upper() + "_SQL"))
 
 
+def test_pairs_of_one_date_come_from_several_tasks(spark):
+    costs = spark.range(0, 400, numPartitions=1).selectExpr(
+        "date'2026-01-01' AS usage_date", "'AmazonEC2' AS service_code", "'DataTransfer-Out-Bytes' AS usage_type",
+        "'us-east-1' AS region", "concat('i-', id) AS resource_id", "1D AS daily_egress_cost_usd", "1D AS daily_egress_usage_amount")
+    flows = spark.range(0, 50, numPartitions=1).selectExpr(
+        "date'2026-01-01' AS flow_date", "1 AS flow_hour", "'10.0.0.1' AS source_ip", "concat('198.51.100.', id) AS destination_ip",
+        "443 AS destination_port", "6 AS protocol", "'vpc' AS vpc_id", "'i-1' AS instance_id", "'eni-1' AS network_interface_id",
+        "1L AS total_egress_bytes", "1L AS total_egress_packets", "1L AS flow_count")
+    pairs = joins.costs_with_flows_by_date(costs, flows)
+    by_task = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(by_task) == 400 * 50 == pairs.select("resource_id", "destination_ip").distinct().count()
+    assert len(by_task) > 2
+
+
 CASES = [
     ("10.0.0.0", False), ("172.16.0.0", False), ("172.31.255.255", False), ("192.168.0.1", False),
     ("172.15.255.255", True), ("172.32.0.0", True), ("192.0.2.1", True), ("100.20.2.1", True),
