@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from netspend.llm.common import runs, slices, stored
+from netspend.llm.common import free_memory, runs, slices, stored
 from netspend.llm.near_dedup import mixed, word_hashes
 
 #: The end of a text, also what stands before its first word.
@@ -40,7 +40,9 @@ BROADCAST_BYTES = 192 << 20
 #: The most frequent words, whose exact counts are sent to the workers.
 FREQUENT = 200_000
 TEXT_BYTES = 2 << 20
-_STEP, _PAIR, _HALF = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0xFFFFFFFF)
+#: Keys that are looked up at once, and the lowest level and the number of those that are remembered.
+PROBED_KEYS, HIGH_LEVEL, REMEMBERED = 1 << 16, 10, 500_000
+_STEP, _PAIR = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
 def _levels() -> np.ndarray:
@@ -69,12 +71,12 @@ def keys_of(words: np.ndarray) -> np.ndarray:
 def _hashed(keys: np.ndarray, level: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
     """Where the probes for a key and level begin, and the step between them, in 32 bits."""
     h = mixed(keys + np.asarray(level).astype(np.uint64) * _STEP)
-    return h & _HALF, (h >> np.uint64(32)) | np.uint64(1)
+    return h.astype(np.uint32), (h >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
 
 def _place(begin: np.ndarray, step: np.ndarray, i: int, size: np.ndarray | np.uint64) -> np.ndarray:
     """The bit of probe i in a filter of ``size`` bits."""
-    return ((begin + np.uint64(i) * step & _HALF) * size >> np.uint64(32)).astype(np.int64)
+    return (begin + np.uint32(i) * step) * size >> np.uint64(32)
 
 
 def filter_part(keys: np.ndarray, counts: np.ndarray) -> bytes:
@@ -93,32 +95,58 @@ def filter_part(keys: np.ndarray, counts: np.ndarray) -> bytes:
 
 
 class CountFilter:
-    """Some parts of a filter. The first bits of a key tell its part."""
+    """Some parts of a filter. The first bits of a key tell its part.
+
+    A look-up takes as many steps as the key has levels, and it is the frequent keys that have
+    many and return in other texts. So their levels are remembered.
+    """
 
     def __init__(self, shift: int, parts: dict[int, bytes]):
         self.shift = shift
         self.bits = np.frombuffer(b"".join([bytes(8), *parts.values()]), np.uint8)
         self.sizes = np.full(1 << 64 - shift, 64, np.uint64)
-        self.begins = np.zeros(len(self.sizes), np.int64)
+        self.begins = np.zeros(len(self.sizes), np.uint64)
         at = 8
         for part, data in parts.items():
             self.sizes[part], self.begins[part] = 8 * len(data), 8 * at
             at += len(data)
+        self.known, self.known_levels = np.zeros(0, np.uint64), np.zeros(0, np.uint8)
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """The level of each key; 0 for those of other parts and, but for a few errors, for new ones."""
         distinct, number = np.unique(keys, return_inverse=True)
-        part = (distinct >> np.uint64(self.shift)).astype(np.int64) if self.shift < 64 else np.zeros(len(distinct), int)
-        found, left, level = np.zeros(len(distinct), np.uint8), np.arange(len(distinct)), 0
+        found, new = np.zeros(len(distinct), np.uint8), np.arange(len(distinct))
+        if len(self.known):
+            place = np.minimum(np.searchsorted(self.known, distinct), len(self.known) - 1)
+            held = self.known[place] == distinct
+            found[held], new = self.known_levels[place[held]], np.flatnonzero(~held)
+        for begin in range(0, len(new), PROBED_KEYS):
+            some = new[begin:begin + PROBED_KEYS]
+            found[some] = self._probed(distinct[some])
+        high = new[found[new] >= HIGH_LEVEL]
+        if len(self.known) + len(high) > REMEMBERED:
+            self.known, self.known_levels = self.known[:0], self.known_levels[:0]
+        place = np.searchsorted(self.known, distinct[high])
+        self.known = np.insert(self.known, place, distinct[high])
+        self.known_levels = np.insert(self.known_levels, place, found[high])
+        return found[number]
+
+    def _probed(self, keys: np.ndarray) -> np.ndarray:
+        part = (keys >> np.uint64(self.shift)).astype(np.int64) if self.shift < 64 else np.zeros(len(keys), int)
+        sizes, begins = self.sizes[part], self.begins[part]
+        found, left, level = np.zeros(len(keys), np.uint8), np.arange(len(keys)), 0
         while len(left) and level < len(COUNTS):
             level += 1
-            begin, step = _hashed(distinct[left], level)
+            begin, step = _hashed(keys, level)
+            held = np.ones(len(keys), np.uint8)
             for i in range(PROBES):
-                place = _place(begin, step, i, self.sizes[part[left]]) + self.begins[part[left]]
-                held = np.flatnonzero(self.bits[place >> 3] >> (place & 7).astype(np.uint8) & 1)
-                left, begin, step = left[held], begin[held], step[held]
+                place = _place(begin, step, i, sizes) + begins
+                held &= self.bits[(place >> np.uint64(3)).view(np.int64)] >> (place.astype(np.uint8) & 7)
+            on = np.flatnonzero(held)
+            if len(on) < len(left):
+                left, keys, sizes, begins = left[on], keys[on], sizes[on], begins[on]
             found[left] = level
-        return found[number]
+        return found
 
 
 @dataclass
@@ -241,6 +269,7 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
                     [batch.column(0), batch.column(2), pa.array(n), pa.array(n_hit), pa.array(np.add.reduceat(logs, ends - n)),
                      rest, result(shared.value.levels(keys_of(words)), ends - n)],
                     ["row", "doc_id", "n_tokens", "n_frequent", "logs", "rest", "found"])
+            free_memory()
 
         return stored(rows.mapInArrow(found, "row long, doc_id long, n_tokens long, n_frequent long, logs double, "
                                              f"rest array<long>, found {kind}"), "looked-up")

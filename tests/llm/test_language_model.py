@@ -65,6 +65,19 @@ def test_filter_levels():
     assert (shared.levels(rng.randint(0, 1 << 62, 5000).astype(np.uint64)) > 0).mean() < 0.03
 
 
+@pytest.mark.parametrize("remembered", [1_000_000, 300])
+def test_frequent_keys_are_looked_up_once(monkeypatch, remembered):
+    monkeypatch.setattr(language_model, "REMEMBERED", remembered)
+    keys = np.random.RandomState(0).randint(0, 1 << 62, 1000).astype(np.uint64)
+    counts = np.where(np.arange(1000) < 200, 5000, 1)
+    shared = language_model.CountFilter(64, {0: language_model.filter_part(keys, counts)})
+    first, asked, probed = shared.levels(keys), [], shared._probed
+    monkeypatch.setattr(shared, "_probed", lambda some: asked.append(len(some)) or probed(some))
+    assert (shared.levels(keys) == first).all() and sum(asked) == 800
+    others = np.random.RandomState(1).randint(0, 1 << 62, 1000).astype(np.uint64)
+    assert (shared.levels(np.append(others, keys))[1000:] == first).all() and len(shared.known) <= remembered
+
+
 def test_no_training_texts(spark):
     empty = spark.createDataFrame([], SCHEMA)
     model = language_model.train(empty)
