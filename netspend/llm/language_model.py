@@ -39,7 +39,8 @@ PART_KEYS, SENT_KEYS = 4_000_000, 4_000_000
 BROADCAST_BYTES = 192 << 20
 #: The most frequent words, whose exact counts are sent to the workers.
 FREQUENT = 200_000
-TEXT_BYTES = 2 << 20
+#: Text that is counted at once, and text that is scored at once, when the filter takes memory too.
+TEXT_BYTES, SCORED_BYTES = 2 << 20, 1 << 20
 #: Keys that are looked up at once, and the lowest level and the number of those that are remembered.
 PROBED_KEYS, HIGH_LEVEL, REMEMBERED = 1 << 16, 10, 500_000
 _STEP, _PAIR = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
@@ -256,7 +257,7 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
         def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             known, counts = frequent.value
-            for batch in slices(batches, 1, TEXT_BYTES):
+            for batch in slices(batches, 1, SCORED_BYTES):
                 words, n = tokens(batch.column(1))
                 ends = np.cumsum(n)
                 own = words.view(np.int64)
