@@ -12,7 +12,7 @@ from netspend.llm import (
     exact_dedup, language_model, near_dedup, neighbours, packing, passages, secret_examples, secrets, segmentations,
     token_files, toxicity,
 )
-from netspend.llm.common import load
+from netspend.llm.common import load, stored
 from netspend.session import new_work_dir
 
 
@@ -53,10 +53,11 @@ def vocabulary_file(name: str, tokenizer_dir: str | None = None) -> str:
 
 
 def dictionary(spark: SparkSession, tokenizer_dir: str | None = None) -> DataFrame:
-    """Words and word endings of a public vocabulary, one ``word`` a row (some 30,000)."""
+    """Words and word endings of a public vocabulary, one ``word`` a row (some 30,000).
+    They are read from a file: otherwise each plan that uses them would spell them all."""
     vocabulary = json.loads(vocabulary_file("word_bpe_49k.json", tokenizer_dir))["model"]["vocab"]
     words = " ".join(w[:-4] for w in vocabulary if w.endswith("</w>") and w[:-4].isalpha() and len(w) > 6)
-    return spark.range(1).select(F.explode(F.split(F.lit(words), " ")).alias("word"))
+    return stored(spark.range(1).select(F.explode(F.split(F.lit(words), " ")).alias("word")), "dictionary")
 
 
 def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:

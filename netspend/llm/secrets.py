@@ -120,8 +120,8 @@ def find_secrets(docs: DataFrame, model: PipelineModel, dictionary: DataFrame, p
 def redact(docs: DataFrame, model: PipelineModel, dictionary: DataFrame, path: str = "source") -> DataFrame:
     """``docs`` with each secret replaced by ``<secret>`` in ``text``. Rows
     without a candidate pass unchanged and are not moved between executors."""
-    found = find_secrets(docs, model, dictionary, path).where("secret").groupBy("text_key").agg(
-        F.collect_set("finding").alias("secrets"))
+    found = stored(find_secrets(docs, model, dictionary, path).where("secret").select("text_key", "finding"), "secrets")
+    found = found.groupBy("text_key").agg(F.collect_set("finding").alias("secrets"))
     has = F.coalesce(F.col("text").rlike(CANDIDATE), F.lit(False))
     rows = docs.where(has).select(F.struct(*docs.columns).alias("row"), F.xxhash64("text").alias("text_key"))
     hidden = rows.join(found, "text_key", "left").select(
