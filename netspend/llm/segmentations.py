@@ -15,7 +15,7 @@ word. Further spaces belong to the word they lead to: some pieces hold several.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -31,7 +31,9 @@ SPACE = "▁"
 FLATTEN = 10
 #: Text whose lattices are built at once; they take some 300 times as much.
 TEXT_BYTES = 256 << 10
-_BASE = np.uint64(0x9E3779B97F4A7C15)
+#: Beginnings of pieces are looked up by so many bits of their hash first.
+BUCKET_BITS = 18
+_BASE, _SPREAD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 
 class Vocabulary:
@@ -55,8 +57,23 @@ class Vocabulary:
                 h = (h * int(_BASE) + ord(sign) + 1) % 2 ** 64
                 starts.add(h)
             pieces[h] = i
-        self.starts = np.array(sorted(starts), np.uint64)
-        self.piece_at = np.array([pieces.get(h, -1) for h in self.starts.tolist()])
+        hashes = np.array(list(starts), np.uint64)
+        keys = hashes * _SPREAD
+        order = np.argsort(keys)
+        self.keys = np.append(keys[order], np.uint64(2 ** 64 - 1))
+        self.piece_at = np.array([pieces.get(h, -1) for h in hashes[order].tolist()] + [-1], np.int32)
+        self.bucket = np.searchsorted(self.keys, np.arange(1 << BUCKET_BITS, dtype=np.uint64) << np.uint64(64 - BUCKET_BITS))
+
+    def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether a piece begins with the signs of each hash, and the piece that these are or -1."""
+        keys = hashes * _SPREAD
+        place = self.bucket[keys >> np.uint64(64 - BUCKET_BITS)]
+        below = np.flatnonzero(self.keys[place] < keys)
+        while len(below):
+            place[below] += 1
+            below = below[self.keys[place[below]] < keys[below]]
+        known = self.keys[place] == keys
+        return known, np.where(known, self.piece_at[place], -1)
 
 
 @lru_cache(maxsize=1)
@@ -74,28 +91,27 @@ class Lattice:
         lengths = np.array([len(w) for w in words])
         word = np.repeat(np.arange(len(words)), lengths)
         ends = np.cumsum(lengths)
+        left = np.repeat(ends, lengths) - np.arange(len(codes))
         self.first = ends - lengths + np.arange(len(words))
         at, hashed, step, found = np.arange(len(codes)), np.zeros(len(codes), np.uint64), 0, []
         single = np.zeros(len(codes), bool)
         while len(at):
             hashed = hashed * _BASE + (codes[at + step] + 1).astype(np.uint64)
             step += 1
-            place = np.minimum(np.searchsorted(vocab.starts, hashed), len(vocab.starts) - 1)
-            known = vocab.starts[place] == hashed
-            piece = np.where(known, vocab.piece_at[place], -1)
-            hit = piece >= 0
-            found.append((at[hit], np.full(hit.sum(), step), piece[hit]))
+            known, piece = vocab.look_up(hashed)
+            hit = np.flatnonzero(piece >= 0)
+            start, piece = at[hit], piece[hit]
+            found.append((start, np.full(len(hit), step), piece, vocab.log_prob[piece]))
             if step == 1:
-                single[at[hit]] = True
-            on = known & (at + step < ends[word[at]])
+                single[start] = True
+            on = np.flatnonzero(known & (left[at] > step))
             at, hashed = at[on], hashed[on]
         other = np.flatnonzero(~single)
-        found.append((other, np.ones(len(other), int), vocab.size + codes[other]))
-        start, size, piece = (np.concatenate(x) for x in zip(*found))
-        n_bytes = 1 + (codes[start] > 0x7F) + (codes[start] > 0x7FF) + (codes[start] > 0xFFFF)
-        log_prob = np.where(piece < vocab.size, vocab.log_prob[np.minimum(piece, vocab.size - 1)],
-                            vocab.byte_log_prob * n_bytes)
-        source, remaining = start + word[start], ends[word[start]] - start
+        signs = codes[other]
+        n_bytes = 1 + (signs > 0x7F) + (signs > 0x7FF) + (signs > 0xFFFF)
+        found.append((other, np.ones(len(other), int), vocab.size + signs, vocab.byte_log_prob * n_bytes))
+        start, size, piece, log_prob = (np.concatenate(x) for x in zip(*found))
+        source, remaining = start + word[start], left[start]
         order = np.argsort(source, kind="stable")
         source, target, log_prob, self.piece, remaining = (
             x[order] for x in (source, source + size, log_prob, piece, remaining))
@@ -113,59 +129,84 @@ class Lattice:
             top = np.maximum.reduceat(value, begins)
             spread = np.exp(value - np.repeat(top, np.diff(np.append(begins, b - a))))
             reach[nodes[begins]] = top + np.log(np.add.reduceat(spread, begins))
-        self.source, self.target = source, target
+        self.source, self.target, self.piece = (x.astype(np.int32) for x in (source, target, self.piece))
         self.share = log_prob + reach[target] - reach[source]
-        self.begin = np.searchsorted(self.source, np.arange(len(reach) + 1))
+        self.begin = np.searchsorted(source, np.arange(len(reach) + 1)).astype(np.int32)
         self.final = self.begin[:-1] == self.begin[1:]
         chance = np.exp(self.share)
         total = np.cumsum(chance)
-        upto = total - np.concatenate([[0], total])[self.begin[self.source]]
-        last = np.append(self.source[1:] != self.source[:-1], True)
-        self.draw = self.source + np.where(last, 1.0, np.minimum(upto, 1.0))
+        before = np.concatenate([[0], total])
+        #: The share of the edges before each one that leave the same node.
+        self.before = before[:-1] - before[self.begin[source]]
+        with np.errstate(divide="ignore"):
+            self.others = np.log(np.maximum(1 - chance, 0))
+        self.others[self.share > -1e-12] = -np.inf
 
-    def walk(self, nodes: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-        """Edges from each node to the end of its word, drawn by probability, and the number of the node."""
-        number, edges, numbers = np.arange(len(nodes)), [], []
+    def walk(self, texts: list[np.ndarray], randoms: list[np.random.Generator]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For the nodes of each text: edges from each to the end of its word, drawn by
+        probability, and the number of the node. Each text has its own random numbers."""
+        sizes = np.array([len(t) for t in texts])
+        nodes = np.concatenate(texts)
+        owner, number, steps = np.repeat(np.arange(len(texts)), sizes), np.arange(len(nodes)), []
+        length = np.zeros(len(nodes), np.int64)
         while len(nodes):
-            edge = self.begin[nodes]
-            drawn = np.minimum(nodes + random.random(len(nodes)), np.nextafter(nodes + 1.0, 0))
-            later = np.flatnonzero(self.draw[edge] <= drawn)
-            while len(later):
-                edge[later] += 1
-                later = later[self.draw[edge[later]] <= drawn[later]]
-            edges.append(edge)
-            numbers.append(number)
+            drawn = np.concatenate([r.random(n) for r, n in zip(randoms, np.bincount(owner, minlength=len(texts)).tolist())])
+            edge = self.begin[nodes + 1] - 1  # the longest piece, which is the likeliest
+            over = np.flatnonzero(self.before[edge] > drawn)
+            while len(over):
+                edge[over] -= 1
+                over = over[self.before[edge[over]] > drawn[over]]
+            steps.append((number, edge))
+            length[number] += 1
             nodes = self.target[edge]
-            on = ~self.final[nodes]
-            nodes, number = nodes[on], number[on]
-        numbers = np.concatenate(numbers) if numbers else np.zeros(0, int)
-        order = np.argsort(numbers, kind="stable")
-        return (np.concatenate(edges)[order] if edges else np.zeros(0, int)), numbers[order]
+            on = np.flatnonzero(~self.final[nodes])
+            nodes, number, owner = nodes[on], number[on], owner[on]
+        ends = np.concatenate([[0], np.cumsum(length)])
+        edges = np.empty(ends[-1], np.int32)
+        for step, (number, edge) in enumerate(steps):
+            edges[ends[number] + step] = edge
+        bounds = np.concatenate([[0], np.cumsum(sizes)])
+        return [(edges[ends[a]:ends[b]], np.repeat(np.arange(b - a), length[a:b])) for a, b in zip(bounds, bounds[1:])]
 
     def sample(self, words: np.ndarray, k: int, random: np.random.Generator) -> list[tuple[np.ndarray, float, float]]:
         """Up to k different paths through ``words``: edges, log probability and
         log probability of being among the sample."""
-        nodes = self.first[words]
+        return self.samples([words], k, [random])[0]
+
+    def samples(self, texts: list[np.ndarray], k: int, randoms: list[np.random.Generator]) -> list[list[tuple]]:
+        """``sample`` for several texts, whose searches advance together."""
+        searches = [self._search(self.first[words], k, random) for words, random in zip(texts, randoms)]
+        wanted, out = {i: next(search) for i, search in enumerate(searches)}, [[] for _ in texts]
+        while wanted:
+            walked = self.walk(list(wanted.values()), [randoms[i] for i in wanted])
+            going, wanted = wanted, {}
+            for i, found in zip(going, walked):
+                try:
+                    wanted[i] = searches[i].send(found)
+                except StopIteration as end:
+                    out[i] = end.value
+        return out
+
+    def _search(self, nodes: np.ndarray, k: int, random: np.random.Generator) -> Generator[np.ndarray, tuple, list[tuple]]:
+        """The search in one text. It yields the nodes to walk from and is sent the walk."""
         paths: list[tuple] = []
 
         def file(edges: np.ndarray, numbers: np.ndarray, since: int, used: list[int], value: float) -> None:
             """Keep a path, with the perturbed bounds of all that leave it from step ``since`` on."""
             share = self.share[edges]
-            mass = np.cumsum(share) - share
+            mass = (np.cumsum(share) - share)[since:]
+            rest = self.others[edges[since:]]
             with np.errstate(divide="ignore"):
-                rest = np.log(np.maximum(-np.expm1(np.minimum(share, 0)), 0))
-                rest[share > -1e-12] = -np.inf
                 if used:
-                    rest[since] = np.log(max(0.0, 1 - np.exp(self.share[used]).sum()))
+                    rest[0] = np.log(max(0.0, 1 - np.exp(self.share[used]).sum()))
                     if len(used) == self.begin[self.source[edges[since]] + 1] - self.begin[self.source[edges[since]]]:
-                        rest[since] = -np.inf
-                mass = mass + rest
-                bounds = mass - np.log(np.exp(np.minimum(mass - value, 700)) + random.exponential(size=len(mass)))
-            bounds[:since] = -np.inf
+                        rest[0] = -np.inf
+                mass += rest
+                bounds = mass - np.log(np.exp(np.minimum(mass - value, 700)) + random.exponential(size=len(share))[since:])
             bounds[~np.isfinite(mass)] = -np.inf
             paths.append((edges, numbers, since, used, bounds, float(share.sum())))
 
-        edges, numbers = self.walk(nodes, random)
+        edges, numbers = yield nodes
         file(edges, numbers, 0, [], random.gumbel())
         while True:
             best = max(range(len(paths)), key=lambda i: paths[i][4].max(initial=-np.inf))
@@ -175,17 +216,17 @@ class Lattice:
                 break
             step = int(bounds.argmax())
             bounds[step] = -np.inf
+            step += since
             taken = [*used] if used and step == since else [int(edges[step])]
             node = self.source[edges[step]]
-            choice = np.setdiff1d(np.arange(self.begin[node], self.begin[node + 1]), taken)
+            choice = np.array([e for e in range(self.begin[node], self.begin[node + 1]) if e not in taken])
             chance = np.exp(self.share[choice] - self.share[choice].max())
             new = int(random.choice(choice, p=chance / chance.sum()))
             ahead = self.target[new:new + 1]
             ahead = ahead[~self.final[ahead]]
-            later = np.concatenate([ahead, nodes[numbers[step] + 1:]])
-            tail, tail_numbers = self.walk(later, random)
+            tail, tail_numbers = yield np.concatenate([ahead, nodes[numbers[step] + 1:]])
             file(np.concatenate([edges[:step], [new], tail]),
-                 np.concatenate([numbers[:step], [numbers[step]], tail_numbers + numbers[step] + 1 - len(ahead)]),
+                 np.concatenate([numbers[:step + 1], tail_numbers + numbers[step] + 1 - len(ahead)]),
                  step, [*taken, new], limit)
         with np.errstate(over="ignore", divide="ignore"):
             return [(p[0], p[5], 0.0 if limit == -np.inf else
@@ -198,7 +239,7 @@ def spaced_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     ``texts`` among these, and where each text begins and ends."""
     parts = pc.split_pattern(texts, " ")
     distinct = parts.values.dictionary_encode()
-    plain, codes, bounds = distinct.dictionary.to_pylist(), distinct.indices.to_numpy(), parts.offsets.to_numpy()
+    plain, codes, bounds = distinct.dictionary.to_numpy(zero_copy_only=False).tolist(), distinct.indices.to_numpy(), parts.offsets.to_numpy()
     words = [SPACE + w for w in plain]
     # an empty part is a space that another one follows, unless it ends its text
     closes = codes != (plain.index("") if "" in plain else -1)
@@ -228,39 +269,43 @@ def sample_segmentations(docs: DataFrame, model: bytes, k: int, seed: int = 0) -
         for batch in slices(batches, 1, TEXT_BYTES):
             texts = pc.fill_null(batch.column(1), "")
             words, codes, bounds = spaced_words(texts)
-            lattice = Lattice(words, vocab)
-            rows: list[tuple] = []
-            for key, text, a, b in zip(batch.column(0).to_pylist(), texts, bounds, bounds[1:]):
-                random = np.random.Generator(np.random.SFC64([seed, (key or 0) & (2 ** 64 - 1), key is None]))
-                check = zlib.crc32(text.as_buffer() or b"")
-                own = codes[a:b] if text.as_py() else codes[:0]
-                for i, (edges, p, q) in enumerate(lattice.sample(own, k, random)):
-                    rows.append((key, i + 1, _ids(lattice.piece[edges], vocab), p, q, check))
-            keys, numbers, ids, probs, inclusions, checks = zip(*rows)
-            ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+            lattice, keys = Lattice(words, vocab), batch.column(0).to_pylist()
+            filled = pc.greater(pc.binary_length(texts), 0).to_pylist()
+            found = lattice.samples(
+                [codes[a:b] if full else codes[:0] for full, a, b in zip(filled, bounds, bounds[1:])], k,
+                [np.random.Generator(np.random.SFC64([seed, (key or 0) & (2 ** 64 - 1), key is None])) for key in keys])
+            checks = [zlib.crc32(text.as_buffer() or b"") for text in texts]
+            rows = [(key, i + 1, edges, p, q, check) for key, check, paths in zip(keys, checks, found)
+                    for i, (edges, p, q) in enumerate(paths)]
+            keys, places, edges, probs, inclusions, checks = zip(*rows)
+            ids, ends = _ids(lattice.piece[np.concatenate(edges)], np.cumsum([0, *map(len, edges)]), vocab)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys, pa.int64()), pa.array(numbers, pa.int32()),
-                 pa.ListArray.from_arrays(ends, np.concatenate(ids).astype(np.int32)), pa.array(probs, pa.float64()),
+                [pa.array(keys, pa.int64()), pa.array(places, pa.int32()),
+                 pa.ListArray.from_arrays(ends.astype(np.int32), ids), pa.array(probs, pa.float64()),
                  pa.array(inclusions, pa.float64()), pa.array(checks, pa.int64())],
                 ["doc_id", "sample", "ids", "log_prob", "log_inclusion", "text_crc32"])
-            del lattice, rows, ids
+            del lattice, rows, found, edges, ids
         free_memory()
 
     return docs.select("doc_id", "text").mapInArrow(
         sampled, "doc_id long, sample int, ids array<int>, log_prob double, log_inclusion double, text_crc32 long")
 
 
-def _ids(pieces: np.ndarray, vocab: Vocabulary) -> np.ndarray:
-    """Vocabulary ids, with other characters spelled in byte pieces."""
+def _ids(pieces: np.ndarray, ends: np.ndarray, vocab: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """Vocabulary ids, with other characters spelled in byte pieces, and where each row ends in them."""
     other = np.flatnonzero(pieces >= vocab.size)
     if not len(other):
-        return pieces
-    spelled = [vocab.bytes[list(chr(c - vocab.size).encode())] for c in pieces[other]]
-    parts, last = [], 0
-    for i, s in zip(other, spelled):
-        parts += [pieces[last:i], s]
-        last = i + 1
-    return np.concatenate([*parts, pieces[last:]])
+        return pieces, ends
+    signs, sign = np.unique(pieces[other] - vocab.size, return_inverse=True)
+    spelled = [vocab.bytes[list(chr(c).encode())] for c in signs.tolist()]
+    sizes = np.array([len(x) for x in spelled])
+    width = np.ones(len(pieces), np.int64)
+    width[other] = sizes[sign]
+    begins = np.concatenate([[0], np.cumsum(width)])
+    ids, n = np.repeat(pieces, width), sizes[sign]
+    within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+    ids[np.repeat(begins[other], n) + within] = np.concatenate(spelled)[np.repeat((np.cumsum(sizes) - sizes)[sign], n) + within]
+    return ids, begins[ends]
 
 
 def decode(rows: DataFrame, model: bytes) -> DataFrame:
