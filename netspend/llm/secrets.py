@@ -62,7 +62,7 @@ def _covered(findings: DataFrame, dictionary: DataFrame) -> DataFrame:
     """The number of letters that words of ``dictionary`` (``word``) cover, for each distinct finding."""
     parts = findings.select("finding").distinct().select(
         "finding", F.explode(F.regexp_extract_all(F.lower("finding"), F.lit("[a-z]{3,}"), F.lit(0))).alias("word"))
-    return parts.join(dictionary.select("word").distinct(), "word").groupBy("finding").agg(
+    return parts.join(F.broadcast(dictionary.select("word").distinct()), "word").groupBy("finding").agg(
         F.sum(F.length("word")).alias("in_words"))
 
 
